@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # Day-first text as exported: one- or two-digit day, month, hour and minute,
-# four-digit year, for example "5/1/2026 9:00" or "05/01/2026 09:00".
-DAY_FIRST_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\s*$"
+# four-digit year, for example "5/1/2026 9:00" or "05/01/2026 09:00".  The
+# zone suffix makes the parse read the wall-clock time as UTC whatever the
+# session zone; parsing is strict, so 31/02 or a seconds field do not parse.
+DAY_FIRST_FORMAT = "d/M/yyyy H:m VV"
+UTC_SUFFIX = " UTC"
 
 # The literal text that stands for a missing value in the exports.
 NULL_TEXT = "NULL"
@@ -31,7 +34,7 @@ def _as_col(c: Column | str) -> Column:
 def is_null_text(text: Column | str) -> Column:
     """True where the text is null or, once trimmed, the word NULL."""
     t = _as_col(text)
-    return t.isNull() | (F.regexp_replace(t, r"^\s+|\s+$", "") == F.lit(NULL_TEXT))
+    return t.isNull() | (F.trim(t) == F.lit(NULL_TEXT))
 
 
 def try_parse_day_first(text: Column | str) -> Column:
@@ -41,12 +44,7 @@ def try_parse_day_first(text: Column | str) -> Column:
     to tell a missing value from an unparseable one.
     """
     t = _as_col(text)
-    part = [F.regexp_extract(t, DAY_FIRST_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = part
-    return F.when(
-        t.rlike(DAY_FIRST_PATTERN),
-        F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")),
-    )
+    return F.try_to_timestamp(F.concat(F.trim(t), F.lit(UTC_SUFFIX)), F.lit(DAY_FIRST_FORMAT))
 
 
 def day_first_is_bad(text: Column | str) -> Column:

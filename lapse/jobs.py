@@ -17,13 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.functions.timeutil import utc_month
+from lapse.operators import analytics as an
 from lapse.operators import lifecycle as lc
+from lapse.operators import model as ml
+from lapse.operators import quality as qa
 from lapse.operators import staging as st
+from lapse.operators import subjects as sj
 from lapse.operators import summaries as sm
-from lapse.schemas import CHURN, REACTIVATION, utc
+from lapse.operators.upsert import conflicting_keys, merge
+from lapse.plans import incremental
+from lapse.plans.refresh import Refresh, RefreshParams, RefreshStopped
+from lapse.schemas import BOOKING_KEY, CHURN, EVENT_COLUMNS, EVENT_KEY, REACTIVATION, SUBJECT_KEY, utc
 from lapse.session import new_run_dir, prepare
+from lapse.sources import tables
 from lapse.sources.exports import read_export
 from lapse.sources.store import TableStore
+from lapse.streaming import bookings as streams
 
 AS_OF = utc(2026, 7, 1)
 NEXT_AS_OF = utc(2026, 8, 1)
@@ -70,9 +80,21 @@ class Inputs:
 
     @property
     def completed(self) -> DataFrame:
-        return self._get(
-            "completed", lambda: lc.completed_lessons(self.bookings, self.lessons, self.relationships)
-        )
+        """Completed lessons, written once to the run's store and read back.
+
+        Every later step scans this compact typed table instead of parsing
+        and joining the raw bookings again; the written table also cuts the
+        lineage, so a lost executor recomputes from it, not from the exports.
+        """
+        return self._get("completed", lambda: self.work.write(self.completed_plan, "curated", "completed_lessons"))
+
+    @property
+    def completed_plan(self) -> DataFrame:
+        return lc.completed_lessons(self.bookings, self.lessons, self.relationships)
+
+    @property
+    def work(self) -> TableStore:
+        return self._get("work", lambda: self.store("work"))
 
     @property
     def timeline(self) -> DataFrame:
@@ -126,8 +148,8 @@ def stage_subjects(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def completed_lessons(spark: SparkSession, exports_dir: str) -> DataFrame:
-    inp = Inputs(spark, exports_dir)
-    return _persist(inp, inp.completed, "completed_lessons")
+    """Completed lessons joined to lesson and relationship, stored."""
+    return Inputs(spark, exports_dir).completed
 
 
 def lesson_gaps(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -137,10 +159,8 @@ def lesson_gaps(spark: SparkSession, exports_dir: str) -> DataFrame:
     which tells repeated rows apart even when a task is retried.
     """
     inp = Inputs(spark, exports_dir)
-    store = inp.store("lesson_gaps")
-    completed = store.write(inp.completed, "curated", "completed_lessons")
-    gaps = lc.lesson_gaps(completed)
-    return store.write(gaps, "curated", "lesson_gaps").select(*gaps.columns)
+    gaps = lc.lesson_gaps(inp.completed)
+    return inp.work.write(gaps, "curated", "lesson_gaps").select(*gaps.columns)
 
 
 def reactivation_events(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -166,8 +186,6 @@ def lifecycle_events(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def _store_events(inp: Inputs, events: DataFrame, name: str) -> DataFrame:
-    from lapse.functions.timeutil import utc_month
-
     with_month = events.withColumn("event_month", utc_month("event_at"))
     return _persist(inp, with_month, name, partition_by=["event_month"]).select(*events.columns)
 
@@ -249,4 +267,317 @@ def daily_volumes(spark: SparkSession, exports_dir: str) -> DataFrame:
     return sm.daily_volumes(Inputs(spark, exports_dir).events, MONTH)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F")]
+
+
+# -- quality -------------------------------------------------------------------
+
+
+def validate_raw_bookings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Quarantined raw bookings with reasons; clean rows go to staging."""
+    inp = Inputs(spark, exports_dir)
+    clean, quarantine = st.split_raw_bookings(inp.raw("bookings"))
+    store = inp.store("validate_raw_bookings")
+    store.write(clean, "staging", "bookings")
+    return store.write(quarantine, "staging", "bookings_quarantine").select(*quarantine.columns)
+
+
+def check_not_null(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return qa.check_not_null(Inputs(spark, exports_dir).lessons)
+
+
+def check_unique(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return qa.check_unique(Inputs(spark, exports_dir).bookings, ["booking_id"])
+
+
+def event_key_uniqueness(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return qa.repeated_keys(Inputs(spark, exports_dir).events, EVENT_KEY)
+
+
+def orphan_bookings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return qa.orphan_bookings(inp.bookings, inp.lessons, inp.relationships)
+
+
+def unknown_subjects(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return qa.unknown_subjects(inp.lessons, inp.subjects, inp.events)
+
+
+def status_profile(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return qa.status_profile(Inputs(spark, exports_dir).raw("bookings"))
+
+
+def duplicate_entities(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return qa.duplicate_entities(inp.lessons, inp.relationships, inp.subjects)
+
+
+def future_completed_lessons(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return qa.future_completed_lessons(Inputs(spark, exports_dir).completed, AS_OF)
+
+
+def invalid_lesson_times(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return qa.invalid_lesson_times(Inputs(spark, exports_dir).bookings)
+
+
+def subject_tree_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return sj.subject_tree_check(Inputs(spark, exports_dir).subjects)
+
+
+def curated_checks(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Every declared not-null check, run over the tables of a full rebuild."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("curated_checks")
+    _rebuild(inp, store)
+    stored = {n: store.read("curated", n) for n in qa.CURATED_NOT_NULL}
+    stored["lifecycle_events"] = stored["lifecycle_events"].drop("event_month")
+    return qa.run_not_null_checks(stored, qa.CURATED_NOT_NULL)
+
+
+# -- subject tree ----------------------------------------------------------------
+
+
+def subject_ancestors(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return sj.subject_ancestors(Inputs(spark, exports_dir).subjects)
+
+
+def parent_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return sj.parent_subject_monthly(inp.events, inp.subjects)
+
+
+def root_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return sj.root_subject_monthly(inp.events, inp.subjects)
+
+
+# -- analytics -------------------------------------------------------------------
+
+
+def at_risk_students(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.at_risk_students(Inputs(spark, exports_dir).timeline, AS_OF)
+
+
+def student_features(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per-student features from lessons finished by the reference instant, stored."""
+    inp = Inputs(spark, exports_dir)
+    seen = lc.lessons_until(inp.completed, AS_OF)
+    timeline = lc.finish_timeline(seen)
+    feats = an.student_features(seen, timeline, lc.lifecycle_events(timeline, AS_OF), AS_OF)
+    return _persist(inp, feats, "student_features")
+
+
+def student_cycles(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.student_cycles(Inputs(spark, exports_dir).events)
+
+
+def cohort_retention(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.cohort_retention(Inputs(spark, exports_dir).completed)
+
+
+def monthly_active_students(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.monthly_active_students(Inputs(spark, exports_dir).completed)
+
+
+def churn_rate_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return an.churn_rate_monthly(inp.completed, inp.events)
+
+
+def approx_students_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.approx_students_monthly(Inputs(spark, exports_dir).events)
+
+
+def gap_quantiles_approx(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Gap quantiles per subject, from the stored gap table."""
+    gaps = lesson_gaps(spark, exports_dir)
+    return an.gap_quantiles_approx(gaps)
+
+
+def gap_histogram(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.gap_histogram(Inputs(spark, exports_dir).timeline)
+
+
+def tutor_churn_share(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    return an.tutor_churn_share(inp.completed, inp.events)
+
+
+def reactivation_lag_by_subject(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return an.reactivation_lag_by_subject(Inputs(spark, exports_dir).events)
+
+
+def churn_risk_model(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Churn probability of each student active on the reference instant."""
+    return ml.churn_risk(Inputs(spark, exports_dir).completed, AS_OF)
+
+
+# -- tables and merges -------------------------------------------------------------
+
+
+def table_scan(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Store the raw lessons export, then scan it back by layer and name."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("table_scan")
+    store.write(inp.raw("lessons"), "raw", "lessons")
+    return tables.read_table(store, "raw", "lessons")
+
+
+def preview(spark: SparkSession, exports_dir: str) -> DataFrame:
+    order = ["event_at", "student_id", "event_type", "anchor_lesson_id"]
+    return tables.preview(Inputs(spark, exports_dir).events, 20, order)
+
+
+def view_query(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    tables.publish_view(inp.events, "lifecycle_events")
+    return tables.query(
+        spark, "select event_type, count(*) as n from lifecycle_events group by event_type"
+    )
+
+
+def full_refresh(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Replace the stored event fact with a recomputation; return it read back."""
+    inp = Inputs(spark, exports_dir)
+    return _store_events(inp, inp.events, "lifecycle_events")
+
+
+def keyed_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Merge the later delivery into the staged bookings by the booking merge key."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("keyed_upsert")
+    target = store.write(inp.bookings, "staging", "bookings")
+    return store.write(merge(target, inp.updates, BOOKING_KEY), "staging", "bookings")
+
+
+def subjects_self_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("subjects_self_upsert")
+    target = store.write(inp.subjects, "staging", "subjects")
+    return store.write(merge(target, inp.subjects, SUBJECT_KEY), "staging", "subjects")
+
+
+def upsert_conflict_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    return conflicting_keys(Inputs(spark, exports_dir).updates, BOOKING_KEY)
+
+
+# -- refreshes -------------------------------------------------------------------
+
+
+PARAMS = RefreshParams(as_of=AS_OF, month=MONTH)
+
+
+def _raw_tables(inp: Inputs) -> dict[str, DataFrame]:
+    return {n: inp.raw(n) for n in ("bookings", "lessons", "relationship", "subjects")}
+
+
+def _rebuild(inp: Inputs, store: TableStore, run_key: str | None = None, on_write=None) -> DataFrame:
+    return Refresh(store, PARAMS, "rebuild", run_key, on_write).run(_raw_tables(inp))
+
+
+def refresh_rebuild(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The whole refresh in rebuild mode; row counts of the stored tables."""
+    inp = Inputs(spark, exports_dir)
+    return _rebuild(inp, inp.store("refresh_rebuild"))
+
+
+def refresh_restart(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """A rebuild stopped after its ninth table write, then run again to completion."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("refresh_restart")
+    writes: list[str] = []
+
+    def stop_after_ninth(name: str) -> None:
+        writes.append(name)
+        if len(writes) == 9:
+            raise RefreshStopped(f"stopped after writing {name}")
+
+    try:
+        _rebuild(inp, store, run_key="run", on_write=stop_after_ninth)
+    except RefreshStopped:
+        pass
+    return _rebuild(inp, store, run_key="run")
+
+
+def _merge_refresh(inp: Inputs, store: TableStore) -> DataFrame:
+    _rebuild(inp, store)
+    params = RefreshParams(as_of=NEXT_AS_OF, month=MONTH)
+    Refresh(store, params, "merge").run(_raw_tables(inp), delivery=inp.raw("booking_updates"))
+    return store.read("curated", "lifecycle_events").select(*EVENT_COLUMNS)
+
+
+def refresh_merge(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """A rebuild, then a merge-mode refresh with the later delivery; the stored fact."""
+    inp = Inputs(spark, exports_dir)
+    return _merge_refresh(inp, inp.store("refresh_merge"))
+
+
+def _rebuild_after_delivery(inp: Inputs) -> DataFrame:
+    merged = merge(inp.bookings, inp.updates, BOOKING_KEY)
+    timeline = lc.finish_timeline(lc.completed_lessons(merged, inp.lessons, inp.relationships))
+    return lc.lifecycle_events(timeline, NEXT_AS_OF)
+
+
+def stale_merge_events(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Events a merge-mode refresh keeps that a rebuild on the same inputs lacks."""
+    inp = Inputs(spark, exports_dir)
+    merged = _merge_refresh(inp, inp.store("stale_merge_events")).alias("m")
+    rebuilt = _rebuild_after_delivery(inp).select(*EVENT_KEY).distinct().alias("r")
+    cond = None
+    for k in EVENT_KEY:
+        c = F.col(f"m.{k}").eqNullSafe(F.col(f"r.{k}"))
+        cond = c if cond is None else cond & c
+    return merged.join(rebuilt, cond, "left_anti").select(*EVENT_COLUMNS)
+
+
+def changed_student_refresh(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Store the fact, then refresh it for the later delivery student by student."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("changed_student_refresh")
+    incremental.initialise(store, inp.bookings, inp.lessons, inp.relationships, AS_OF)
+    return incremental.apply_delivery(store, inp.updates, inp.lessons, inp.relationships, NEXT_AS_OF)
+
+
+# -- streaming -------------------------------------------------------------------
+
+
+def _export_path(exports_dir: str, *names: str) -> str:
+    # A glob, so the file stream source lists the exports as files of a folder.
+    base = exports_dir.rstrip("/")
+    return f"{base}/{{{','.join(names)}}}.parquet"
+
+
+def stream_booking_ingest(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Stream bookings and then the later delivery into staging, exactly once."""
+    inp = Inputs(spark, exports_dir)
+    run = new_run_dir(spark, "stream_booking_ingest")
+    source = streams.booking_stream(
+        spark, _export_path(exports_dir, "bookings", "booking_updates"), inp.raw("bookings").schema
+    )
+    q = streams.ingest_bookings(source, f"{run}/staging/bookings", f"{run}/_checkpoints/ingest")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/staging/bookings")
+
+
+def stream_lifecycle_events(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Keep the event fact current from the booking stream; the stored fact at the end."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("stream_lifecycle_events")
+    source = streams.booking_stream(spark, _export_path(exports_dir, "bookings"), inp.raw("bookings").schema)
+    q = streams.maintain_lifecycle_events(
+        source, store, inp.lessons, inp.relationships, AS_OF, f"{store.root}/_checkpoints/events"
+    )
+    q.awaitTermination()
+    return store.read("curated", "lifecycle_events").select(*EVENT_COLUMNS)
+
+
+def stream_daily_completions(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per-day completed lessons and active students, kept current from the stream."""
+    inp = Inputs(spark, exports_dir)
+    store = inp.store("stream_daily_completions")
+    source = streams.booking_stream(spark, _export_path(exports_dir, "bookings"), inp.raw("bookings").schema)
+    q = streams.maintain_daily_completions(
+        source, store, inp.lessons, inp.relationships, f"{store.root}/_checkpoints/daily"
+    )
+    q.awaitTermination()
+    return streams.daily_completions(store)

@@ -84,29 +84,37 @@ def finish_timeline(completed: DataFrame, row_id: str | None = None) -> DataFram
 
     Columns:
       student_id, lesson_finished_at
-      first      struct of the group's first row in lesson order (ids ...)
-      last       struct of the group's last row in lesson order
-      prev       struct(finished_at, lesson) of the student's previous
-                 finish instant and the last row there; null for the first
+      first        struct of the group's first row in lesson order (ids ...)
+      last         struct of the group's last row in lesson order
+      prev_finish  the student's previous finish instant; null for the first
       student_first_finish  the student's earliest finish
-      is_latest  true on the student's latest finish instant
+      is_latest    true on the student's latest finish instant
+      rows_here    completed lesson rows at this instant
+      student_lessons  the student's completed lesson rows in all
 
     Lesson order is finish, then lesson_id, booking_id, start,
     relationship_id, tutor_id, subject_id, ascending with nulls first; null
     students form one group.  ``row_id``, if given, names a column that tells
     repeated rows apart; it is carried in ``first``.
+
+    Plan: the per-instant aggregation runs once (its struct minimum and
+    maximum need a sort-based aggregate); the per-day summary is a separate
+    numeric hash aggregate over the same lessons; the previous instant comes
+    from a window within each (student, day) and, for a day's first instant,
+    from a window over the student's days.
     """
+    day = utc_day_number("lesson_finished_at").alias("day")
     tail = _tail(row_id)
     a = completed.groupBy("student_id", "lesson_finished_at").agg(
-        F.min(tail).alias("first"), F.max(tail).alias("last")
+        F.min(tail).alias("first"), F.max(tail).alias("last"), F.count(F.lit(1)).alias("rows_here")
     )
-    a = a.withColumn("day", utc_day_number("lesson_finished_at"))
-    step = F.struct(F.col("lesson_finished_at").alias("finished_at"), F.col("last").alias("lesson"))
     in_day = Window.partitionBy("student_id", "day").orderBy("lesson_finished_at")
-    a = a.withColumn("prev_in_day", F.lag(step).over(in_day))
+    a = a.select("*", day).withColumn("prev_in_day", F.lag("lesson_finished_at").over(in_day))
 
-    days = a.groupBy("student_id", "day").agg(
-        F.max(step).alias("day_last"), F.min("lesson_finished_at").alias("day_first")
+    days = completed.groupBy("student_id", day).agg(
+        F.max("lesson_finished_at").alias("day_last"),
+        F.min("lesson_finished_at").alias("day_first"),
+        F.count(F.lit(1)).alias("day_rows"),
     )
     by_day = Window.partitionBy("student_id").orderBy("day")
     whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -115,7 +123,8 @@ def finish_timeline(completed: DataFrame, row_id: str | None = None) -> DataFram
         "day",
         F.lag("day_last").over(by_day).alias("prev_day_last"),
         F.min("day_first").over(whole).alias("student_first_finish"),
-        F.max("day_last.finished_at").over(whole).alias("student_last_finish"),
+        F.max("day_last").over(whole).alias("student_last_finish"),
+        F.sum("day_rows").over(whole).alias("student_lessons"),
     )
     t, d = a.alias("t"), days.alias("d")
     joined = t.join(
@@ -128,9 +137,11 @@ def finish_timeline(completed: DataFrame, row_id: str | None = None) -> DataFram
         F.col("t.lesson_finished_at").alias("lesson_finished_at"),
         F.col("t.first").alias("first"),
         F.col("t.last").alias("last"),
-        F.coalesce(F.col("t.prev_in_day"), F.col("d.prev_day_last")).alias("prev"),
+        F.coalesce(F.col("t.prev_in_day"), F.col("d.prev_day_last")).alias("prev_finish"),
         F.col("d.student_first_finish").alias("student_first_finish"),
         (F.col("t.lesson_finished_at") == F.col("d.student_last_finish")).alias("is_latest"),
+        F.col("t.rows_here").alias("rows_here"),
+        F.col("d.student_lessons").alias("student_lessons"),
     )
 
 
@@ -151,7 +162,7 @@ def lesson_gaps(completed: DataFrame, row_id: str | None = None) -> DataFrame:
         "student_id",
         "lesson_finished_at",
         F.col(f"first.{ROW_ID}").alias("_first_row"),
-        F.col("prev.finished_at").alias("_prev_finish"),
+        F.col("prev_finish").alias("_prev_finish"),
     )
     r, t = rows.alias("r"), tl.alias("t")
     j = r.join(
@@ -194,7 +205,7 @@ def _event(
 
 
 def _gap_events(timeline: DataFrame, inactive_days: int, kinds: tuple[str, ...]) -> DataFrame:
-    prev = F.col("prev.finished_at")
+    prev = F.col("prev_finish")
     days = whole_days(prev, "lesson_finished_at")
     qualifying = timeline.where(prev.isNotNull() & (days >= F.lit(inactive_days)))
     made = []
@@ -269,13 +280,33 @@ def lifecycle_events(
 ) -> DataFrame:
     """The event fact: closed churns, reactivations and open churns together.
 
-    Both closed events of a gap come from one pass over the timeline.
-    ``with_first_finish`` keeps the student's earliest finish as an extra
-    column ``student_first_finish`` for :func:`tenure_events`.
+    One pass over the timeline: each row yields a closed churn and a
+    reactivation when the gap before it qualifies, and an open churn when it
+    is the student's latest instant and old enough.  ``with_first_finish``
+    keeps the student's earliest finish as ``student_first_finish`` for
+    :func:`tenure_events`.
     """
+    at = instant(as_of)
+    prev = F.col("prev_finish")
+    f = F.col("lesson_finished_at")
+    gap = whole_days(prev, f)
+    closed = prev.isNotNull() & (gap >= F.lit(inactive_days))
+    is_open = F.col("is_latest") & (add_days(f, inactive_days) <= at)
+    none = F.lit(None)
+    candidates = F.array(
+        F.when(closed, _event(F.col("student_id"), "first", CHURN, add_days(prev, inactive_days), prev, f, gap)),
+        F.when(closed, _event(F.col("student_id"), "first", REACTIVATION, f, prev, f, gap)),
+        F.when(
+            is_open,
+            _event(F.col("student_id"), "last", CHURN, add_days(f, inactive_days), f,
+                   none.cast("timestamp"), whole_days(f, at)),
+        ),
+    )
+    events = timeline.where(closed | is_open).select(
+        F.inline(F.filter(candidates, lambda e: e.isNotNull())), F.col("student_first_finish")
+    )
     cols = EVENT_COLUMNS + (["student_first_finish"] if with_first_finish else [])
-    closed = _gap_events(timeline, inactive_days, (CHURN, REACTIVATION))
-    return closed.unionByName(_open_churn(timeline, as_of, inactive_days)).select(*cols)
+    return events.select(*cols)
 
 
 def student_first_finishes(completed: DataFrame) -> DataFrame:
@@ -319,14 +350,22 @@ def previous_lesson_churns(timeline: DataFrame, inactive_days: int = INACTIVE_DA
     """Closed churns credited to the lesson before the gap, not the returning one.
 
     Same instants and days as :func:`closed_churn_events`; the ids are those
-    of the last row at the previous finish instant, carried in ``prev``.
+    of the last row at the previous finish instant, found by joining each
+    qualifying instant to the student's previous instant on the timeline.
     """
-    prev = F.col("prev.finished_at")
-    days = whole_days(prev, "lesson_finished_at")
-    q = timeline.where(prev.isNotNull() & (days >= F.lit(inactive_days)))
-    ev = _event(F.col("student_id"), "prev.lesson", CHURN, add_days(prev, inactive_days), prev,
-                F.col("lesson_finished_at"), days)
-    return q.select(F.inline(F.array(ev))).select(*EVENT_COLUMNS)
+    prev = F.col("r.prev_finish")
+    days = whole_days(prev, F.col("r.lesson_finished_at"))
+    returning = timeline.alias("r").where(prev.isNotNull() & (days >= F.lit(inactive_days)))
+    before = timeline.select("student_id", "lesson_finished_at", "last").alias("b")
+    j = returning.join(
+        before,
+        F.col("r.student_id").eqNullSafe(F.col("b.student_id"))
+        & (F.col("r.prev_finish") == F.col("b.lesson_finished_at")),
+        "inner",
+    )
+    ev = _event(F.col("r.student_id"), "b.last", CHURN, add_days(prev, inactive_days), prev,
+                F.col("r.lesson_finished_at"), days)
+    return j.select(F.inline(F.array(ev))).select(*EVENT_COLUMNS)
 
 
 def lessons_until(completed: DataFrame, at: dt.datetime | str) -> DataFrame:

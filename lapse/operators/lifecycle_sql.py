@@ -182,3 +182,47 @@ SELECT p_student AS student_id, p_rel AS relationship_id, p_tutor AS tutor_id,
        previous_lesson_finished_at + INTERVAL 30 DAY AS event_at, previous_lesson_finished_at,
        lesson_finished_at AS current_lesson_finished_at, days_since_previous_completed_lesson
 FROM ordered WHERE days_since_previous_completed_lesson >= 30"""
+
+
+def lifecycle_ctes(bookings_cte: str, as_of: str, suffix: str) -> str:
+    """The completed, gaps, latest and events CTEs over a staged bookings CTE.
+
+    Every CTE name gets ``suffix``, so two event sets (before and after a
+    delivery) can live in one statement.
+    """
+    body = ",".join([COMPLETED_CTE, GAPS_CTE, LATEST_CTE, EVENTS_CTE_TEMPLATE.format(as_of=as_of)])
+    for name in ("staged_bookings", "completed", "gaps0", "gaps", "latest", "events"):
+        body = body.replace(f"{name} AS (", f"{name}{suffix} AS (")
+        body = body.replace(f"FROM {name}\n", f"FROM {name}{suffix}\n")
+        body = body.replace(f"FROM {name} ", f"FROM {name}{suffix} ")
+        body = body.replace(f"FROM {name})", f"FROM {name}{suffix})")
+    return body.replace(f"FROM staged_bookings{suffix} b", f"FROM {bookings_cte} b")
+
+
+def staged_cte(name: str, table: str) -> str:
+    """Staged bookings CTE ``name`` over raw table ``table``."""
+    return STAGED_BOOKINGS_CTE.replace("staged_bookings AS (", f"{name} AS (").replace(
+        "FROM bookings", f"FROM {table}"
+    )
+
+
+# Staged bookings after the later delivery: each key (null equal to null)
+# present in the delivery takes its status; new keys are added.
+MERGED_BOOKINGS_CTES = (
+    staged_cte("staged_bookings", "bookings")
+    + ","
+    + staged_cte("staged_updates", "booking_updates")
+    + """,
+merged_bookings AS (
+  SELECT t.booking_id, t.lesson_id, t.start_at, t.finish_at,
+         CASE WHEN u.matched THEN u.status ELSE t.status END AS status
+  FROM staged_bookings t LEFT JOIN (SELECT *, true AS matched FROM staged_updates) u
+    ON t.booking_id IS NOT DISTINCT FROM u.booking_id AND t.lesson_id IS NOT DISTINCT FROM u.lesson_id
+   AND t.start_at IS NOT DISTINCT FROM u.start_at AND t.finish_at IS NOT DISTINCT FROM u.finish_at
+  UNION ALL
+  SELECT u.* FROM staged_updates u WHERE NOT EXISTS (
+    SELECT 1 FROM staged_bookings t
+    WHERE t.booking_id IS NOT DISTINCT FROM u.booking_id AND t.lesson_id IS NOT DISTINCT FROM u.lesson_id
+      AND t.start_at IS NOT DISTINCT FROM u.start_at AND t.finish_at IS NOT DISTINCT FROM u.finish_at)
+)"""
+)

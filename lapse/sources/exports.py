@@ -16,15 +16,32 @@ def _columns_for(name: str) -> list[str]:
     return RAW_COLUMNS["bookings" if name == "booking_updates" else name]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core of the cluster.
+
+    A file that Parquet cannot split (one row group) is otherwise read,
+    parsed and joined by a single task.  Large inputs already arrive in many
+    splits, so for them this changes nothing and adds no shuffle.  Rows are
+    hashed on their scan position, which is unique (repeated rows spread
+    too) and the same when a task is retried, so no sort is needed to make
+    the repartition deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw export stored as ``<folder>/<name>.parquet``, expected columns only.
 
-    Selecting the expected columns lets Spark prune the scan to them.
+    Selecting the expected columns lets Spark prune the scan to them.  The
+    bookings, by far the largest export, are spread over the cores.
     """
     if name not in EXPORT_TABLES:
         raise ValueError(f"unknown export {name!r}; expected one of {EXPORT_TABLES}")
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df.select(*_columns_for(name))
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*_columns_for(name))
+    return spread(df) if name == "bookings" else df
 
 
 def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:

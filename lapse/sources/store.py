@@ -1,33 +1,43 @@
 """Versioned Parquet tables in three layers: raw, staging and curated.
 
-Every write goes to a new version folder, and a version counts only once
-Spark's job commit has left its ``_SUCCESS`` marker.  Readers always take the
-newest committed version, so they never see a half-written table, a failed
-write leaves the previous version whole, and a job may read a table while
-writing its next version (plain Parquet cannot be overwritten in place while
-it is being read).  One writer per table is assumed; transactions across
-writers belong to a catalog such as Delta or Iceberg.
+Every write goes to a new folder ``v<NNNNNNNN>-<attempt>``, and a version
+counts only once Spark's job commit has left its ``_SUCCESS`` marker.
+Readers take the newest committed version, so they never see a half-written
+table, a failed write leaves the previous version whole, and a job may read
+a table while writing its next version (plain Parquet cannot be overwritten
+in place while it is being read).  A write may name its version number: if
+that version is already committed the write is skipped, which makes a
+retried step (for example a replayed stream batch) idempotent without ever
+deleting anything.
+
+Append-only tables are kept as batch folders ``b<NNNNNNNN>-<attempt>``; a
+reader takes one committed attempt per batch number, so a replayed batch is
+counted once.
+
+One writer per table is assumed; transactions across writers belong to a
+catalog such as Delta or Iceberg.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "curated")
 SUCCESS = "_SUCCESS"
 
 
 class TableStore:
-    """Tables under ``root/<layer>/<name>/v<NNNNNNNN>``."""
+    """Tables under ``root/<layer>/<name>/``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration()
-        )
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- paths -------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -43,24 +53,48 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
-    def _committed(self, layer: str, name: str) -> list[str]:
-        base = self.table_dir(layer, name)
-        versions = sorted(v for v in self._list_dirs(base) if v.startswith("v"))
-        return [v for v in versions if self._fs.exists(self._Path(f"{base}/{v}/{SUCCESS}"))]
+    def _committed(self, base: str, prefix: str) -> dict[int, str]:
+        """Committed attempt folder per number, first attempt by name."""
+        out: dict[int, str] = {}
+        for d in sorted(self._list_dirs(base)):
+            if not d.startswith(prefix):
+                continue
+            num = d[len(prefix) :].split("-", 1)[0]
+            if not num.isdigit() or int(num) in out:
+                continue
+            if self._fs.exists(self._Path(f"{base}/{d}/{SUCCESS}")):
+                out[int(num)] = d
+        return out
+
+    def _numbers(self, base: str, prefix: str) -> list[int]:
+        nums = []
+        for d in self._list_dirs(base):
+            num = d[len(prefix) :].split("-", 1)[0] if d.startswith(prefix) else ""
+            if num.isdigit():
+                nums.append(int(num))
+        return nums
 
     # -- reads -------------------------------------------------------------
+    def versions(self, layer: str, name: str) -> list[int]:
+        return sorted(self._committed(self.table_dir(layer, name), "v"))
+
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self._committed(layer, name))
+        return bool(self.versions(layer, name))
 
-    def location(self, layer: str, name: str) -> str:
-        committed = self._committed(layer, name)
+    def location(self, layer: str, name: str, version: int | None = None) -> str:
+        base = self.table_dir(layer, name)
+        committed = self._committed(base, "v")
         if not committed:
             raise LookupError(f"no stored table {layer}.{name} under {self.root}")
-        return f"{self.table_dir(layer, name)}/{committed[-1]}"
+        if version is None:
+            version = max(committed)
+        if version not in committed:
+            raise LookupError(f"no committed version {version} of {layer}.{name}")
+        return f"{base}/{committed[version]}"
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The newest committed version of a table, with its stored schema."""
-        return self.spark.read.parquet(self.location(layer, name))
+    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
+        """The newest committed version of a table (or a named one), as stored."""
+        return self.spark.read.parquet(self.location(layer, name, version))
 
     def tables(self, layer: str) -> list[str]:
         if layer not in LAYERS:
@@ -74,20 +108,41 @@ class TableStore:
         layer: str,
         name: str,
         partition_by: list[str] | None = None,
+        version: int | None = None,
     ) -> DataFrame:
-        """Store ``df`` as the next version of a table and return it read back.
+        """Store ``df`` as a version of a table and return that version read back.
 
-        The new version becomes visible only when the write has committed.
-        Older versions are kept; a reader holding one is never disturbed.
+        Without ``version`` the next number is used.  With one, an already
+        committed version is kept as is and the write is skipped.
         """
         base = self.table_dir(layer, name)
-        versions = [v for v in self._list_dirs(base) if v.startswith("v")]
-        nxt = 1 + max((int(v[1:]) for v in versions if v[1:].isdigit()), default=0)
+        if version is None:
+            version = 1 + max(self._numbers(base, "v"), default=0)
+        elif version in self._committed(base, "v"):
+            return self.read(layer, name, version)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{base}/v{nxt:08d}")
-        return self.read(layer, name)
+        writer.parquet(f"{base}/v{version:08d}-{uuid.uuid4().hex[:8]}")
+        return self.read(layer, name, version)
+
+    def append(self, df: DataFrame, layer: str, name: str, batch: int) -> None:
+        """Add one batch of rows; a batch number already committed is skipped."""
+        base = self.table_dir(layer, name)
+        if batch in self._committed(base, "b"):
+            return
+        df.write.mode("errorifexists").parquet(f"{base}/b{batch:08d}-{uuid.uuid4().hex[:8]}")
+
+    def read_batches(
+        self, layer: str, name: str, schema: StructType, upto: int | None = None
+    ) -> DataFrame:
+        """All committed batches (up to ``upto``) of an append-only table."""
+        base = self.table_dir(layer, name)
+        committed = self._committed(base, "b")
+        paths = [f"{base}/{d}" for b, d in sorted(committed.items()) if upto is None or b <= upto]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     # -- progress markers ----------------------------------------------------
     def mark(self, *parts: str) -> None:
