@@ -24,8 +24,9 @@ def subject_ancestors(subjects: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> D
     Includes (subject, subject) at depth 0.  A parent id without a subjects
     row is listed but has no ancestors of its own; a null parent ends the
     walk.  If two parent paths reach one ancestor, the shorter depth is kept.
-    The walk is a loop of joins, one per tree level; a walk longer than
-    ``max_depth`` means the links form a cycle and fails.
+    The walk is a loop of joins, one per tree level, each followed by one
+    small aggregate to stop.  A subject that reaches itself means the links
+    form a cycle, and the job fails; so does a walk deeper than ``max_depth``.
     """
     edges = broadcast_if_small(
         subjects.where(F.col("roll_up_to").isNotNull())
@@ -42,9 +43,12 @@ def subject_ancestors(subjects: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> D
             .select("subject_id", F.col("parent").alias("ancestor_id"), F.lit(depth).cast("long").alias("depth"))
             .distinct()
         )
-        if frontier.isEmpty():
+        size, loops = frontier.agg(
+            F.count(F.lit(1)), F.count_if(F.col("subject_id") == F.col("ancestor_id"))
+        ).first()
+        if size == 0:
             break
-        if depth > max_depth:
+        if loops or depth > max_depth:
             raise ValueError("subject tree parent links form a cycle")
         found = found.unionByName(frontier)
     return found.groupBy("subject_id", "ancestor_id").agg(F.min("depth").alias("depth"))
