@@ -27,21 +27,29 @@ def spread(df: DataFrame) -> DataFrame:
     the repartition deterministic.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # The position column also keeps later filters (and the parsing they
+    # need) above the shuffle, so they run in parallel rather than in the
+    # single scan task; Spark does not push filters below it.
+    cols = df.columns
+    return (
+        df.select(*cols, F.monotonically_increasing_id().alias("_position"))
+        .repartition(cores, "_position")
+        .select(*cols)
+    )
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw export stored as ``<folder>/<name>.parquet``, expected columns only.
 
     Selecting the expected columns lets Spark prune the scan to them.  The
-    bookings, by far the largest export, are spread over the cores.
+    tables that grow with the data are spread over the cores.
     """
     if name not in EXPORT_TABLES:
         raise ValueError(f"unknown export {name!r}; expected one of {EXPORT_TABLES}")
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*_columns_for(name))
-    return spread(df) if name == "bookings" else df
+    return spread(df) if name in ("bookings", "booking_updates", "lessons", "relationship") else df
 
 
 def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:

@@ -113,13 +113,21 @@ class TableStore:
         """Store ``df`` as a version of a table and return that version read back.
 
         Without ``version`` the next number is used.  With one, an already
-        committed version is kept as is and the write is skipped.
+        committed version is kept as is and the write is skipped.  A table
+        stored in ``partition_by`` folders is rebalanced on those columns
+        before the write.
         """
         base = self.table_dir(layer, name)
         if version is None:
             version = 1 + max(self._numbers(base, "v"), default=0)
         elif version in self._committed(base, "v"):
             return self.read(layer, name, version)
+        if partition_by:
+            # Rebalance on the folder columns: each task writes one folder, and
+            # adaptive execution splits an oversized folder across tasks and
+            # merges small ones, so files stay near the advisory size instead
+            # of one per task and folder.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
