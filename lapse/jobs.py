@@ -346,6 +346,12 @@ def parent_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
     return sj.parent_subject_monthly(inp.events, inp.subjects)
 
 
+def ancestor_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly events under every ancestor subject, for reports at any tree level."""
+    inp = Inputs(spark, exports_dir)
+    return sj.ancestor_subject_monthly(inp.events, inp.subjects)
+
+
 def root_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
     inp = Inputs(spark, exports_dir)
     return sj.root_subject_monthly(inp.events, inp.subjects)

@@ -140,3 +140,15 @@ FROM gaps g LEFT JOIN (
          count(*) FILTER (WHERE event_type = 'reactivation') AS n_reactivations
   FROM events GROUP BY 1) e ON g.student_id = e.student_id
 WHERE g.student_id IS NOT NULL GROUP BY g.student_id"""
+
+ANCESTOR_SUBJECT_MONTHLY_SQL = BASE.replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+walk(subject_id, ancestor_id) AS (
+  SELECT DISTINCT subject_id, subject_id FROM subjects
+  UNION
+  SELECT w.subject_id, e.roll_up_to
+  FROM walk w JOIN (SELECT DISTINCT subject_id, roll_up_to FROM subjects
+                    WHERE roll_up_to IS NOT NULL) e ON e.subject_id = w.ancestor_id
+)
+SELECT {MONTH_OF.format(c='e.event_at')} AS event_month, e.event_type, w.ancestor_id AS ancestor_subject_id,
+       count(*) AS event_count, count(DISTINCT e.student_id) AS student_count
+FROM events e LEFT JOIN walk w ON e.subject_id = w.subject_id GROUP BY 1, 2, 3"""

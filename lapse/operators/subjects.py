@@ -154,3 +154,21 @@ def subject_tree_check(subjects: DataFrame) -> DataFrame:
         .select("subject_id", "subject_name", "problem", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .drop("col")
     )
+
+
+def ancestor_subject_monthly(events: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Monthly events counted under every ancestor of their subject, itself included.
+
+    Each event counts once under each distinct ancestor, so every level of
+    the tree can be read from one table (a root's rows cover its whole
+    area).  Unknown or null subjects count once under a null ancestor.  The
+    ancestor map is the fixed subject tree's closure, broadcast after a size
+    check; a cyclic tree fails as in :func:`subject_ancestors`.
+    """
+    closure = broadcast_if_small(
+        subject_ancestors(subjects).select("subject_id", F.col("ancestor_id").alias("ancestor_subject_id"))
+    )
+    rolled = events.join(closure, "subject_id", "left")
+    return monthly(rolled, ["ancestor_subject_id"]).select(
+        "event_month", "event_type", "ancestor_subject_id", "event_count", "student_count"
+    )

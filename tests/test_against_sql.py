@@ -71,6 +71,7 @@ STATEMENTS = {
     "reactivation_lag_by_subject": A.REACTIVATION_LAG_BY_SUBJECT_SQL,
     "parent_subject_monthly": A.PARENT_SUBJECT_MONTHLY_SQL,
     "root_subject_monthly": A.ROOT_SUBJECT_MONTHLY_SQL,
+    "ancestor_subject_monthly": A.ANCESTOR_SUBJECT_MONTHLY_SQL,
     "subject_ancestors": A.SUBJECT_ANCESTORS_SQL,
     "student_features": A.STUDENT_FEATURES_SQL,
     "keyed_upsert": U.KEYED_UPSERT_SQL,
