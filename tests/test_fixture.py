@@ -172,3 +172,37 @@ def test_input_order_does_not_matter(spark, tables):
     )
     events = lc.lifecycle_events(lc.finish_timeline(completed), fx.AS_OF)
     assert rows(events) == rows(tables["events"])
+
+
+def test_starter_table_checks(spark):
+    from lapse.operators import quality as qa
+    from lapse.sources.tables import literal_table
+
+    starter = literal_table(spark, [(1,), (None,)], "id bigint")
+    nulls = {r.column_name: r.failures for r in qa.check_not_null(starter).collect()}
+    assert nulls == {"id": 1}
+    assert qa.check_unique(starter, ["id"]).count() == 0
+
+
+def test_summaries_add_up_to_the_events(tables):
+    n = tables["events"].count()
+    for summary in (
+        sm.lifecycle_monthly(tables["events"]),
+        sm.tutor_monthly(tables["events"]),
+        sm.subject_monthly(tables["events"], tables["subjects"]),
+    ):
+        assert summary.agg(F.sum("event_count")).first()[0] == n
+    assert sm.tenure_monthly(tables["tenure"]).agg(F.sum("event_count")).first()[0] == n
+
+
+def test_not_null_checks_report_planted_faults(spark, tables):
+    from lapse.operators import quality as qa
+
+    planted = tables["events"].unionByName(
+        tables["events"].limit(1).withColumn("student_id", F.lit(None).cast("long"))
+    )
+    got = {
+        (r.table_name, r.column_name): (r.failures, r.passed)
+        for r in qa.run_not_null_checks({"lifecycle_events": planted}, {"lifecycle_events": ["student_id", "event_at"]}).collect()
+    }
+    assert got == {("lifecycle_events", "student_id"): (1, False), ("lifecycle_events", "event_at"): (0, True)}
