@@ -23,6 +23,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Count a file's open cost as 1 MB rather than 4 MB when packing scan
+    # splits, so a small stored intermediate is read by more than a few
+    # tasks; large files split by size and are unaffected.
+    conf.set("spark.sql.files.openCostInBytes", str(1 << 20))
     return spark
 
 
