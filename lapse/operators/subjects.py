@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.functions.sizing import broadcast_if_small
+from lapse.functions.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from lapse.operators.summaries import monthly
 
 # Upper bound on the depth of the subject tree walk; deeper means a cycle.
@@ -84,6 +84,8 @@ def root_map(subjects: DataFrame) -> DataFrame:
     tree finds it, and the right bounds confirm containment.  No pairwise
     comparison of nodes and roots is made.
     """
+    if subjects.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
+        raise ValueError(f"subject tree has more than {BROADCAST_MAX_ROWS} rows; not a catalogue")
     nodes = subjects.where(F.col("left").isNotNull() & F.col("right").isNotNull()).select(
         "subject_id", "left", "right", (F.col("roll_up_to").isNull()).alias("is_root")
     )
@@ -95,7 +97,7 @@ def root_map(subjects: DataFrame) -> DataFrame:
             "root"
         ),
     )
-    # The tree is a fixed catalogue; ordering it in one task is bounded.
+    # The tree is a catalogue of checked size; ordering it in one task is bounded.
     w = Window.orderBy(F.col("left"), F.col("root").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     found = marked.withColumn("candidate", F.last("root", ignorenulls=True).over(w))
     contained = found.where(
