@@ -21,7 +21,7 @@ from lapse.plans import refresh_sql as R
 from lapse.sources import tables_sql as T
 from lapse.streaming import bookings_sql as B
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 STATEMENTS = {
     "stage_bookings": L.STAGED_BOOKINGS_SQL,
