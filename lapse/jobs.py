@@ -86,7 +86,9 @@ class Inputs:
         and joining the raw bookings again; the written table also cuts the
         lineage, so a lost executor recomputes from it, not from the exports.
         """
-        return self._get("completed", lambda: self.work.write(self.completed_plan, "curated", "completed_lessons"))
+        return self._get(
+            "completed", lambda: self.work.write(self.completed_plan, "curated", "completed_lessons")
+        )
 
     @property
     def completed_plan(self) -> DataFrame:
@@ -130,16 +132,19 @@ def stage_bookings(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def stage_lessons(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Typed lessons (64-bit ids, rows as given), written to the staging layer."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, inp.lessons, "lessons", "staging")
 
 
 def stage_relationships(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Typed tutor-student pairs (64-bit ids, rows as given), written to the staging layer."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, inp.relationships, "relationship", "staging")
 
 
 def stage_subjects(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The typed subject tree (integer bounds and parent, names as given), written to staging."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, inp.subjects, "subjects", "staging")
 
@@ -164,18 +169,22 @@ def lesson_gaps(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def reactivation_events(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """One reactivation per completed lesson that follows 30 or more whole days without one."""
     return lc.reactivation_events(Inputs(spark, exports_dir).timeline)
 
 
 def closed_churn_events(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """One churn per 30-day gap, dated 30 days after the lesson before it."""
     return lc.closed_churn_events(Inputs(spark, exports_dir).timeline)
 
 
 def latest_lesson(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Each student's latest completed lesson, in lesson order."""
     return lc.latest_lesson(Inputs(spark, exports_dir).timeline)
 
 
 def open_churn_events(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """A churn for each student whose latest lesson is 30 or more days before the reference instant."""
     return lc.open_churn_events(Inputs(spark, exports_dir).timeline, AS_OF)
 
 
@@ -191,6 +200,7 @@ def _store_events(inp: Inputs, events: DataFrame, name: str) -> DataFrame:
 
 
 def tenure_events(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Events with the student's first lesson, tenure in days and new/established segment, stored."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, inp.tenure, "tenure_events")
 
@@ -203,6 +213,7 @@ def point_in_time_lifecycle(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def churn_attribution_previous_lesson(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Closed churns credited to the lesson before the gap instead of the returning one."""
     return lc.previous_lesson_churns(Inputs(spark, exports_dir).timeline)
 
 
@@ -210,60 +221,72 @@ def churn_attribution_previous_lesson(spark: SparkSession, exports_dir: str) ->
 
 
 def lifecycle_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Events and distinct students per UTC month and event type, stored."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, sm.lifecycle_monthly(inp.events), "lifecycle_monthly")
 
 
 def subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly events and distinct students per subject, with the subject name, stored."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, sm.subject_monthly(inp.events, inp.subjects), "subject_monthly")
 
 
 def tutor_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly events and distinct students per tutor, stored."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, sm.tutor_monthly(inp.events), "tutor_monthly")
 
 
 def tenure_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly events per tenure segment with distinct students and mean tenure, stored."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, sm.tenure_monthly(inp.tenure), "tenure_monthly")
 
 
 def churn_in_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The churn events of the report month."""
     return sm.events_in_month(Inputs(spark, exports_dir).events, MONTH, CHURN)
 
 
 def reactivation_in_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The reactivation events of the report month."""
     return sm.events_in_month(Inputs(spark, exports_dir).events, MONTH, REACTIVATION)
 
 
 def subject_month_ranked(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The report month's subject summary, ranked within each event type, stored."""
     inp = Inputs(spark, exports_dir)
     ranked = sm.subject_month_ranked(sm.subject_monthly(inp.events, inp.subjects), MONTH)
     return _persist(inp, ranked, "subject_month_ranked")
 
 
 def tutor_month_ranked(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The report month's tutor summary, ranked within each event type, stored."""
     inp = Inputs(spark, exports_dir)
     ranked = sm.tutor_month_ranked(sm.tutor_monthly(inp.events), MONTH)
     return _persist(inp, ranked, "tutor_month_ranked")
 
 
 def tenure_in_month(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The report month's tenure-segment summary, stored."""
     inp = Inputs(spark, exports_dir)
     return _persist(inp, sm.tenure_in_month(sm.tenure_monthly(inp.tenure), MONTH), "tenure_in_month")
 
 
 def subject_rank_all_months(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The subject ranking of every month at once."""
     inp = Inputs(spark, exports_dir)
     return sm.subject_rank_all_months(sm.subject_monthly(inp.events, inp.subjects))
 
 
 def month_totals(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Headline churn and reactivation counts of the report month: always two rows."""
     return sm.month_totals(Inputs(spark, exports_dir).events, MONTH)
 
 
 def daily_volumes(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Events per UTC day and type in the report month, sorted."""
     return sm.daily_volumes(Inputs(spark, exports_dir).events, MONTH)
 
 
@@ -282,45 +305,55 @@ def validate_raw_bookings(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Null count of every column of the staged lessons."""
     return qa.check_not_null(Inputs(spark, exports_dir).lessons)
 
 
 def check_unique(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Booking ids held by more than one staged booking row, with the row count."""
     return qa.check_unique(Inputs(spark, exports_dir).bookings, ["booking_id"])
 
 
 def event_key_uniqueness(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Event-fact merge keys held by more than one event row."""
     return qa.repeated_keys(Inputs(spark, exports_dir).events, EVENT_KEY)
 
 
 def orphan_bookings(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Completed bookings that fall out of the lesson chain, with the reason."""
     inp = Inputs(spark, exports_dir)
     return qa.orphan_bookings(inp.bookings, inp.lessons, inp.relationships)
 
 
 def unknown_subjects(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Subject ids used by lessons but missing from the subject tree, with usage counts."""
     inp = Inputs(spark, exports_dir)
     return qa.unknown_subjects(inp.lessons, inp.subjects, inp.events)
 
 
 def status_profile(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Each raw booking status text, its count, and whether it counts as completed."""
     return qa.status_profile(Inputs(spark, exports_dir).raw("bookings"))
 
 
 def duplicate_entities(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Ids with several rows in lessons, relationship or subjects (joins fan out on them)."""
     inp = Inputs(spark, exports_dir)
     return qa.duplicate_entities(inp.lessons, inp.relationships, inp.subjects)
 
 
 def future_completed_lessons(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Completed lessons finishing after the reference instant; they still count."""
     return qa.future_completed_lessons(Inputs(spark, exports_dir).completed, AS_OF)
 
 
 def invalid_lesson_times(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Completed bookings with no finish or a finish before the start."""
     return qa.invalid_lesson_times(Inputs(spark, exports_dir).bookings)
 
 
 def subject_tree_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Subject tree rows whose bounds or parent links break a rule, with the problem."""
     return sj.subject_tree_check(Inputs(spark, exports_dir).subjects)
 
 
@@ -338,10 +371,12 @@ def curated_checks(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def subject_ancestors(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Every subject with each ancestor up to its root, and the depth."""
     return sj.subject_ancestors(Inputs(spark, exports_dir).subjects)
 
 
 def parent_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly events rolled up one level, to the parent subject."""
     inp = Inputs(spark, exports_dir)
     return sj.parent_subject_monthly(inp.events, inp.subjects)
 
@@ -353,6 +388,7 @@ def ancestor_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame
 
 
 def root_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly events per top-level subject area, found by nested-set containment."""
     inp = Inputs(spark, exports_dir)
     return sj.root_subject_monthly(inp.events, inp.subjects)
 
@@ -361,6 +397,7 @@ def root_subject_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def at_risk_students(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Students 21 to 29 whole days past their latest lesson: an intervention list."""
     return an.at_risk_students(Inputs(spark, exports_dir).timeline, AS_OF)
 
 
@@ -374,23 +411,28 @@ def student_features(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def student_cycles(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Churn and return cycles per student, time away, and whether churned now."""
     return an.student_cycles(Inputs(spark, exports_dir).events)
 
 
 def cohort_retention(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Share of each first-lesson month cohort active in each later month."""
     return an.cohort_retention(Inputs(spark, exports_dir).completed)
 
 
 def monthly_active_students(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Distinct active students and completed lessons per UTC month."""
     return an.monthly_active_students(Inputs(spark, exports_dir).completed)
 
 
 def churn_rate_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Churned students per month over those active the month before."""
     inp = Inputs(spark, exports_dir)
     return an.churn_rate_monthly(inp.completed, inp.events)
 
 
 def approx_students_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The monthly summary with distinct students estimated by a sketch."""
     return an.approx_students_monthly(Inputs(spark, exports_dir).events)
 
 
@@ -401,15 +443,18 @@ def gap_quantiles_approx(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def gap_histogram(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Distribution of days between consecutive lessons in eight fixed buckets."""
     return an.gap_histogram(Inputs(spark, exports_dir).timeline)
 
 
 def tutor_churn_share(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per tutor: lessons taught, churns and reactivations, churns per 100 lessons."""
     inp = Inputs(spark, exports_dir)
     return an.tutor_churn_share(inp.completed, inp.events)
 
 
 def reactivation_lag_by_subject(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per subject: reactivations, returning students, mean and longest time away."""
     return an.reactivation_lag_by_subject(Inputs(spark, exports_dir).events)
 
 
@@ -430,11 +475,13 @@ def table_scan(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The first 20 events in time order, for a quick look."""
     order = ["event_at", "student_id", "event_type", "anchor_lesson_id"]
     return tables.preview(Inputs(spark, exports_dir).events, 20, order)
 
 
 def view_query(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Publish the event fact as a view and count its events by type with SQL text."""
     inp = Inputs(spark, exports_dir)
     tables.publish_view(inp.events, "lifecycle_events")
     return tables.query(
@@ -457,6 +504,7 @@ def keyed_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def subjects_self_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The subject tree merged onto itself by its whole-row key: nothing is added."""
     inp = Inputs(spark, exports_dir)
     store = inp.store("subjects_self_upsert")
     target = store.write(inp.subjects, "staging", "subjects")
@@ -464,6 +512,7 @@ def subjects_self_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def upsert_conflict_check(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Merge keys repeated within the later delivery (an ambiguous merge)."""
     return conflicting_keys(Inputs(spark, exports_dir).updates, BOOKING_KEY)
 
 
