@@ -204,32 +204,50 @@ def _event(
     )
 
 
-def _gap_events(timeline: DataFrame, inactive_days: int, kinds: tuple[str, ...]) -> DataFrame:
+CLOSED_CHURN = "closed_churn"
+OPEN_CHURN = "open_churn"
+ALL_KINDS = (CLOSED_CHURN, REACTIVATION, OPEN_CHURN)
+
+
+def _events(
+    timeline: DataFrame,
+    kinds: tuple[str, ...],
+    as_of: dt.datetime | str | None = None,
+    inactive_days: int = INACTIVE_DAYS,
+) -> DataFrame:
+    """Events of the given kinds in one pass over the timeline.
+
+    A row yields a closed churn and a reactivation when the gap before it is
+    at least ``inactive_days``, and an open churn when it is the student's
+    latest instant and ``inactive_days`` have passed by ``as_of``.  The
+    student's earliest finish is kept as ``student_first_finish``.
+    """
+    student = F.col("student_id")
     prev = F.col("prev_finish")
-    days = whole_days(prev, "lesson_finished_at")
-    qualifying = timeline.where(prev.isNotNull() & (days >= F.lit(inactive_days)))
-    made = []
-    if CHURN in kinds:
-        made.append(
-            _event(F.col("student_id"), "first", CHURN, add_days(prev, inactive_days), prev,
-                   F.col("lesson_finished_at"), days)
-        )
+    f = F.col("lesson_finished_at")
+    gap = whole_days(prev, f)
+    closed = prev.isNotNull() & (gap >= F.lit(inactive_days))
+    made, conds = [], []
+    if CLOSED_CHURN in kinds:
+        made.append(F.when(closed, _event(student, "first", CHURN, add_days(prev, inactive_days), prev, f, gap)))
+        conds.append(closed)
     if REACTIVATION in kinds:
+        made.append(F.when(closed, _event(student, "first", REACTIVATION, f, prev, f, gap)))
+        conds.append(closed)
+    if OPEN_CHURN in kinds:
+        at = instant(as_of)
+        is_open = F.col("is_latest") & (add_days(f, inactive_days) <= at)
+        no_finish = F.lit(None).cast("timestamp")
         made.append(
-            _event(F.col("student_id"), "first", REACTIVATION, F.col("lesson_finished_at"), prev,
-                   F.col("lesson_finished_at"), days)
+            F.when(is_open, _event(student, "last", CHURN, add_days(f, inactive_days), f, no_finish, whole_days(f, at)))
         )
-    extra = [F.col("student_first_finish")]
-    return qualifying.select(F.inline(F.array(*made)), *extra)
-
-
-def _open_churn(timeline: DataFrame, as_of: dt.datetime | str, inactive_days: int) -> DataFrame:
-    at = instant(as_of)
-    f = F.col("lesson_finished_at")
-    latest = timeline.where(F.col("is_latest") & (add_days(f, inactive_days) <= at))
-    ev = _event(F.col("student_id"), "last", CHURN, add_days(f, inactive_days), f,
-                F.lit(None).cast("timestamp"), whole_days(f, at))
-    return latest.select(F.inline(F.array(ev)), F.col("student_first_finish"))
+        conds.append(is_open)
+    keep = conds[0]
+    for c in conds[1:]:
+        keep = keep | c
+    return timeline.where(keep).select(
+        F.inline(F.filter(F.array(*made), lambda e: e.isNotNull())), F.col("student_first_finish")
+    )
 
 
 def reactivation_events(timeline: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
@@ -238,7 +256,7 @@ def reactivation_events(timeline: DataFrame, inactive_days: int = INACTIVE_DAYS)
     Dated at the returning lesson's finish, with its ids.  Exactly the
     threshold counts; a first lesson never reactivates.
     """
-    return _gap_events(timeline, inactive_days, (REACTIVATION,)).select(*EVENT_COLUMNS)
+    return _events(timeline, (REACTIVATION,), inactive_days=inactive_days).select(*EVENT_COLUMNS)
 
 
 def closed_churn_events(timeline: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
@@ -246,7 +264,7 @@ def closed_churn_events(timeline: DataFrame, inactive_days: int = INACTIVE_DAYS)
 
     The ids are those of the returning lesson.
     """
-    return _gap_events(timeline, inactive_days, (CHURN,)).select(*EVENT_COLUMNS)
+    return _events(timeline, (CLOSED_CHURN,), inactive_days=inactive_days).select(*EVENT_COLUMNS)
 
 
 def latest_lesson(timeline: DataFrame) -> DataFrame:
@@ -269,7 +287,7 @@ def open_churn_events(
     Previous finish is the latest finish, current finish is null, and the
     days run from the latest finish to ``as_of``.
     """
-    return _open_churn(timeline, as_of, inactive_days).select(*EVENT_COLUMNS)
+    return _events(timeline, (OPEN_CHURN,), as_of, inactive_days).select(*EVENT_COLUMNS)
 
 
 def lifecycle_events(
@@ -280,33 +298,12 @@ def lifecycle_events(
 ) -> DataFrame:
     """The event fact: closed churns, reactivations and open churns together.
 
-    One pass over the timeline: each row yields a closed churn and a
-    reactivation when the gap before it qualifies, and an open churn when it
-    is the student's latest instant and old enough.  ``with_first_finish``
-    keeps the student's earliest finish as ``student_first_finish`` for
-    :func:`tenure_events`.
+    All three kinds come from one pass over the timeline.
+    ``with_first_finish`` keeps the student's earliest finish as
+    ``student_first_finish`` for :func:`tenure_events`.
     """
-    at = instant(as_of)
-    prev = F.col("prev_finish")
-    f = F.col("lesson_finished_at")
-    gap = whole_days(prev, f)
-    closed = prev.isNotNull() & (gap >= F.lit(inactive_days))
-    is_open = F.col("is_latest") & (add_days(f, inactive_days) <= at)
-    none = F.lit(None)
-    candidates = F.array(
-        F.when(closed, _event(F.col("student_id"), "first", CHURN, add_days(prev, inactive_days), prev, f, gap)),
-        F.when(closed, _event(F.col("student_id"), "first", REACTIVATION, f, prev, f, gap)),
-        F.when(
-            is_open,
-            _event(F.col("student_id"), "last", CHURN, add_days(f, inactive_days), f,
-                   none.cast("timestamp"), whole_days(f, at)),
-        ),
-    )
-    events = timeline.where(closed | is_open).select(
-        F.inline(F.filter(candidates, lambda e: e.isNotNull())), F.col("student_first_finish")
-    )
     cols = EVENT_COLUMNS + (["student_first_finish"] if with_first_finish else [])
-    return events.select(*cols)
+    return _events(timeline, ALL_KINDS, as_of, inactive_days).select(*cols)
 
 
 def student_first_finishes(completed: DataFrame) -> DataFrame:
