@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.sizing import broadcast_if_small
 from lapse.functions.timeutil import in_month, month_label, parse_month, utc_date, utc_month
+from lapse.session import cut_lineage
 from lapse.schemas import CHURN, EVENT_COLUMNS, REACTIVATION
 
 
@@ -97,21 +98,78 @@ def _rank(order_ids: list[str], partition: list[str]):
     return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("long")
 
 
-def rank_month(summary: DataFrame, month: str | dt.date, ids: list[str]) -> DataFrame:
+# Largest input numbered by one window per group; beyond it the numbering is
+# spread over range partitions.
+ONE_TASK_MAX_ROWS = 1_000_000
+
+
+def numbered(df: DataFrame, group: list[str], order: list, one_task_max: int = ONE_TASK_MAX_ROWS) -> DataFrame:
+    """``df`` with ``event_rank``: row number within ``group`` in ``order``.
+
+    The input is checkpointed (it is read several times) and counted.  Up to
+    ``one_task_max`` rows, one window per group numbers them.  Beyond that
+    the rows are range-partitioned on (group, order), so each partition holds
+    a contiguous run of the global order; rows are numbered within their
+    partition, and each partition's offset is the number of earlier rows of
+    the same group, summed from a table with one row per partition and group.
+    Then no task holds a whole group, however many rows it has.  ``order``
+    must be a total order within a group.
+    """
+    spark = df.sparkSession
+    df = cut_lineage(df)
+    if df.count() <= one_task_max:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn("event_rank", F.row_number().over(w).cast("long"))
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group], *order).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order))
+    )
+    sizes = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    # One row per partition and group: a bounded table, broadcast.  Null
+    # group values match each other.
+    a, b = local.alias("a"), F.broadcast(offsets).alias("b")
+    cond = F.col("a._part") == F.col("b._part")
+    for g in group:
+        cond = cond & F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}"))
+    joined = a.join(b, cond, "inner").select("a.*", "b._offset")
+    return joined.withColumn("event_rank", (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_offset"
+    )
+
+
+def rank_month(
+    summary: DataFrame, month: str | dt.date, ids: list[str], bounded: bool = False
+) -> DataFrame:
     """One month of a summary, ranked within each event type.
 
     Rank 1 has the most events; ties go to the smaller id (nulls first), so
-    every row gets its own rank and every row is kept.
+    every row gets its own rank and every row is kept.  ``bounded`` says the
+    ids come from a fixed catalogue (subjects), so one window per event type
+    suffices; otherwise (tutors, who grow with the data) the numbering goes
+    through :func:`numbered`.
     """
     rows = _of_month(summary, month)
-    return rows.select(*ids, "event_type", "event_count", "student_count", _rank(ids, ["event_type"]).alias("event_rank"))
+    cols = [*ids, "event_type", "event_count", "student_count", "event_rank"]
+    if bounded:
+        return rows.select(*ids, "event_type", "event_count", "student_count", _rank(ids, ["event_type"]).alias("event_rank"))
+    order = [F.desc("event_count")] + [F.asc_nulls_first(c) for c in ids]
+    return numbered(rows, ["event_type"], order).select(*cols)
 
 
 def subject_month_ranked(subject_summary: DataFrame, month: str | dt.date) -> DataFrame:
-    return rank_month(subject_summary, month, ["subject_id", "subject_name"])
+    """The month's subjects ranked per event type (one window per type: a fixed catalogue)."""
+    return rank_month(subject_summary, month, ["subject_id", "subject_name"], bounded=True)
 
 
 def tutor_month_ranked(tutor_summary: DataFrame, month: str | dt.date) -> DataFrame:
+    """The month's tutors ranked per event type, numbered without a single-task group."""
     return rank_month(tutor_summary, month, ["tutor_id"])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,6 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and continue from there.
+
+    Used before a plan reads the same input several times (sampling, then
+    partitioning, then counting): the input is computed once, and a lost
+    executor recomputes from the checkpoint rather than from the sources.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark)}/lapse/{label}-{uuid.uuid4().hex[:12]}"

@@ -206,3 +206,18 @@ def test_not_null_checks_report_planted_faults(spark, tables):
         for r in qa.run_not_null_checks({"lifecycle_events": planted}, {"lifecycle_events": ["student_id", "event_at"]}).collect()
     }
     assert got == {("lifecycle_events", "student_id"): (1, False), ("lifecycle_events", "event_at"): (0, True)}
+
+
+def test_distributed_numbering_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(t % 3, t, (t * 7919) % 50) for t in range(5000)] + [(None, None, 3)]
+    df = spark.createDataFrame(rows, "g long, id long, event_count long")
+    order = [F.desc("event_count"), F.asc_nulls_first("id")]
+    spread = sm.numbered(df, ["g"], order, one_task_max=0)
+    single = df.withColumn("event_rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
+    assert rows_of(spread) == rows_of(single)
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.select("g", "id", "event_count", "event_rank").collect()), key=repr)
