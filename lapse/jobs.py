@@ -29,7 +29,7 @@ from lapse.operators.upsert import conflicting_keys, merge
 from lapse.plans import incremental
 from lapse.plans.refresh import Refresh, RefreshParams, RefreshStopped
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_COLUMNS, EVENT_KEY, REACTIVATION, SUBJECT_KEY, utc
-from lapse.session import new_run_dir, prepare
+from lapse.session import input_bytes, new_run_dir, prepare, size_shuffles
 from lapse.sources import tables
 from lapse.sources.exports import read_export
 from lapse.sources.store import TableStore
@@ -49,6 +49,7 @@ class Inputs:
         self.dir = exports_dir
         self.as_of = as_of
         self._cache: dict[str, DataFrame] = {}
+        size_shuffles(self.spark, input_bytes(self.spark, f"{exports_dir.rstrip('/')}/bookings.parquet"))
 
     def _get(self, key, make):
         if key not in self._cache:

@@ -30,6 +30,34 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Target bytes of input per shuffle partition, and the most partitions set.
+SHUFFLE_BYTES_PER_PARTITION = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``, from file-system metadata (no data read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def size_shuffles(spark: SparkSession, total_input_bytes: int) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` to fit the input, never lower it.
+
+    One shuffle partition per ~128 MB of input keeps each reduce task within
+    executor memory at any scale; adaptive execution merges the partitions
+    back together when the data turns out small, so small runs stay cheap.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-total_input_bytes // SHUFFLE_BYTES_PER_PARTITION))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        return wanted
+    return current
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings.
 
