@@ -22,6 +22,7 @@ from lapse.functions.timeutil import add_days, instant, whole_days
 from lapse.operators import lifecycle as lc
 from lapse.operators.upsert import merge
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_COLUMNS, INACTIVE_DAYS
+from lapse.session import cut_lineage
 from lapse.sources.store import TableStore
 
 FACT = "lifecycle_events"
@@ -38,7 +39,8 @@ def initialise(
 ) -> DataFrame:
     """Build and store the staged bookings, event fact and latest lessons."""
     staged = store.write(bookings, "staging", "bookings")
-    timeline = lc.finish_timeline(lc.completed_lessons(staged, lessons, relationships))
+    # The timeline feeds two stored tables: compute it once.
+    timeline = cut_lineage(lc.finish_timeline(lc.completed_lessons(staged, lessons, relationships)))
     store.write(lc.latest_lesson(timeline), "curated", LATEST)
     return store.write(lc.lifecycle_events(timeline, as_of, inactive_days), "curated", FACT)
 
@@ -91,8 +93,9 @@ def apply_delivery(
     """
     bookings = store.write(merge(store.read("staging", "bookings"), delivery, BOOKING_KEY), "staging", "bookings")
     affected = affected_students(delivery, lessons, relationships)
+    affected = cut_lineage(affected)
     completed = for_students(lc.completed_lessons(bookings, lessons, relationships), affected, keep=True)
-    timeline = lc.finish_timeline(completed)
+    timeline = cut_lineage(lc.finish_timeline(completed))
     fresh = lc.lifecycle_events(timeline, as_of, inactive_days)
 
     fact = store.read("curated", FACT)

@@ -22,6 +22,7 @@ interrupted run completes to the same stored state.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -69,6 +70,8 @@ CURATED_KEYS = {
     "tenure_in_month": ["student_tenure_segment", "event_type"],
 }
 
+log = logging.getLogger(__name__)
+
 # Tables stored partitioned, so month filters prune files.
 PARTITIONS = {"lifecycle_events": ["event_month"]}
 
@@ -202,11 +205,22 @@ class Refresh:
         s("curated", "tutor_month_ranked", lambda: sm.tutor_month_ranked(tut, p.month), k["tutor_month_ranked"])
         s("curated", "tenure_in_month", lambda: sm.tenure_in_month(ten, p.month), k["tenure_in_month"])
 
+        self.report(events)
+        return self.row_counts()
+
+    def report(self, events: DataFrame) -> dict[str, list]:
+        """Compute and log the month's headline totals and daily volumes.
+
+        Both are bounded by the calendar (two rows; at most two per day of
+        the month), so their rows are brought back and logged.
+        """
         self.reports = {
-            "month_totals": sm.month_totals(events, p.month),
-            "daily_volumes": sm.daily_volumes(events, p.month),
+            "month_totals": sm.month_totals(events, self.p.month).collect(),
+            "daily_volumes": sm.daily_volumes(events, self.p.month).collect(),
         }
-        return self.row_counts()
+        for name, rows in self.reports.items():
+            log.info("%s %s: %s", name, self.p.month, [tuple(r) for r in rows])
+        return self.reports
 
     def row_counts(self) -> DataFrame:
         """table_name and row_count of every stored table the refresh reports."""

@@ -217,3 +217,14 @@ def test_point_in_time_uses_only_earlier_lessons(spark):
     s4 = events.where(F.col("student_id") == 4).where(F.col("current_lesson_finished_at").isNull()).collect()
     assert len(s4) == 1 and s4[0].days_since_previous_completed_lesson == 122
     assert sm.month_totals(events, fx.MONTH).count() == 2
+
+
+def test_refresh_reports_month(spark):
+    store = TableStore(spark, new_run_dir(spark, "reports"))
+    r = Refresh(store, RefreshParams(fx.AS_OF, fx.MONTH))
+    r.run(fx.raw_tables(spark))
+    assert {row.metric: row.total_events for row in r.reports["month_totals"]} == {
+        "churn_feb2026": 3,
+        "reactivation_feb2026": 2,
+    }
+    assert len(r.reports["daily_volumes"]) == 5
