@@ -23,7 +23,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
+def normalise(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
@@ -38,14 +38,14 @@ def _norm(v):
         t = pd.Timestamp(v)
         return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
     if hasattr(v, "item"):
-        return _norm(v.item())
+        return normalise(v.item())
     return v
 
 
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+        out.append(tuple(normalise(v) for v in rec))
     return sorted(out, key=lambda r: tuple((x is not None, str(type(x)), x if x is not None else 0) for x in r))
 
 
@@ -55,8 +55,8 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False) -> int:
     want = duck(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     if ordered:
-        g = [tuple(_norm(v) for v in r) for r in got.astype(object).itertuples(index=False, name=None)]
-        w = [tuple(_norm(v) for v in r) for r in want.astype(object).itertuples(index=False, name=None)]
+        g = [tuple(normalise(v) for v in r) for r in got.astype(object).itertuples(index=False, name=None)]
+        w = [tuple(normalise(v) for v in r) for r in want.astype(object).itertuples(index=False, name=None)]
     else:
         g, w = rows(got), rows(want)
     assert len(g) == len(w), (len(g), len(w))

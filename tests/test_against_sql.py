@@ -21,7 +21,7 @@ from lapse.plans import refresh_sql as R
 from lapse.sources import tables_sql as T
 from lapse.streaming import bookings_sql as B
 from tests.conftest import data_root
-from tests.sql_compare import assert_same
+from tests.sql_compare import normalise, assert_same, duck
 
 STATEMENTS = {
     "stage_bookings": L.STAGED_BOOKINGS_SQL,
@@ -131,3 +131,21 @@ def test_ambiguous_delivery_fails_upsert(spark):
 
     with pytest.raises(AmbiguousMergeError):
         jobs.keyed_upsert(spark, folder)
+
+
+def test_preview_returns_the_first_sort_keys(spark):
+    # Which tied rows appear at the cut is open; the sort keys are not.
+    folder = os.path.join(data_root(), "sf0.01")
+    keys = ["event_at", "student_id", "event_type", "anchor_lesson_id"]
+    got = [tuple(r[k] for k in keys) for r in jobs.preview(spark, folder).collect()]
+    events = duck(folder, L.LIFECYCLE_EVENTS_SQL)
+    want = duck(
+        folder,
+        f"SELECT {', '.join(keys)} FROM ({L.LIFECYCLE_EVENTS_SQL}) "
+        "ORDER BY event_at NULLS FIRST, student_id NULLS FIRST, event_type NULLS FIRST, "
+        "anchor_lesson_id NULLS FIRST LIMIT 20",
+    )
+    assert len(got) == min(20, len(events))
+    assert [tuple(normalise(v) for v in g) for g in got] == [
+        tuple(normalise(v) for v in r) for r in want.astype(object).itertuples(index=False, name=None)
+    ]
