@@ -402,6 +402,11 @@ def at_risk_students(spark: SparkSession, exports_dir: str) -> DataFrame:
     return an.at_risk_students(Inputs(spark, exports_dir).timeline, AS_OF)
 
 
+def at_risk_by_tutor(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Per tutor: students 21 to 29 days past their latest lesson, for outreach."""
+    return an.at_risk_by_tutor(an.at_risk_students(Inputs(spark, exports_dir).timeline, AS_OF))
+
+
 def student_features(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Per-student features from lessons finished by the reference instant, stored."""
     inp = Inputs(spark, exports_dir)

@@ -44,6 +44,20 @@ def at_risk_students(
     )
 
 
+def at_risk_by_tutor(at_risk: DataFrame) -> DataFrame:
+    """The at-risk list summarised per tutor of the students' latest lessons.
+
+    One row per tutor_id (null is a group): at_risk_students, their mean
+    days inactive, and the completed lessons those students have taken in
+    all, so tutors with many about-to-churn students can be contacted first.
+    """
+    return at_risk.groupBy("tutor_id").agg(
+        F.count(F.lit(1)).alias("at_risk_students"),
+        F.avg("days_inactive").cast("double").alias("mean_days_inactive"),
+        F.sum("completed_lessons").cast("long").alias("completed_lessons"),
+    )
+
+
 def student_features(
     completed: DataFrame, timeline: DataFrame, events: DataFrame, as_of: dt.datetime | str
 ) -> DataFrame:

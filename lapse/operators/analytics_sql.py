@@ -18,6 +18,11 @@ FROM latest l JOIN counts c ON l.student_id = c.student_id
 WHERE l.student_id IS NOT NULL
   AND {DAYS.format(a='l.lesson_finished_at', b=AS_OF)} BETWEEN 21 AND 29"""
 
+AT_RISK_BY_TUTOR_SQL = f"""
+SELECT tutor_id, count(*) AS at_risk_students, avg(days_inactive) AS mean_days_inactive,
+       CAST(sum(completed_lessons) AS BIGINT) AS completed_lessons
+FROM ({AT_RISK_STUDENTS_SQL}) GROUP BY tutor_id"""
+
 STUDENT_CYCLES_SQL = BASE + """
 SELECT student_id,
        count(*) FILTER (WHERE event_type = 'reactivation') AS n_reactivations,

@@ -62,6 +62,7 @@ STATEMENTS = {
     "invalid_lesson_times": Q.INVALID_LESSON_TIMES_SQL,
     "subject_tree_check": Q.SUBJECT_TREE_CHECK_SQL,
     "at_risk_students": A.AT_RISK_STUDENTS_SQL,
+    "at_risk_by_tutor": A.AT_RISK_BY_TUTOR_SQL,
     "student_cycles": A.STUDENT_CYCLES_SQL,
     "monthly_active_students": A.MONTHLY_ACTIVE_STUDENTS_SQL,
     "cohort_retention": A.COHORT_RETENTION_SQL,
