@@ -161,11 +161,12 @@ def completed_lessons(spark: SparkSession, exports_dir: str) -> DataFrame:
 def lesson_gaps(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Gaps between completed lessons, computed from the stored completed table.
 
-    Reading the stored table back gives every row a stable scan position,
-    which tells repeated rows apart even when a task is retried.
+    Reading the stored table back gives every row a stored position (file
+    and row index), which tells repeated rows apart even when a task is
+    retried.
     """
     inp = Inputs(spark, exports_dir)
-    gaps = lc.lesson_gaps(inp.completed)
+    gaps = lc.lesson_gaps(lc.with_stored_position(inp.completed), row_id=lc.ROW_ID)
     return inp.work.write(gaps, "curated", "lesson_gaps").select(*gaps.columns)
 
 

@@ -145,14 +145,25 @@ def finish_timeline(completed: DataFrame, row_id: str | None = None) -> DataFram
     )
 
 
+def with_stored_position(stored: DataFrame, name: str = ROW_ID) -> DataFrame:
+    """A Parquet table read from storage, with each row's file and row index.
+
+    The position is part of the stored data, so it is the same on every
+    read and every retried task; it tells exact repeats apart.
+    """
+    return stored.select(
+        "*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name)
+    )
+
+
 def lesson_gaps(completed: DataFrame, row_id: str | None = None) -> DataFrame:
     """Each completed lesson with the student's previous finish and whole days since.
 
     Both are null on a student's first lesson; a repeated row's later copies
     follow an equal finish, so they get 0 days.  ``row_id`` names a column
     that is unique per row and stable when a task is retried (for a stored
-    table, a row index); without one, an id is assigned here, which is
-    stable when ``completed`` is read from storage.
+    table, see :func:`with_stored_position`); without one, an id is assigned
+    from the scan order here.
     """
     rows = completed
     if row_id is None:

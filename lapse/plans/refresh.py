@@ -174,7 +174,7 @@ class Refresh:
         )
 
         completed = s("curated", "completed_lessons", lambda: lc.completed_lessons(bookings, lessons, rels))
-        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(completed))
+        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(lc.with_stored_position(completed), lc.ROW_ID))
         timeline = lc.finish_timeline(completed)
         events = s(
             "curated",
