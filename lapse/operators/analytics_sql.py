@@ -130,8 +130,8 @@ WITH RECURSIVE walk(subject_id, ancestor_id, depth) AS (
 SELECT subject_id, ancestor_id, min(depth) AS depth FROM walk GROUP BY 1, 2"""
 
 # Students with completed lessons by the reference instant, and their figures.
-STUDENT_FEATURES_SQL = f"""
-WITH {BASE[len('WITH '):].replace("b.finish_at IS NOT NULL", "b.finish_at IS NOT NULL AND b.finish_at <= TIMESTAMP '2026-07-01 00:00:00'")}
+_FINISHED_BY_AS_OF = "b.finish_at IS NOT NULL AND b.finish_at <= TIMESTAMP '2026-07-01 00:00:00'"
+STUDENT_FEATURES_SQL = BASE.replace("b.finish_at IS NOT NULL", _FINISHED_BY_AS_OF) + f"""
 SELECT g.student_id, count(*) AS n_lessons, count(DISTINCT g.tutor_id) AS n_tutors,
        count(DISTINCT g.subject_id) AS n_subjects, min(g.lesson_finished_at) AS first_finished_at,
        max(g.lesson_finished_at) AS last_finished_at,

@@ -185,7 +185,8 @@ def lesson_gaps(completed: DataFrame, row_id: str | None = None) -> DataFrame:
     prev = F.when(F.col(f"r.{row_id}") == F.col("t._first_row"), F.col("t._prev_finish")).otherwise(
         F.col("r.lesson_finished_at")
     )
-    out = j.select(*[F.col(f"r.{c}").alias(c) for c in GAP_COLUMNS[:-2]], prev.alias("previous_lesson_finished_at"))
+    kept = [F.col(f"r.{c}").alias(c) for c in GAP_COLUMNS[:-2]]
+    out = j.select(*kept, prev.alias("previous_lesson_finished_at"))
     return out.withColumn(
         "days_since_previous_completed_lesson",
         whole_days("previous_lesson_finished_at", "lesson_finished_at"),
@@ -249,9 +250,8 @@ def _events(
         at = instant(as_of)
         is_open = F.col("is_latest") & (add_days(f, inactive_days) <= at)
         no_finish = F.lit(None).cast("timestamp")
-        made.append(
-            F.when(is_open, _event(student, "last", CHURN, add_days(f, inactive_days), f, no_finish, whole_days(f, at)))
-        )
+        churn_at = add_days(f, inactive_days)
+        made.append(F.when(is_open, _event(student, "last", CHURN, churn_at, f, no_finish, whole_days(f, at))))
         conds.append(is_open)
     keep = conds[0]
     for c in conds[1:]:

@@ -153,7 +153,12 @@ def subject_tree_check(subjects: DataFrame) -> DataFrame:
     return (
         stats.withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
-        .select("subject_id", "subject_name", "problem", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .select(
+            "subject_id",
+            "subject_name",
+            "problem",
+            F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))),
+        )
         .drop("col")
     )
 

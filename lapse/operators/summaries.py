@@ -158,7 +158,8 @@ def rank_month(
     rows = _of_month(summary, month)
     cols = [*ids, "event_type", "event_count", "student_count", "event_rank"]
     if bounded:
-        return rows.select(*ids, "event_type", "event_count", "student_count", _rank(ids, ["event_type"]).alias("event_rank"))
+        rank = _rank(ids, ["event_type"]).alias("event_rank")
+        return rows.select(*ids, "event_type", "event_count", "student_count", rank)
     order = [F.desc("event_count")] + [F.asc_nulls_first(c) for c in ids]
     return numbered(rows, ["event_type"], order).select(*cols)
 

@@ -163,14 +163,20 @@ class Refresh:
             return make
 
         bookings = s("staging", "stage_bookings", staged_bookings)
-        lessons = s("staging", "stage_lessons", keep_or("stage_lessons", lambda: st.stage_lessons(self._read("raw", "lessons"))))
+        lessons = s(
+            "staging",
+            "stage_lessons",
+            keep_or("stage_lessons", lambda: st.stage_lessons(self._read("raw", "lessons"))),
+        )
         rels = s(
             "staging",
             "stage_relationships",
             keep_or("stage_relationships", lambda: st.stage_relationships(self._read("raw", "relationship"))),
         )
         subjects = s(
-            "staging", "stage_subjects", keep_or("stage_subjects", lambda: st.stage_subjects(self._read("raw", "subjects")))
+            "staging",
+            "stage_subjects",
+            keep_or("stage_subjects", lambda: st.stage_subjects(self._read("raw", "subjects"))),
         )
 
         completed = s("curated", "completed_lessons", lambda: lc.completed_lessons(bookings, lessons, rels))
@@ -201,7 +207,12 @@ class Refresh:
             lambda: sm.events_in_month(events, p.month, REACTIVATION),
             k["reactivation_in_month"],
         )
-        s("curated", "subject_month_ranked", lambda: sm.subject_month_ranked(subj, p.month), k["subject_month_ranked"])
+        s(
+            "curated",
+            "subject_month_ranked",
+            lambda: sm.subject_month_ranked(subj, p.month),
+            k["subject_month_ranked"],
+        )
         s("curated", "tutor_month_ranked", lambda: sm.tutor_month_ranked(tut, p.month), k["tutor_month_ranked"])
         s("curated", "tenure_in_month", lambda: sm.tenure_in_month(ten, p.month), k["tenure_in_month"])
 
