@@ -134,23 +134,49 @@ class TableStore:
         writer.parquet(f"{base}/v{version:08d}-{uuid.uuid4().hex[:8]}")
         return self.read(layer, name, version)
 
-    def append(self, df: DataFrame, layer: str, name: str, batch: int) -> None:
-        """Add one batch of rows; a batch number already committed is skipped."""
+    def append(
+        self, df: DataFrame, layer: str, name: str, batch: int, partition_by: str | None = None
+    ) -> None:
+        """Add one batch of rows; a batch number already committed is skipped.
+
+        With ``partition_by`` the batch is stored in one folder per value of
+        that column, so readers can take only the values they need.
+        """
         base = self.table_dir(layer, name)
         if batch in self._committed(base, "b"):
             return
-        df.write.mode("errorifexists").parquet(f"{base}/b{batch:08d}-{uuid.uuid4().hex[:8]}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{base}/b{batch:08d}-{uuid.uuid4().hex[:8]}")
 
     def read_batches(
-        self, layer: str, name: str, schema: StructType, upto: int | None = None
+        self,
+        layer: str,
+        name: str,
+        schema: StructType,
+        upto: int | None = None,
+        partition_by: str | None = None,
+        values: list | None = None,
     ) -> DataFrame:
-        """All committed batches (up to ``upto``) of an append-only table."""
+        """All committed batches (up to ``upto``) of an append-only table.
+
+        For a table appended with ``partition_by``, ``values`` limits the read
+        to those partition folders (the column itself is not returned).
+        """
         base = self.table_dir(layer, name)
         committed = self._committed(base, "b")
-        paths = [f"{base}/{d}" for b, d in sorted(committed.items()) if upto is None or b <= upto]
-        if not paths:
+        dirs = [f"{base}/{d}" for b, d in sorted(committed.items()) if upto is None or b <= upto]
+        if partition_by and values is not None:
+            dirs = [
+                f"{d}/{partition_by}={v}"
+                for d in dirs
+                for v in values
+                if self._fs.exists(self._Path(f"{d}/{partition_by}={v}"))
+            ]
+        if not dirs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*dirs)
 
     # -- progress markers ----------------------------------------------------
     def mark(self, *parts: str) -> None:

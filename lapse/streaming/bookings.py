@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 from lapse.functions.timeutil import utc_date
 from lapse.operators import lifecycle as lc
 from lapse.operators.staging import stage_bookings
-from lapse.plans.incremental import for_students, affected_students
-from lapse.schemas import EVENT_COLUMNS, INACTIVE_DAYS, STAGED_DDL
+from lapse.plans.incremental import for_students
+from lapse.schemas import EVENT_COLUMNS, INACTIVE_DAYS
 from lapse.sources.store import TableStore
 
 
@@ -60,8 +60,20 @@ def ingest_bookings(raw_stream: DataFrame, output: str, checkpoint: str) -> Stre
     )
 
 
-def _staged_schema(spark: SparkSession) -> StructType:
-    return spark.createDataFrame([], STAGED_DDL["bookings"]).schema
+# Number of student buckets the streamed completed lessons are filed under.
+STUDENT_BUCKETS = 64
+
+
+def _student_bucket(buckets: int = STUDENT_BUCKETS):
+    return F.pmod(F.xxhash64("student_id"), F.lit(buckets))
+
+
+def _completed_schema(spark: SparkSession) -> StructType:
+    ddl = (
+        "student_id bigint, relationship_id bigint, tutor_id bigint, lesson_id bigint, subject_id bigint, "
+        "booking_id bigint, lesson_start_at timestamp, lesson_finished_at timestamp, booking_status string"
+    )
+    return spark.createDataFrame([], ddl).schema
 
 
 def maintain_lifecycle_events(
@@ -75,26 +87,38 @@ def maintain_lifecycle_events(
 ) -> StreamingQuery:
     """Keep the stored event fact equal to a rebuild over all streamed bookings.
 
-    Per batch: append the staged rows; find the students linked to the
-    batch's lessons; recompute their events from all their staged bookings;
-    replace their rows in the fact.  Other students' events cannot change
-    (the reference instant is fixed), so they are carried over.
+    Per batch: join the batch's staged rows to the (static) lessons and
+    relationships and append the completed lessons, filed by student bucket;
+    recompute the events of the students in the batch from their completed
+    lessons so far, reading only their buckets; replace those students' rows
+    in the fact.  Other students' events cannot change (the reference
+    instant is fixed), so they are carried over.
     """
     spark = raw_stream.sparkSession
-    schema = _staged_schema(spark)
+    schema = _completed_schema(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_bookings(batch)
-        store.append(staged, "staging", "stream_bookings", batch_id)
+        done = lc.completed_lessons(stage_bookings(batch), lessons, relationships)
+        store.append(
+            done.withColumn("student_bucket", _student_bucket()),
+            "staging",
+            "stream_completed",
+            batch_id,
+            partition_by="student_bucket",
+        )
         if batch_id + 1 in store.versions("curated", "lifecycle_events"):
             return
-        all_rows = store.read_batches("staging", "stream_bookings", schema, upto=batch_id)
-        touched = affected_students(staged, lessons, relationships)
-        completed = for_students(lc.completed_lessons(all_rows, lessons, relationships), touched, keep=True)
+        students = done.select("student_id").distinct()
+        # At most STUDENT_BUCKETS values: a bounded list on the driver.
+        buckets = sorted(r[0] for r in students.select(_student_bucket().alias("b")).distinct().collect())
+        history = store.read_batches(
+            "staging", "stream_completed", schema, upto=batch_id, partition_by="student_bucket", values=buckets
+        )
+        completed = for_students(history, students, keep=True)
         fresh = lc.lifecycle_events(lc.finish_timeline(completed), as_of, inactive_days)
         previous = [v for v in store.versions("curated", "lifecycle_events") if v <= batch_id]
         if previous:
-            kept = for_students(store.read("curated", "lifecycle_events", max(previous)), touched, keep=False)
+            kept = for_students(store.read("curated", "lifecycle_events", max(previous)), students, keep=False)
             fact = kept.select(*EVENT_COLUMNS).unionByName(fresh.select(*EVENT_COLUMNS))
         else:
             fact = fresh.select(*EVENT_COLUMNS)
