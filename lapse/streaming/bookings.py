@@ -141,32 +141,49 @@ def maintain_daily_completions(
 ) -> StreamingQuery:
     """Keep per-day completed lesson counts and distinct students current.
 
-    State: ``daily_counts`` (activity_date, completed_lessons) and
-    ``daily_students`` (distinct activity_date, student_id).  Each batch adds
-    its counts and pairs to the previous version; late rows for old dates
-    simply add to those dates.
+    State: ``daily_pairs``, the distinct (activity_date, student_id) pairs of
+    each batch, appended in activity-month folders; and ``daily_counts``
+    (activity_date, completed_lessons, active_students), one row per day,
+    rewritten per batch.  A batch adds its lesson counts to its days and
+    recounts distinct students only for the months it touched, reading only
+    those months' pairs; late rows for old days simply count there.
     """
+    spark = raw_stream.sparkSession
+    pair_schema = spark.createDataFrame([], "activity_date date, student_id bigint").schema
+    month = F.trunc("activity_date", "month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in store.versions("curated", "daily_counts"):
-            return
         done = lc.completed_lessons(stage_bookings(batch), lessons, relationships).select(
             utc_date("lesson_finished_at").alias("activity_date"), "student_id"
         )
-        counts = done.groupBy("activity_date").agg(F.count(F.lit(1)).alias("completed_lessons"))
         pairs = done.where(F.col("student_id").isNotNull()).distinct()
+        store.append(pairs.withColumn("activity_month", month), "curated", "daily_pairs", batch_id, "activity_month")
+        if batch_id + 1 in store.versions("curated", "daily_counts"):
+            return
+        added = done.groupBy("activity_date").agg(F.count(F.lit(1)).alias("added"))
+        # One value per calendar month: a bounded list on the driver.
+        months = sorted(str(r[0]) for r in done.select(month).distinct().collect())
+        seen = store.read_batches(
+            "curated", "daily_pairs", pair_schema, upto=batch_id, partition_by="activity_month", values=months
+        )
+        recounted = seen.groupBy("activity_date").agg(F.count_distinct("student_id").alias("recounted"))
         prior = [v for v in store.versions("curated", "daily_counts") if v <= batch_id]
         if prior:
-            v = max(prior)
-            counts = (
-                store.read("curated", "daily_counts", v)
-                .unionByName(counts)
-                .groupBy("activity_date")
-                .agg(F.sum("completed_lessons").cast("long").alias("completed_lessons"))
+            before = store.read("curated", "daily_counts", max(prior))
+        else:
+            before = spark.createDataFrame([], "activity_date date, completed_lessons bigint, active_students bigint")
+        counts = (
+            before.join(added, "activity_date", "full")
+            .join(recounted, "activity_date", "full")
+            .select(
+                "activity_date",
+                (F.coalesce("completed_lessons", F.lit(0)) + F.coalesce("added", F.lit(0)))
+                .cast("long")
+                .alias("completed_lessons"),
+                F.coalesce("recounted", "active_students", F.lit(0)).cast("long").alias("active_students"),
             )
-            pairs = store.read("curated", "daily_students", v).unionByName(pairs).distinct()
-        # Students first: a version of the counts marks the batch as done.
-        store.write(pairs, "curated", "daily_students", version=batch_id + 1)
+            .where(F.col("completed_lessons") > 0)
+        )
         store.write(counts, "curated", "daily_counts", version=batch_id + 1)
 
     return (
@@ -179,15 +196,4 @@ def maintain_daily_completions(
 
 def daily_completions(store: TableStore) -> DataFrame:
     """The current per-day completions: lesson rows and distinct active students."""
-    students = store.read("curated", "daily_students").groupBy("activity_date").agg(
-        F.count(F.lit(1)).alias("active_students")
-    )
-    return (
-        store.read("curated", "daily_counts")
-        .join(students, "activity_date", "left")
-        .select(
-            "activity_date",
-            F.col("completed_lessons").cast("long").alias("completed_lessons"),
-            F.coalesce("active_students", F.lit(0)).cast("long").alias("active_students"),
-        )
-    )
+    return store.read("curated", "daily_counts").select("activity_date", "completed_lessons", "active_students")
