@@ -161,18 +161,22 @@ class TableStore:
     ) -> DataFrame:
         """All committed batches (up to ``upto``) of an append-only table.
 
-        For a table appended with ``partition_by``, ``values`` limits the read
-        to those partition folders (the column itself is not returned).
+        For a table appended with ``partition_by``, name it here; ``values``
+        then limits the read to those partition folders.  The partition column
+        itself is not returned.
         """
         base = self.table_dir(layer, name)
         committed = self._committed(base, "b")
         dirs = [f"{base}/{d}" for b, d in sorted(committed.items()) if upto is None or b <= upto]
-        if partition_by and values is not None:
+        if partition_by:
+            # Read the partition folders as leaves: several batch folders are
+            # several roots, which partition discovery would refuse.
+            wanted = None if values is None else {f"{partition_by}={v}" for v in values}
             dirs = [
-                f"{d}/{partition_by}={v}"
+                f"{d}/{sub}"
                 for d in dirs
-                for v in values
-                if self._fs.exists(self._Path(f"{d}/{partition_by}={v}"))
+                for sub in sorted(self._list_dirs(d))
+                if sub.startswith(f"{partition_by}=") and (wanted is None or sub in wanted)
             ]
         if not dirs:
             return self.spark.createDataFrame([], schema)
