@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 64
+
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Up to ``per_class`` texts of each value of ``label``, as (doc_id, text, label).
@@ -12,13 +14,17 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_class:
     ``texts`` has doc_id and text, ``labels`` has doc_id and the label column.
     Rows with a null id, text or label are left out.  The rows taken are
     those whose ids hash lowest, so the choice repeats and is unrelated to
-    order or content; Spark drops the others before it shuffles any.
+    order or content.  A class is first narrowed down in ``PARTS`` parts, so no
+    task reads all rows of a common one.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    part = F.pmod(order[0], F.lit(PARTS))
     chosen = (
         labels.select("doc_id", F.col(label).alias("label"))
         .dropna()
-        .withColumn("_rank", F.row_number().over(order))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("label", part).orderBy(*order)))
+        .where(F.col("_rank") <= per_class)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
         .where(F.col("_rank") <= per_class)
         .select("doc_id", "label")
         .dropDuplicates(["doc_id"])
