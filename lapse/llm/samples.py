@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PARTS = 64
+# Rows ranked for each one taken.
+SPARE = 4
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
@@ -14,17 +15,16 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_class:
     ``texts`` has doc_id and text, ``labels`` has doc_id and the label column.
     Rows with a null id, text or label are left out.  The rows taken are
     those whose ids hash lowest, so the choice repeats and is unrelated to
-    order or content.  A class is first narrowed down in ``PARTS`` parts, so no
-    task reads all rows of a common one.
+    order or content.  Of a common class only ids below a threshold that leaves
+    several times ``per_class`` rows are ranked, so no task reads all of them.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    part = F.pmod(order[0], F.lit(PARTS))
+    rows = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    rows = rows.join(rows.groupBy("label").agg(F.count("*").alias("_size")), "label")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53)
     chosen = (
-        labels.select("doc_id", F.col(label).alias("label"))
-        .dropna()
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("label", part).orderBy(*order)))
-        .where(F.col("_rank") <= per_class)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
+        rows.withColumn("_place", place)
+        .where(F.col("_place") * F.col("_size") < SPARE * per_class)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy("_place", "doc_id")))
         .where(F.col("_rank") <= per_class)
         .select("doc_id", "label")
         .dropDuplicates(["doc_id"])
