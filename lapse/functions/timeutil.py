@@ -22,6 +22,9 @@ MICROS_PER_DAY = 86_400_000_000
 # session zone; parsing is strict, so 31/02 or a seconds field do not parse.
 DAY_FIRST_FORMAT = "d/M/yyyy H:m VV"
 UTC_SUFFIX = " UTC"
+# The format alone would take more digits than these.
+DAY_FIRST_DIGITS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 # The literal text that stands for a missing value in the exports.
 NULL_TEXT = "NULL"
@@ -31,10 +34,14 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(text: Column) -> Column:
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def is_null_text(text: Column | str) -> Column:
     """True where the text is null or, once trimmed, the word NULL."""
     t = _as_col(text)
-    return t.isNull() | (F.trim(t) == F.lit(NULL_TEXT))
+    return t.isNull() | (_trimmed(t) == F.lit(NULL_TEXT))
 
 
 def try_parse_day_first(text: Column | str) -> Column:
@@ -43,8 +50,9 @@ def try_parse_day_first(text: Column | str) -> Column:
     Null input and the text NULL give null too; use :func:`day_first_is_bad`
     to tell a missing value from an unparseable one.
     """
-    t = _as_col(text)
-    return F.try_to_timestamp(F.concat(F.trim(t), F.lit(UTC_SUFFIX)), F.lit(DAY_FIRST_FORMAT))
+    t = _trimmed(_as_col(text))
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(UTC_SUFFIX)), F.lit(DAY_FIRST_FORMAT))
+    return F.when(t.rlike(DAY_FIRST_DIGITS), parsed)
 
 
 def day_first_is_bad(text: Column | str) -> Column:

@@ -432,6 +432,12 @@ def monthly_active_students(spark: SparkSession, exports_dir: str) -> DataFrame:
     return an.monthly_active_students(Inputs(spark, exports_dir).completed)
 
 
+def student_movement_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Monthly balance of active students: opening, new, returned, churned and closing."""
+    inp = Inputs(spark, exports_dir)
+    return an.student_movement_monthly(inp.timeline, inp.events, AS_OF)
+
+
 def churn_rate_monthly(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Churned students per month over those active the month before."""
     inp = Inputs(spark, exports_dir)
@@ -497,9 +503,18 @@ def view_query(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, exports_dir: str) -> DataFrame:
-    """Replace the stored event fact with a recomputation; return it read back."""
+    """Replace the stored event fact with a recomputation; return it read back.
+
+    The store first holds the fact as it stood on 2026-01-01, whose open churns and
+    missing months are out of date; none of those rows remain afterwards.
+    """
     inp = Inputs(spark, exports_dir)
-    return _store_events(inp, inp.events, "lifecycle_events")
+    store = inp.store("full_refresh")
+    earlier = lc.finish_timeline(lc.lessons_until(inp.completed, POINT_IN_TIME))
+    for events in (lc.lifecycle_events(earlier, POINT_IN_TIME), inp.events):
+        dated = events.withColumn("event_month", utc_month("event_at"))
+        stored = store.write(dated, "curated", "lifecycle_events", partition_by=["event_month"])
+    return stored.select(*EVENT_COLUMNS)
 
 
 def keyed_upsert(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -152,6 +152,49 @@ def monthly_active_students(completed: DataFrame) -> DataFrame:
     )
 
 
+def student_movement_monthly(timeline: DataFrame, events: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Monthly balance of active students, up to the last month that ends by ``as_of``.
+
+    closing_active = opening_active + new_students + returned - churned, and each
+    month opens with what the one before closed with.  Months without movement
+    are kept.  A student who churns and returns within a month counts in both
+    columns.  Rows without a student take no part.
+    """
+    firsts = (
+        timeline.where(F.col("student_id").isNotNull())
+        .groupBy("student_id")
+        .agg(F.min("lesson_finished_at").alias("first"))
+        .groupBy(utc_month("first").alias("event_month"))
+        .agg(F.count(F.lit(1)).alias("new_students"))
+    )
+    moves = (
+        events.where(F.col("student_id").isNotNull())
+        .groupBy(utc_month("event_at").alias("event_month"))
+        .agg(
+            F.count_if(F.col("event_type") == REACTIVATION).alias("returned"),
+            F.count_if(F.col("event_type") == CHURN).alias("churned"),
+        )
+    )
+    last = F.add_months(utc_month(instant(as_of)), -1)
+    months = (
+        firsts.agg(F.min("event_month").alias("begin"))
+        .where(F.col("begin") <= last)
+        .select(F.explode(F.sequence("begin", last, F.expr("interval 1 month"))).alias("event_month"))
+    )
+    counts = months.join(firsts, "event_month", "left").join(moves, "event_month", "left").fillna(0)
+    change = F.col("new_students") + F.col("returned") - F.col("churned")
+    # One row for each calendar month, so one task can sum them up in order.
+    closing = F.sum(change).over(Window.orderBy("event_month"))
+    return counts.withColumn("closing_active", closing).select(
+        "event_month",
+        (F.col("closing_active") - change).alias("opening_active"),
+        "new_students",
+        "returned",
+        "churned",
+        "closing_active",
+    )
+
+
 def cohort_retention(completed: DataFrame) -> DataFrame:
     """Share of each first-lesson cohort with a completed lesson k months later.
 

@@ -103,25 +103,20 @@ def orphan_bookings(bookings: DataFrame, lessons: DataFrame, relationships: Data
 
     'no_lesson': no lessons row has the booking's lesson_id (null included).
     'no_relationship': lessons rows exist, but none has a known relationship.
-    The dimension sides are reduced to distinct lesson ids before the joins,
-    so only the bookings side is large; adaptive execution splits its hot
-    lesson across tasks.
+    Each reason takes one join of the bookings with lesson ids, in a form in which
+    adaptive execution can split a lesson that has many bookings.
     """
     b = _completed_bookings(bookings).where(F.col("finish_at").isNotNull()).select("booking_id", "lesson_id")
-    known = lessons.select("lesson_id").where(F.col("lesson_id").isNotNull()).distinct()
-    linked = (
-        lessons.select("lesson_id", "relationship_id")
-        .join(relationships.select("relationship_id").distinct(), "relationship_id", "left_semi")
-        .select("lesson_id")
-        .distinct()
-    )
-    no_lesson = b.join(known, "lesson_id", "left_anti").withColumn("reason", F.lit("no_lesson"))
-    no_rel = (
-        b.join(known, "lesson_id", "left_semi")
-        .join(linked, "lesson_id", "left_anti")
-        .withColumn("reason", F.lit("no_relationship"))
-    )
-    return no_lesson.unionByName(no_rel).select("booking_id", "lesson_id", "reason")
+    known = lessons.select("lesson_id").where(F.col("lesson_id").isNotNull())
+    linked = lessons.join(relationships, "relationship_id", "left_semi").select("lesson_id")
+    unlinked = known.join(linked, "lesson_id", "left_anti")
+
+    def matched(ids: DataFrame, how: str, reason: str) -> DataFrame:
+        ids = ids.withColumnRenamed("lesson_id", "known_id")
+        return b.join(ids, b["lesson_id"].eqNullSafe(ids["known_id"]), how).withColumn("reason", F.lit(reason))
+
+    lost = matched(known, "left_anti", "no_lesson").unionByName(matched(unlinked, "left_semi", "no_relationship"))
+    return lost.select("booking_id", "lesson_id", "reason")
 
 
 def invalid_lesson_times(bookings: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Staging: type the raw exports, and split bad booking rows out with a reason.
 
-Staging is row-at-a-time and JVM-side: casts, a regular expression and
-``try_make_timestamp``, all inside whole-stage code generation.  No shuffle.
+Staging is row-at-a-time and JVM-side: casts, a pattern for the digits of times
+and ``try_to_timestamp``.  No shuffle.
 """
 
 from __future__ import annotations

@@ -8,17 +8,20 @@ tables move.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.functions.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from lapse.functions.sizing import broadcast_if_small
 from lapse.operators.summaries import monthly
+from lapse.session import cut_lineage
 
-# Upper bound on the depth of the subject tree walk; deeper means a cycle.
-MAX_TREE_DEPTH = 64
+# Levels of the tree walked before the steps so far are stored and the plan starts afresh.
+LEVELS_PER_PLAN = 8
 
 
-def subject_ancestors(subjects: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> DataFrame:
+def subject_ancestors(subjects: DataFrame) -> DataFrame:
     """Every subject with each ancestor reached by following ``roll_up_to``.
 
     Includes (subject, subject) at depth 0.  A parent id without a subjects
@@ -26,7 +29,7 @@ def subject_ancestors(subjects: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> D
     walk.  If two parent paths reach one ancestor, the shorter depth is kept.
     The walk is a loop of joins, one per tree level, each followed by one
     small aggregate to stop.  A subject that reaches itself means the links
-    form a cycle, and the job fails; so does a walk deeper than ``max_depth``.
+    form a cycle, and the job fails.
     """
     edges = broadcast_if_small(
         subjects.where(F.col("roll_up_to").isNotNull())
@@ -37,7 +40,7 @@ def subject_ancestors(subjects: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> D
         F.col("subject_id"), F.col("subject_id").alias("ancestor_id"), F.lit(0).cast("long").alias("depth")
     ).distinct()
     found = frontier
-    for depth in range(1, max_depth + 2):
+    for depth in count(1):
         frontier = (
             frontier.join(edges, frontier.ancestor_id == edges.node, "inner")
             .select("subject_id", F.col("parent").alias("ancestor_id"), F.lit(depth).cast("long").alias("depth"))
@@ -48,9 +51,11 @@ def subject_ancestors(subjects: DataFrame, max_depth: int = MAX_TREE_DEPTH) -> D
         ).first()
         if size == 0:
             break
-        if loops or depth > max_depth:
+        if loops:
             raise ValueError("subject tree parent links form a cycle")
         found = found.unionByName(frontier)
+        if depth % LEVELS_PER_PLAN == 0:
+            frontier, found = cut_lineage(frontier), cut_lineage(found)
     return found.groupBy("subject_id", "ancestor_id").agg(F.min("depth").alias("depth"))
 
 
@@ -78,33 +83,20 @@ def parent_subject_monthly(events: DataFrame, subjects: DataFrame) -> DataFrame:
 def root_map(subjects: DataFrame) -> DataFrame:
     """subject_id to each distinct root that contains it by nested-set bounds.
 
-    Roots are rows with no parent and both bounds.  Root intervals do not
-    overlap, so the containing root of a node is the last root starting at
-    or before the node's left bound; an ordered pass over the (fixed, small)
-    tree finds it, and the right bounds confirm containment.  No pairwise
-    comparison of nodes and roots is made.
+    Roots are rows with no parent and both bounds.  A root may lie inside
+    another one; a node then belongs to both.  One pass over the tree, which is a
+    fixed catalogue, gathers the roots that start at or before each node's left
+    bound; those that also end at or after its right bound contain it.
     """
-    if subjects.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        raise ValueError(f"subject tree has more than {BROADCAST_MAX_ROWS} rows; not a catalogue")
-    nodes = subjects.where(F.col("left").isNotNull() & F.col("right").isNotNull()).select(
-        "subject_id", "left", "right", (F.col("roll_up_to").isNull()).alias("is_root")
-    )
-    marked = nodes.select(
-        "subject_id",
-        "left",
-        "right",
-        F.when(F.col("is_root"), F.struct(F.col("subject_id").alias("id"), F.col("right").alias("right"))).alias(
-            "root"
-        ),
-    )
-    # The tree is a catalogue of checked size; ordering it in one task is bounded.
-    w = Window.orderBy(F.col("left"), F.col("root").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    found = marked.withColumn("candidate", F.last("root", ignorenulls=True).over(w))
-    contained = found.where(
-        F.col("candidate").isNotNull() & (F.col("candidate.right") >= F.col("right"))
-    )
+    nodes = subjects.where(F.col("left").isNotNull() & F.col("right").isNotNull())
+    root = F.when(F.col("roll_up_to").isNull(), F.struct(F.col("subject_id").alias("id"), F.col("right").alias("right")))
+    begun = Window.orderBy("left").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    roots = nodes.select("subject_id", "right", F.collect_set(root).over(begun).alias("roots"))
+    inside = F.filter("roots", lambda r: r["right"] >= F.col("right"))
     return broadcast_if_small(
-        contained.select("subject_id", F.col("candidate.id").alias("root_subject_id")).distinct()
+        roots.select("subject_id", F.explode(inside).alias("root"))
+        .select("subject_id", F.col("root.id").alias("root_subject_id"))
+        .distinct()
     )
 
 

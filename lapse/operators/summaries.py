@@ -98,31 +98,23 @@ def _rank(order_ids: list[str], partition: list[str]):
     return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("long")
 
 
-# Largest input numbered by one window per group; beyond it the numbering is
-# spread over range partitions.
-ONE_TASK_MAX_ROWS = 1_000_000
-
-
-def numbered(df: DataFrame, group: list[str], order: list, one_task_max: int = ONE_TASK_MAX_ROWS) -> DataFrame:
+def numbered(df: DataFrame, group: list[str], order: list) -> DataFrame:
     """``df`` with ``event_rank``: row number within ``group`` in ``order``.
 
-    The input is checkpointed (it is read several times) and counted.  Up to
-    ``one_task_max`` rows, one window per group numbers them.  Beyond that
-    the rows are range-partitioned on (group, order), so each partition holds
+    The rows are range-partitioned on (group, order), so each partition holds
     a contiguous run of the global order; rows are numbered within their
     partition, and each partition's offset is the number of earlier rows of
     the same group, summed from a table with one row per partition and group.
-    Then no task holds a whole group, however many rows it has.  ``order``
-    must be a total order within a group.
+    No task holds a whole group, however many rows it has.  ``order`` must be
+    a total order within a group.
     """
-    spark = df.sparkSession
-    df = cut_lineage(df)
-    if df.count() <= one_task_max:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn("event_rank", F.row_number().over(w).cast("long"))
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group], *order).withColumn(
-        "_part", F.spark_partition_id()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark draws the ranges' bounds anew each time the rows are read, so they are
+    # stored with their partition before the two uses below.
+    ranged = cut_lineage(
+        cut_lineage(df)
+        .repartitionByRange(parts, *[F.col(g) for g in group], *order)
+        .withColumn("_part", F.spark_partition_id())
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order))

@@ -12,21 +12,9 @@ RAW_COLUMNS = {
     "subjects": ["subject_id", "subject_name", "left", "right", "roll_up_to"],
 }
 
-# Staged schemas (Spark DDL).
-STAGED_DDL = {
-    "bookings": "booking_id bigint, lesson_id bigint, start_at timestamp, "
-    "finish_at timestamp, status string",
-    "lessons": "lesson_id bigint, relationship_id bigint, subject_id bigint",
-    "relationship": "relationship_id bigint, tutor_id bigint, student_id bigint",
-    "subjects": "subject_id bigint, subject_name string, left bigint, right bigint, "
-    "roll_up_to bigint",
-}
-
-# Merge keys of the staged tables: bookings update status in place; the other
-# three key on the whole row, so an edit adds a row rather than replacing one.
+# Merge keys of the staged tables: bookings update status in place; subjects
+# key on the whole row, so an edit adds a row rather than replacing one.
 BOOKING_KEY = ["booking_id", "lesson_id", "start_at", "finish_at"]
-LESSON_KEY = RAW_COLUMNS["lessons"]
-RELATIONSHIP_KEY = RAW_COLUMNS["relationship"]
 SUBJECT_KEY = RAW_COLUMNS["subjects"]
 
 COMPLETED_COLUMNS = [

@@ -52,10 +52,6 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(df) if name in ("bookings", "booking_updates", "lessons", "relationship") else df
 
 
-def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_export(spark, folder, n) for n in names}
-
-
 def text_schema(name: str) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in _columns_for(name)])
 
