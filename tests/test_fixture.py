@@ -214,7 +214,7 @@ def test_distributed_numbering_equals_one_window(spark):
     rows = [(t % 3, t, (t * 7919) % 50) for t in range(5000)] + [(None, None, 3)]
     df = spark.createDataFrame(rows, "g long, id long, event_count long")
     order = [F.desc("event_count"), F.asc_nulls_first("id")]
-    spread = sm.numbered(df, ["g"], order, one_task_max=0)
+    spread = sm.numbered(df, ["g"], order)
     single = df.withColumn("event_rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
     assert rows_of(spread) == rows_of(single)
 
