@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.session import shared_dir
 
 
-def prepare_checkpoints(spark: SparkSession) -> None:
-    """Let checkpoints go to the cluster's shared folder."""
+# The folder that holds this package.
+PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let checkpoints go to the cluster's shared folder, and Python workers find this package.
+
+    Workers look for it where this process found it; on machines that don't
+    have it there, install it or send it with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_ROOT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, PACKAGE_ROOT]))
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
-    prepare_checkpoints(spark)
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

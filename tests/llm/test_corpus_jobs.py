@@ -18,7 +18,7 @@ import corpus_pipeline
 from lapse.llm import html_text, language_id, neural_lm, packing, piece_codec, quality, simhash, token_counts, toxicity
 from lapse.llm import vector_search
 from lapse.llm.components import connected_components
-from lapse.llm.tables import prepare_checkpoints
+from lapse.llm.tables import prepare
 from lapse.llm.tokenizer_files import tokenizer_file
 
 WORDS = {
@@ -46,7 +46,7 @@ def rows() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    prepare_checkpoints(spark)
+    prepare(spark)
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, word string, row int").repartition(4, "text")
 
 
@@ -84,8 +84,8 @@ def test_unseen_texts_with_insults_are_found(docs, labels, rows):
 
 
 def test_shouted_and_marked_texts_are_dropped(spark, docs, rows):
-    prepare = F.when(F.col("doc_id") % 3 == 0, F.regexp_replace("text", r"(\S+)", "$1&&&")).otherwise(F.col("text"))
-    marked = docs.withColumn("text", prepare)
+    marks = F.when(F.col("doc_id") % 3 == 0, F.regexp_replace("text", r"(\S+)", "$1&&&")).otherwise(F.col("text"))
+    marked = docs.withColumn("text", marks)
     known = spark.createDataFrame([(k, int(k % 3 != 0)) for k in range(200)], "doc_id long, quality int")
     found = quality.judge_quality(marked, quality.fit_line_model(marked, known))
     assert found.count() == len(rows)
@@ -110,7 +110,7 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
 
 
 def test_links_of_crowded_keys_are_the_same(spark):
-    prepare_checkpoints(spark)
+    prepare(spark)
     rng = random.Random(5)
     values = {v for c in (rng.getrandbits(63) for _ in range(20)) for v in [c, *(c ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for _ in range(9))]}
     df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
@@ -120,7 +120,7 @@ def test_links_of_crowded_keys_are_the_same(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    prepare_checkpoints(spark)
+    prepare(spark)
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 0) for k in range(201)}
 
@@ -168,7 +168,7 @@ def test_every_operator_takes_an_empty_table(docs):
 
 
 def test_nearest_vectors_are_found_and_exact(spark):
-    prepare_checkpoints(spark)
+    prepare(spark)
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 8)).round(3)
     vectors[100:160] = vectors[100]  # many equal vectors
