@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.timeutil import utc_month
 from lapse.operators import analytics as an
+from lapse.operators import history as hi
 from lapse.operators import lifecycle as lc
 from lapse.operators import model as ml
 from lapse.operators import quality as qa
@@ -29,7 +30,7 @@ from lapse.operators.upsert import conflicting_keys, merge
 from lapse.plans import incremental
 from lapse.plans.refresh import Refresh, RefreshParams, RefreshStopped
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_COLUMNS, EVENT_KEY, REACTIVATION, SUBJECT_KEY, utc
-from lapse.session import input_bytes, new_run_dir, prepare, size_shuffles
+from lapse.session import cut_lineage, input_bytes, new_run_dir, prepare, size_shuffles
 from lapse.sources import tables
 from lapse.sources.exports import read_export
 from lapse.sources.store import TableStore
@@ -476,6 +477,34 @@ def churn_risk_model(spark: SparkSession, exports_dir: str) -> DataFrame:
     return ml.churn_risk(Inputs(spark, exports_dir).completed, AS_OF)
 
 
+# -- student histories -------------------------------------------------------------
+
+
+def student_status_periods(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Each student's history as dated periods of being active or churned, stored."""
+    inp = Inputs(spark, exports_dir)
+    periods = hi.student_status_periods(hi.activity_spells(inp.completed, AS_OF))
+    return _persist(inp, periods, "student_status_periods")
+
+
+def first_churn_survival(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Share of students not yet churned by days since their first lesson, per first subject."""
+    return hi.first_churn_survival(hi.activity_spells(Inputs(spark, exports_dir).completed, AS_OF), AS_OF)
+
+
+def tutor_expected_churn(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Each tutor's churns against those expected from their subjects and new students."""
+    completed = Inputs(spark, exports_dir).completed
+    spells = cut_lineage(hi.activity_spells(completed, AS_OF))
+    return hi.tutor_expected_churn(completed, spells, AS_OF)
+
+
+def restated_months(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Which monthly figures change when the later delivery arrives, and by how much."""
+    inp = Inputs(spark, exports_dir)
+    return hi.restated_months(inp.events, _events_after_delivery(inp, AS_OF), AS_OF)
+
+
 # -- tables and merges -------------------------------------------------------------
 
 
@@ -589,17 +618,19 @@ def refresh_merge(spark: SparkSession, exports_dir: str) -> DataFrame:
     return _merge_refresh(inp, inp.store("refresh_merge"))
 
 
-def _rebuild_after_delivery(inp: Inputs) -> DataFrame:
+def _events_after_delivery(inp: Inputs, as_of) -> DataFrame:
     merged = merge(inp.bookings, inp.updates, BOOKING_KEY)
-    timeline = lc.finish_timeline(lc.completed_lessons(merged, inp.lessons, inp.relationships))
-    return lc.lifecycle_events(timeline, NEXT_AS_OF)
+    completed = inp.work.write(
+        lc.completed_lessons(merged, inp.lessons, inp.relationships), "curated", "completed_after_delivery"
+    )
+    return lc.lifecycle_events(lc.finish_timeline(completed), as_of)
 
 
 def stale_merge_events(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Events a merge-mode refresh keeps that a rebuild on the same inputs lacks."""
     inp = Inputs(spark, exports_dir)
     merged = _merge_refresh(inp, inp.store("stale_merge_events")).alias("m")
-    rebuilt = _rebuild_after_delivery(inp).select(*EVENT_KEY).distinct().alias("r")
+    rebuilt = _events_after_delivery(inp, NEXT_AS_OF).select(*EVENT_KEY).distinct().alias("r")
     cond = None
     for k in EVENT_KEY:
         c = F.col(f"m.{k}").eqNullSafe(F.col(f"r.{k}"))

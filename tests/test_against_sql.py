@@ -13,6 +13,7 @@ import pytest
 
 from lapse import jobs
 from lapse.operators import analytics_sql as A
+from lapse.operators import history_sql as H
 from lapse.operators import lifecycle_sql as L
 from lapse.operators import quality_sql as Q
 from lapse.operators import summaries_sql as S
@@ -75,6 +76,10 @@ STATEMENTS = {
     "ancestor_subject_monthly": A.ANCESTOR_SUBJECT_MONTHLY_SQL,
     "subject_ancestors": A.SUBJECT_ANCESTORS_SQL,
     "student_features": A.STUDENT_FEATURES_SQL,
+    "student_status_periods": H.STUDENT_STATUS_PERIODS_SQL,
+    "first_churn_survival": H.FIRST_CHURN_SURVIVAL_SQL,
+    "tutor_expected_churn": H.TUTOR_EXPECTED_CHURN_SQL,
+    "restated_months": H.RESTATED_MONTHS_SQL,
     "keyed_upsert": U.KEYED_UPSERT_SQL,
     "subjects_self_upsert": U.SUBJECTS_SELF_UPSERT_SQL,
     "upsert_conflict_check": U.UPSERT_CONFLICT_CHECK_SQL,
@@ -103,6 +108,9 @@ ODD = [
     "upsert_conflict_check",
     "student_features",
     "gap_histogram",
+    "student_status_periods",
+    "first_churn_survival",
+    "tutor_expected_churn",
 ]
 
 
