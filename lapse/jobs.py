@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.timeutil import utc_month
 from lapse.operators import analytics as an
+from lapse.operators import briefing as br
 from lapse.operators import history as hi
 from lapse.operators import lifecycle as lc
 from lapse.operators import model as ml
@@ -39,6 +40,7 @@ from lapse.streaming import bookings as streams
 AS_OF = utc(2026, 7, 1)
 NEXT_AS_OF = utc(2026, 8, 1)
 POINT_IN_TIME = utc(2026, 1, 1)
+SCORED_AT = utc(2026, 6, 1)
 MONTH = "2026-02"
 
 
@@ -293,6 +295,20 @@ def daily_volumes(spark: SparkSession, exports_dir: str) -> DataFrame:
     return sm.daily_volumes(Inputs(spark, exports_dir).events, MONTH)
 
 
+def month_briefing(
+    spark: SparkSession, exports_dir: str, month: str = "2026-03", as_of=utc(2026, 4, 1)
+) -> DataFrame:
+    """Any month's events by subject, tutor and tenure, against the month before.
+
+    The events are those known at ``as_of``.  They are stored first; the briefing
+    then finds them by name.
+    """
+    inp = Inputs(spark, exports_dir, as_of)
+    store = inp.store("month_briefing")
+    timeline = lc.finish_timeline(lc.lessons_until(inp.completed, as_of))
+    events = cut_lineage(lc.lifecycle_events(timeline, as_of, with_first_finish=True))
+    br.store_events(store, events.select(*EVENT_COLUMNS), lc.tenure_events(events))
+    return br.month_briefing(store, inp.subjects, month)
 
 
 # -- quality -------------------------------------------------------------------
@@ -477,6 +493,13 @@ def churn_risk_model(spark: SparkSession, exports_dir: str) -> DataFrame:
     return ml.churn_risk(Inputs(spark, exports_dir).completed, AS_OF)
 
 
+def churn_risk_model_quality(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """How well the risk scores of 2026-06-01 foretold the churns of the 30 days after it."""
+    inp = Inputs(spark, exports_dir)
+    outcomes = _persist(inp, ml.scored_outcomes(inp.completed, inp.events, SCORED_AT), "churn_risk_outcomes")
+    return ml.model_quality(outcomes)
+
+
 # -- student histories -------------------------------------------------------------
 
 

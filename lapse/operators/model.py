@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from lapse.functions.timeutil import instant, whole_days
 from lapse.operators import lifecycle as lc
 from lapse.operators.analytics import student_features
 from lapse.schemas import CHURN, INACTIVE_DAYS
+from lapse.session import cut_lineage
 
 FEATURES = [
     "n_lessons",
@@ -60,19 +62,23 @@ def training_set(
     cutoff = as_of - dt.timedelta(days=horizon_days)
     x = features_at(completed, cutoff, inactive_days)
     timeline = lc.finish_timeline(lc.lessons_until(completed, as_of))
+    return with_outcome(x, lc.lifecycle_events(timeline, as_of, inactive_days), cutoff, as_of)
+
+
+def with_outcome(students: DataFrame, events: DataFrame, after: dt.datetime, until: dt.datetime) -> DataFrame:
+    """``students`` with ``label``: 1 if they have a churn after ``after`` and by ``until``, else 0."""
     churned = (
-        lc.lifecycle_events(timeline, as_of, inactive_days)
-        .where(
+        events.where(
             (F.col("event_type") == F.lit(CHURN))
-            & (F.col("event_at") > instant(cutoff))
-            & (F.col("event_at") <= instant(as_of))
+            & (F.col("event_at") > instant(after))
+            & (F.col("event_at") <= instant(until))
             & F.col("student_id").isNotNull()
         )
         .select("student_id")
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    return x.join(churned, "student_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+    return students.join(churned, "student_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
 def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
@@ -103,5 +109,53 @@ def churn_risk(
     completed: DataFrame, as_of: dt.datetime, horizon_days: int = 30, inactive_days: int = INACTIVE_DAYS
 ) -> DataFrame:
     """Train on the cutoff before ``as_of`` and score the students active at ``as_of``."""
-    model = fit(training_set(completed, as_of, horizon_days, inactive_days))
+    model = fit(cut_lineage(training_set(completed, as_of, horizon_days, inactive_days)))
     return score(model, features_at(completed, as_of, inactive_days))
+
+
+def scored_outcomes(
+    completed: DataFrame, events: DataFrame, at: dt.datetime, horizon_days: int = 30
+) -> DataFrame:
+    """The risk scores given at ``at``, next to what happened in the ``horizon_days`` after it.
+
+    The model learns only from what was known at ``at``; ``events`` reach past
+    the horizon's end.
+    """
+    scores = churn_risk(completed, at, horizon_days)
+    return with_outcome(scores, events, at, at + dt.timedelta(days=horizon_days)).select(
+        *scores.columns, (F.col("label") == 1).alias("churned")
+    )
+
+
+def model_quality(outcomes: DataFrame) -> DataFrame:
+    """One row: area under the ROC curve and accuracy over :func:`scored_outcomes`.
+
+    ``baseline_auc`` ranks students by days since their last lesson alone.
+    Both areas are null unless some students churned and some stayed; tied
+    scores count half.  Accuracy is null without students.
+    """
+    counts = outcomes.agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.count_if("churned").alias("n_churned"),
+        F.avg((F.col("predicted_churn") == F.col("churned")).cast("double")).alias("accuracy"),
+    )
+    row = counts.first()
+    both = 0 < row["n_churned"] < row["n_students"]
+
+    def auc(score_column: str):
+        if not both:
+            return F.lit(None).cast("double")
+        scored = outcomes.select(
+            F.col(score_column).cast("double").alias("score"), F.col("churned").cast("double").alias("label")
+        )
+        # Without bins every distinct score is a point of the curve.
+        area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+        return F.lit(area.evaluate(scored))
+
+    return counts.select(
+        "n_students",
+        "n_churned",
+        auc("churn_probability").alias("auc"),
+        "accuracy",
+        auc("days_since_last").alias("baseline_auc"),
+    )

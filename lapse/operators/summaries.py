@@ -82,11 +82,17 @@ def tenure_monthly(tenure_events: DataFrame) -> DataFrame:
     )
 
 
+def _during(events: DataFrame, month: str | dt.date) -> DataFrame:
+    """Events of one UTC month; of a fact stored in folders by month only that folder is read."""
+    rows = events.where(in_month("event_at", month))
+    if "event_month" in events.columns:
+        rows = rows.where(F.col("event_month") == F.lit(parse_month(month)))
+    return rows
+
+
 def events_in_month(events: DataFrame, month: str | dt.date, event_type: str) -> DataFrame:
     """Events of one type whose instant lies in the month's half-open UTC range."""
-    return events.where((F.col("event_type") == F.lit(event_type)) & in_month("event_at", month)).select(
-        *EVENT_COLUMNS
-    )
+    return _during(events, month).where(F.col("event_type") == F.lit(event_type)).select(*EVENT_COLUMNS)
 
 
 def _of_month(summary: DataFrame, month: str | dt.date) -> DataFrame:
@@ -192,7 +198,7 @@ def month_totals(events: DataFrame, month: str | dt.date) -> DataFrame:
     both types in a single pass; the row is then split in two.
     """
     label = month_label(month)
-    agg = events.where(in_month("event_at", month)).agg(
+    agg = _during(events, month).agg(
         F.count_if(F.col("event_type") == F.lit(CHURN)).alias("c"),
         F.count_if(F.col("event_type") == F.lit(REACTIVATION)).alias("r"),
     )
@@ -208,7 +214,7 @@ def month_totals(events: DataFrame, month: str | dt.date) -> DataFrame:
 def daily_volumes(events: DataFrame, month: str | dt.date) -> DataFrame:
     """Events per UTC day and type within one month, sorted by day then type."""
     return (
-        events.where(in_month("event_at", month))
+        _during(events, month)
         .groupBy(utc_date("event_at").alias("event_date"), "event_type")
         .agg(F.count(F.lit(1)).alias("daily_events"))
         .orderBy("event_date", "event_type")

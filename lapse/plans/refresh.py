@@ -33,8 +33,10 @@ from lapse.functions.timeutil import utc_month
 from lapse.operators import lifecycle as lc
 from lapse.operators import staging as st
 from lapse.operators import summaries as sm
+from lapse.operators.briefing import closing_report
 from lapse.operators.upsert import merge
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_KEY, INACTIVE_DAYS, NEW_STUDENT_DAYS, REACTIVATION
+from lapse.sources.exports import read_csv_export
 from lapse.sources.store import TableStore
 
 STAGING_TABLES = ("stage_bookings", "stage_lessons", "stage_relationships", "stage_subjects")
@@ -111,24 +113,22 @@ class Refresh:
     # -- one table step ------------------------------------------------------
     def _step(self, layer: str, name: str, make: Callable[[], DataFrame], key=None) -> DataFrame:
         if self.run_key and self.store.is_marked(self.run_key, name):
-            return self._read(layer, name)
+            return self.store.read(layer, name)
         df = make()
         if self.mode == "merge" and key is not None and self.store.exists(layer, name):
             df = merge(self._read(layer, name), df, key)
         part = PARTITIONS.get(name)
         if part:
-            cols = df.columns
-            self.store.write(df.withColumn("event_month", utc_month("event_at")), layer, name, part)
-        else:
-            cols = df.columns
-            self.store.write(df, layer, name)
+            df = df.withColumn("event_month", utc_month("event_at"))
+        stored = self.store.write(df, layer, name, part)
         if self.on_write:
             self.on_write(name)
         if self.run_key:
             self.store.mark(self.run_key, name)
-        return self._read(layer, name).select(*cols)
+        return stored
 
     def _read(self, layer: str, name: str) -> DataFrame:
+        """A stored table without its folder column."""
         df = self.store.read(layer, name)
         if name in PARTITIONS:
             df = df.drop(*PARTITIONS[name])
@@ -246,3 +246,14 @@ class Refresh:
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
+
+
+def refresh_from_csv(store: TableStore, csv_paths: dict[str, str], params: RefreshParams) -> DataFrame:
+    """Rebuild every layer from CSV exports and report the month's churn and reactivation.
+
+    ``csv_paths`` names the file or folder of each raw table: bookings, lessons,
+    relationship and subjects.  A wrong header fails the run.
+    """
+    raw = {name: read_csv_export(store.spark, path, name) for name, path in csv_paths.items()}
+    Refresh(store, params).run(raw)
+    return closing_report(store.read("curated", "lifecycle_events"), params.month)

@@ -13,6 +13,7 @@ import pytest
 
 from lapse import jobs
 from lapse.operators import analytics_sql as A
+from lapse.operators import briefing_sql as M
 from lapse.operators import history_sql as H
 from lapse.operators import lifecycle_sql as L
 from lapse.operators import quality_sql as Q
@@ -76,6 +77,7 @@ STATEMENTS = {
     "ancestor_subject_monthly": A.ANCESTOR_SUBJECT_MONTHLY_SQL,
     "subject_ancestors": A.SUBJECT_ANCESTORS_SQL,
     "student_features": A.STUDENT_FEATURES_SQL,
+    "month_briefing": M.MONTH_BRIEFING_SQL,
     "student_status_periods": H.STUDENT_STATUS_PERIODS_SQL,
     "first_churn_survival": H.FIRST_CHURN_SURVIVAL_SQL,
     "tutor_expected_churn": H.TUTOR_EXPECTED_CHURN_SQL,
@@ -108,6 +110,7 @@ ODD = [
     "upsert_conflict_check",
     "student_features",
     "gap_histogram",
+    "month_briefing",
     "student_status_periods",
     "first_churn_survival",
     "tutor_expected_churn",
