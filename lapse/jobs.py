@@ -31,7 +31,7 @@ from lapse.operators.upsert import conflicting_keys, merge
 from lapse.plans import incremental
 from lapse.plans.refresh import Refresh, RefreshParams, RefreshStopped
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_COLUMNS, EVENT_KEY, REACTIVATION, SUBJECT_KEY, utc
-from lapse.session import cut_lineage, input_bytes, new_run_dir, prepare, size_shuffles
+from lapse.session import cut_lineage, input_bytes, new_run_dir, prepare, size_shuffles, student_buckets
 from lapse.sources import tables
 from lapse.sources.exports import read_export
 from lapse.sources.store import TableStore
@@ -52,7 +52,9 @@ class Inputs:
         self.dir = exports_dir
         self.as_of = as_of
         self._cache: dict[str, DataFrame] = {}
-        size_shuffles(self.spark, input_bytes(self.spark, f"{exports_dir.rstrip('/')}/bookings.parquet"))
+        booking_bytes = input_bytes(self.spark, f"{exports_dir.rstrip('/')}/bookings.parquet")
+        size_shuffles(self.spark, booking_bytes)
+        self.buckets = student_buckets(booking_bytes)
 
     def _get(self, key, make):
         if key not in self._cache:
@@ -665,8 +667,10 @@ def changed_student_refresh(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Store the fact, then refresh it for the later delivery student by student."""
     inp = Inputs(spark, exports_dir)
     store = inp.store("changed_student_refresh")
-    incremental.initialise(store, inp.bookings, inp.lessons, inp.relationships, AS_OF)
-    return incremental.apply_delivery(store, inp.updates, inp.lessons, inp.relationships, NEXT_AS_OF)
+    incremental.initialise(store, inp.bookings, inp.lessons, inp.relationships, AS_OF, inp.buckets)
+    return incremental.apply_delivery(
+        store, inp.updates, inp.lessons, inp.relationships, NEXT_AS_OF, inp.buckets
+    )
 
 
 # -- streaming -------------------------------------------------------------------
@@ -696,10 +700,10 @@ def stream_lifecycle_events(spark: SparkSession, exports_dir: str) -> DataFrame:
     store = inp.store("stream_lifecycle_events")
     source = streams.booking_stream(spark, _export_path(exports_dir, "bookings"), inp.raw("bookings").schema)
     q = streams.maintain_lifecycle_events(
-        source, store, inp.lessons, inp.relationships, AS_OF, f"{store.root}/_checkpoints/events"
+        source, store, inp.lessons, inp.relationships, AS_OF, f"{store.root}/_checkpoints/events", inp.buckets
     )
     q.awaitTermination()
-    return store.read("curated", "lifecycle_events").select(*EVENT_COLUMNS)
+    return streams.lifecycle_events(store)
 
 
 def stream_daily_completions(spark: SparkSession, exports_dir: str) -> DataFrame:

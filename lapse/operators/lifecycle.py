@@ -151,25 +151,30 @@ def with_stored_position(stored: DataFrame, name: str = ROW_ID) -> DataFrame:
     The position is part of the stored data, so it is the same on every
     read and every retried task; it tells exact repeats apart.
     """
-    return stored.select(
-        "*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(name)
-    )
+    # The path's hash, not its text, goes through the shuffles.
+    position = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index"))
+    return stored.select("*", position.alias(name))
 
 
-def lesson_gaps(completed: DataFrame, row_id: str | None = None) -> DataFrame:
+def lesson_gaps(
+    completed: DataFrame, row_id: str | None = None, timeline: DataFrame | None = None
+) -> DataFrame:
     """Each completed lesson with the student's previous finish and whole days since.
 
     Both are null on a student's first lesson; a repeated row's later copies
     follow an equal finish, so they get 0 days.  ``row_id`` names a column
     that is unique per row and stable when a task is retried (for a stored
     table, see :func:`with_stored_position`); without one, an id is assigned
-    from the scan order here.
+    from the scan order here.  ``timeline`` is the finish timeline with that
+    ``row_id``, if there is one already.
     """
     rows = completed
     if row_id is None:
         row_id = ROW_ID
         rows = rows.withColumn(row_id, F.monotonically_increasing_id())
-    tl = finish_timeline(rows, row_id).select(
+    if timeline is None:
+        timeline = finish_timeline(rows, row_id)
+    tl = timeline.select(
         "student_id",
         "lesson_finished_at",
         F.col(f"first.{ROW_ID}").alias("_first_row"),

@@ -25,6 +25,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from lapse.operators import summaries as sm
 from lapse.operators.briefing import closing_report
 from lapse.operators.upsert import merge
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_KEY, INACTIVE_DAYS, NEW_STUDENT_DAYS, REACTIVATION
+from lapse.session import cut_lineage
 from lapse.sources.exports import read_csv_export
 from lapse.sources.store import TableStore
 
@@ -145,7 +147,8 @@ class Refresh:
         s = self._step
         p = self.p
         for name in ("bookings", "lessons", "relationship", "subjects"):
-            if name in raw:
+            # A merge takes up the delivery alone, so stored raw tables stay as they are.
+            if name in raw and not (self.mode == "merge" and self.store.exists("raw", name)):
                 s("raw", name, lambda n=name: raw[n])
         if delivery is not None:
             s("raw", "booking_updates", lambda: delivery)
@@ -180,12 +183,18 @@ class Refresh:
         )
 
         completed = s("curated", "completed_lessons", lambda: lc.completed_lessons(bookings, lessons, rels))
-        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(lc.with_stored_position(completed), lc.ROW_ID))
-        timeline = lc.finish_timeline(completed)
+        placed = lc.with_stored_position(completed)
+
+        @cache
+        def timeline() -> DataFrame:
+            """The finish timeline: computed once, if any table that needs it is still to be made."""
+            return cut_lineage(lc.finish_timeline(placed, lc.ROW_ID))
+
+        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(placed, lc.ROW_ID, timeline()))
         events = s(
             "curated",
             "lifecycle_events",
-            lambda: lc.lifecycle_events(timeline, p.as_of, p.inactive_days),
+            lambda: lc.lifecycle_events(timeline(), p.as_of, p.inactive_days),
             CURATED_KEYS["lifecycle_events"],
         )
         firsts = lc.student_first_finishes(completed)

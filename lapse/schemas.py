@@ -58,6 +58,15 @@ EVENT_COLUMNS = [
     "current_lesson_finished_at",
     "days_since_previous_completed_lesson",
 ]
+EVENT_TYPES = (
+    "student_id bigint, relationship_id bigint, tutor_id bigint, anchor_lesson_id bigint, subject_id bigint, "
+    "event_type string, event_at timestamp, previous_lesson_finished_at timestamp, "
+    "current_lesson_finished_at timestamp, days_since_previous_completed_lesson bigint"
+)
+LATEST_LESSON_TYPES = (
+    "student_id bigint, relationship_id bigint, tutor_id bigint, lesson_id bigint, subject_id bigint, "
+    "lesson_finished_at timestamp"
+)
 EVENT_KEY = ["student_id", "anchor_lesson_id", "event_type", "event_at"]
 
 TENURE_COLUMNS = EVENT_COLUMNS + [

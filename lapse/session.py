@@ -58,6 +58,15 @@ def size_shuffles(spark: SparkSession, total_input_bytes: int) -> int:
     return current
 
 
+# Target bytes of bookings for each bucket of students in a stored table.
+BYTES_PER_BUCKET = 1 << 30
+
+
+def student_buckets(total_input_bytes: int) -> int:
+    """How many buckets of students tables made from so many bytes of bookings are stored in."""
+    return max(16, -(-total_input_bytes // BYTES_PER_BUCKET))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings.
 

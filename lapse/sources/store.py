@@ -14,6 +14,11 @@ Append-only tables are kept as batch folders ``b<NNNNNNNN>-<attempt>``; a
 reader takes one committed attempt per batch number, so a replayed batch is
 counted once.
 
+A table whose rows fall into groups (say buckets of students) can be changed
+group by group: each change is a batch that holds the new rows of the groups
+it replaces, and a reader takes each group from the newest batch that has it.
+The files of all other groups stay as they are.
+
 One writer per table is assumed; transactions across writers belong to a
 catalog such as Delta or Iceberg.
 """
@@ -23,10 +28,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "curated")
 SUCCESS = "_SUCCESS"
+# Tells the rows of a replaced group from its mark.
+IS_ROW = "_is_row"
 
 
 class TableStore:
@@ -182,6 +190,46 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*dirs)
 
+    def replace_groups(
+        self, df: DataFrame, layer: str, name: str, by: str, groups: list[int], batch: int | None = None
+    ) -> None:
+        """Replace the rows of ``groups`` (values of the bigint column ``by``) by those of ``df``.
+
+        Without ``batch`` the next number is used; a batch number already
+        committed is skipped.
+        """
+        base = self.table_dir(layer, name)
+        if batch is None:
+            batch = 1 + max(self._numbers(base, "b"), default=-1)
+        # One mark for each group: a group left without rows is replaced, too.
+        marks = self.spark.createDataFrame([(g, False) for g in groups], f"{by} long, {IS_ROW} boolean")
+        rows = df.withColumn(IS_ROW, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+        self.append(rows.hint("rebalance", by), layer, name, batch, partition_by=by)
+
+    def read_groups(
+        self,
+        layer: str,
+        name: str,
+        by: str,
+        schema: str,
+        groups: list[int] | None = None,
+        upto: int | None = None,
+    ) -> DataFrame:
+        """The current rows of all groups, or of some; ``upto`` a batch number.
+
+        ``schema`` lists the columns without ``by``, which is not returned.
+        """
+        base = self.table_dir(layer, name)
+        wanted = None if groups is None else {f"{by}={g}" for g in groups}
+        newest: dict[str, str] = {}
+        for batch, folder in sorted(self._committed(base, "b").items()):
+            if upto is None or batch <= upto:
+                newest |= {sub: f"{base}/{folder}/{sub}" for sub in self._list_dirs(f"{base}/{folder}")}
+        dirs = [d for sub, d in sorted(newest.items()) if wanted is None or sub in wanted]
+        if not dirs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(f"{schema}, {IS_ROW} boolean").parquet(*dirs).where(IS_ROW).drop(IS_ROW)
+
     # -- progress markers ----------------------------------------------------
     def mark(self, *parts: str) -> None:
         """Record a completed step as an empty marker file."""

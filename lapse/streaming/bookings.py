@@ -27,11 +27,15 @@ from pyspark.sql.types import StructType
 from lapse.functions.timeutil import utc_date
 from lapse.operators import lifecycle as lc
 from lapse.operators.staging import stage_bookings
-from lapse.plans.incremental import for_students
-from lapse.schemas import EVENT_COLUMNS, INACTIVE_DAYS
+from lapse.plans.incremental import BUCKET, buckets_of, for_students, student_bucket
+from lapse.schemas import EVENT_TYPES, INACTIVE_DAYS
+from lapse.session import cut_lineage
 from lapse.sources.store import TableStore
 
 
+FACT = "lifecycle_events"
+
+
 def booking_stream(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1
 ) -> DataFrame:
@@ -60,14 +64,6 @@ def ingest_bookings(raw_stream: DataFrame, output: str, checkpoint: str) -> Stre
     )
 
 
-# Number of student buckets the streamed completed lessons are filed under.
-STUDENT_BUCKETS = 64
-
-
-def _student_bucket(buckets: int = STUDENT_BUCKETS):
-    return F.pmod(F.xxhash64("student_id"), F.lit(buckets))
-
-
 def _completed_schema(spark: SparkSession) -> StructType:
     ddl = (
         "student_id bigint, relationship_id bigint, tutor_id bigint, lesson_id bigint, subject_id bigint, "
@@ -83,6 +79,7 @@ def maintain_lifecycle_events(
     relationships: DataFrame,
     as_of: dt.datetime,
     checkpoint: str,
+    buckets: int,
     inactive_days: int = INACTIVE_DAYS,
 ) -> StreamingQuery:
     """Keep the stored event fact equal to a rebuild over all streamed bookings.
@@ -91,38 +88,29 @@ def maintain_lifecycle_events(
     relationships and append the completed lessons, filed by student bucket;
     recompute the events of the students in the batch from their completed
     lessons so far, reading only their buckets; replace those students' rows
-    in the fact.  Other students' events cannot change (the reference
-    instant is fixed), so they are carried over.
+    in the fact, which is stored in the same ``buckets``.  Other students'
+    events cannot change (the reference instant is fixed), so buckets without
+    a student of the batch stay as they are.  A restarted query must name the
+    same number of buckets.
     """
     spark = raw_stream.sparkSession
     schema = _completed_schema(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = lc.completed_lessons(stage_bookings(batch), lessons, relationships)
+        done = cut_lineage(lc.completed_lessons(stage_bookings(batch), lessons, relationships))
         store.append(
-            done.withColumn("student_bucket", _student_bucket()),
-            "staging",
-            "stream_completed",
-            batch_id,
-            partition_by="student_bucket",
+            done.select("*", student_bucket(buckets)), "staging", "stream_completed", batch_id, partition_by=BUCKET
         )
-        if batch_id + 1 in store.versions("curated", "lifecycle_events"):
-            return
         students = done.select("student_id").distinct()
-        # At most STUDENT_BUCKETS values: a bounded list on the driver.
-        buckets = sorted(r[0] for r in students.select(_student_bucket().alias("b")).distinct().collect())
+        touched = buckets_of(students, buckets)
         history = store.read_batches(
-            "staging", "stream_completed", schema, upto=batch_id, partition_by="student_bucket", values=buckets
+            "staging", "stream_completed", schema, upto=batch_id, partition_by=BUCKET, values=touched
         )
         completed = for_students(history, students, keep=True)
         fresh = lc.lifecycle_events(lc.finish_timeline(completed), as_of, inactive_days)
-        previous = [v for v in store.versions("curated", "lifecycle_events") if v <= batch_id]
-        if previous:
-            kept = for_students(store.read("curated", "lifecycle_events", max(previous)), students, keep=False)
-            fact = kept.select(*EVENT_COLUMNS).unionByName(fresh.select(*EVENT_COLUMNS))
-        else:
-            fact = fresh.select(*EVENT_COLUMNS)
-        store.write(fact, "curated", "lifecycle_events", version=batch_id + 1)
+        before = store.read_groups("curated", FACT, BUCKET, EVENT_TYPES, touched, upto=batch_id - 1)
+        events = fresh.unionByName(for_students(before, students, keep=False))
+        store.replace_groups(events.select("*", student_bucket(buckets)), "curated", FACT, BUCKET, touched, batch_id)
 
     return (
         raw_stream.writeStream.foreachBatch(process)
@@ -132,6 +120,11 @@ def maintain_lifecycle_events(
     )
 
 
+def lifecycle_events(store: TableStore) -> DataFrame:
+    """The event fact as of the last batch."""
+    return store.read_groups("curated", FACT, BUCKET, EVENT_TYPES)
+
+
 def maintain_daily_completions(
     raw_stream: DataFrame,
     store: TableStore,
@@ -153,9 +146,10 @@ def maintain_daily_completions(
     month = F.trunc("activity_date", "month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = lc.completed_lessons(stage_bookings(batch), lessons, relationships).select(
+        lesson_days = lc.completed_lessons(stage_bookings(batch), lessons, relationships).select(
             utc_date("lesson_finished_at").alias("activity_date"), "student_id"
         )
+        done = cut_lineage(lesson_days)
         pairs = done.where(F.col("student_id").isNotNull()).distinct()
         store.append(pairs.withColumn("activity_month", month), "curated", "daily_pairs", batch_id, "activity_month")
         if batch_id + 1 in store.versions("curated", "daily_counts"):

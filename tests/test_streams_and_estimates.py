@@ -63,18 +63,21 @@ def test_stream_keeps_fact_equal_to_rebuild_across_restart(spark):
 
     def run():
         q = streams.maintain_lifecycle_events(
-            streams.booking_stream(spark, landing, schema(spark)), store, lessons, rels, fx.AS_OF, ckpt
+            streams.booking_stream(spark, landing, schema(spark)), store, lessons, rels, fx.AS_OF, ckpt, 16
         )
         q.awaitTermination()
 
     run()
-    got = store.read("curated", "lifecycle_events").select(*lc.EVENT_COLUMNS)
+    got = streams.lifecycle_events(store)
     assert sorted_rows(got) == sorted_rows(batch_events(spark, fx.BOOKINGS, fx.AS_OF))
     land(landing, "part-2.parquet", late)
     run()
-    got = store.read("curated", "lifecycle_events").select(*lc.EVENT_COLUMNS)
+    got = streams.lifecycle_events(store)
     assert sorted_rows(got) == sorted_rows(batch_events(spark, fx.BOOKINGS + late, fx.AS_OF))
-    assert store.versions("curated", "lifecycle_events") == [1, 2, 3]
+    # The late lesson's batch holds the bucket of its student alone.
+    batches = sorted(os.listdir(store.table_dir("curated", "lifecycle_events")))
+    folders = [d for d in os.listdir(store.table_dir("curated", "lifecycle_events") + "/" + batches[2]) if "=" in d]
+    assert len(batches) == 3 and len(folders) == 1
 
 
 def test_stream_ingest_is_exactly_once(spark):
