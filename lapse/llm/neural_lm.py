@@ -6,10 +6,14 @@ Outputs are the most frequent words and, for all other words, classes by their
 last bytes; within its class, a word is as likely as its corpus count says.  So
 every word of any text gets a normalised probability, however many distinct
 words the corpus has.
+
+Counts and vectors come from all texts.  The vectors start from a few texts; then
+each task goes on from there with its own texts, and the results are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,9 +34,13 @@ CLASSES = 128
 SUFFIX_BYTES = 2
 OUTPUTS = SHORTLIST + CLASSES
 SIZE = 32
-# Texts that the vectors are learned from.  Counts come from all texts.
-TEXTS_LEARNED = 4000
+# Texts that learning starts with.  It goes on with all texts, and counts come from all.
+TEXTS_FIRST = 4000
 EPOCHS = 3
+# Step size while learning from all texts.
+RATE = 0.05
+# Tasks that sum up what the others have learned.
+SUMS = 16
 BATCH = 4096
 NOISE = 64
 # Words with at least this share of all tokens are sent to every task: 4 million at most,
@@ -104,6 +112,14 @@ class Vocabulary:
     distinct: int
     class_mass: np.ndarray
 
+    def shares(self) -> np.ndarray:
+        """How much of all tokens each output makes up."""
+        short = np.full(SHORTLIST, 0.5)
+        on = self.outputs >= 0
+        short[self.outputs[on]] += self.counts[on]
+        both = np.concatenate([short, self.class_mass])
+        return both / both.sum()
+
     def outputs_of(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The model's output for each token, and its count, or -1 where it is not a frequent word."""
         outputs, counts = classes + SHORTLIST, np.full(len(hashes), -1, np.int64)
@@ -144,64 +160,133 @@ class LogBilinearModel:
     norm: np.ndarray
 
     def log_probabilities(self, outputs: np.ndarray, text: np.ndarray, end: int) -> np.ndarray:
-        """Of every token after the two before it; before a text's first word stand two ends."""
-        before = np.full((2, len(outputs)), end)
-        before[0, 1:] = np.where(text[1:] == text[:-1], outputs[:-1], end)
-        before[1, 2:] = np.where(text[2:] == text[:-2], outputs[:-2], end)
-        near, far = before
+        """Of every token after the two before it."""
+        near, far = _contexts(outputs, text, end)
         return self.near[near, outputs] + self.far[far, outputs] + self.bias[outputs] - self.norm[far, near]
 
 
-def _train(outputs: np.ndarray, text: np.ndarray, end: int) -> LogBilinearModel:
-    """Learn to tell each token from noise words drawn by frequency; then normalise exactly."""
-    rng = np.random.default_rng(5)
-    shares = np.bincount(outputs, minlength=OUTPUTS) + 0.5
-    shares /= shares.sum()
-    start = lambda: rng.normal(0, 0.05, (OUTPUTS, SIZE)).astype(np.float32)
-    weights = {"near": start(), "far": start(), "out": start(), "bias": np.log(shares).astype(np.float32)}
-    seen = {name: np.full(w.shape, 1e-4, np.float32) for name, w in weights.items()}
+def _contexts(outputs: np.ndarray, text: np.ndarray, end: int) -> np.ndarray:
+    """The token before each one, and the token before that; before a text's first word stand two ends."""
     before = np.full((2, len(outputs)), end)
     before[0, 1:] = np.where(text[1:] == text[:-1], outputs[:-1], end)
     before[1, 2:] = np.where(text[2:] == text[:-2], outputs[:-2], end)
-    offset = np.log(NOISE * shares).astype(np.float32)
-    steps = EPOCHS * -(-len(outputs) // BATCH)
-
-    def sums(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        total = np.zeros((OUTPUTS, values.shape[1]), np.float32)
-        order = np.argsort(rows, kind="stable")
-        used, first = np.unique(rows[order], return_index=True)
-        total[used] = np.add.reduceat(values[order], first, axis=0)
-        return total
-
-    for step in range(steps):
-        batch = rng.integers(0, len(outputs), BATCH)
-        near, far, word = before[0, batch], before[1, batch], outputs[batch]
-        noise = rng.choice(OUTPUTS, NOISE, p=shares)
+    return before
+
+
+def _sums(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of the values of each output."""
+    total = np.zeros((OUTPUTS, values.shape[1]), np.float32)
+    order = np.argsort(rows, kind="stable")
+    used, first = np.unique(rows[order], return_index=True)
+    total[used] = np.add.reduceat(values[order], first, axis=0)
+    return total
+
+
+class Learner:
+    """Vectors in training: they learn to tell each token from noise words drawn by frequency."""
+
+    def __init__(self, shares: np.ndarray):
+        self.rng = np.random.default_rng(5)
+        start = lambda: self.rng.normal(0, 0.05, (OUTPUTS, SIZE)).astype(np.float32)
+        self.weights = {"near": start(), "far": start(), "out": start(), "bias": np.log(shares).astype(np.float32)}
+        # Steps shrink with the squared gradients that each weight has seen.
+        self.seen = {name: np.full(w.shape, 1e-4, np.float32) for name, w in self.weights.items()}
+        self.shares = shares
+        self.offset = np.log(NOISE * shares).astype(np.float32)
+
+    def step(self, near: np.ndarray, far: np.ndarray, word: np.ndarray, rate: float) -> None:
+        """Learn from a batch of tokens and the two tokens before each."""
+        weights, offset = self.weights, self.offset
+        noise = self.rng.choice(OUTPUTS, NOISE, p=self.shares)
         context = weights["near"][near] + weights["far"][far]
         own = np.einsum("bd,bd->b", context, weights["out"][word]) + weights["bias"][word] - offset[word]
         other = context @ weights["out"][noise].T + weights["bias"][noise] - offset[noise]
-        miss = (1 / (1 + np.exp(-own)) - 1) / BATCH
-        fooled = 1 / (1 + np.exp(-other)) / BATCH
+        miss = (1 / (1 + np.exp(-own)) - 1) / len(word)
+        fooled = 1 / (1 + np.exp(-other)) / len(word)
         back = miss[:, None] * weights["out"][word] + fooled @ weights["out"][noise]
         slopes = {
-            "near": sums(near, back),
-            "far": sums(far, back),
-            "out": sums(np.concatenate([word, noise]), np.concatenate([miss[:, None] * context, fooled.T @ context])),
+            "near": _sums(near, back),
+            "far": _sums(far, back),
+            "out": _sums(np.concatenate([word, noise]), np.concatenate([miss[:, None] * context, fooled.T @ context])),
             "bias": np.bincount(word, miss, OUTPUTS) + np.bincount(noise, fooled.sum(axis=0), OUTPUTS),
         }
-        rate = 0.2 * (1 - step / steps) + 0.01
         for name, slope in slopes.items():
-            seen[name] += slope**2
-            weights[name] -= rate * slope / np.sqrt(seen[name])
+            self.seen[name] += slope**2
+            weights[name] -= rate * slope / np.sqrt(self.seen[name])
+
+    def packed(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def unpack(self, packed: np.ndarray) -> None:
+        """Take over weights in the form of ``packed``."""
+        cuts = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        parts = np.split(packed.astype(np.float32), cuts)
+        self.weights = {name: x.reshape(w.shape) for (name, w), x in zip(self.weights.items(), parts)}
+
+    def model(self) -> LogBilinearModel:
+        """The model of these vectors, normalised exactly."""
+        near = self.weights["near"] @ self.weights["out"].T
+        far = self.weights["far"] @ self.weights["out"].T + self.weights["bias"]
+        # Sums over all outputs for every pair of context tokens, as one matrix product.
+        tops = near.max(axis=1), far.max(axis=1)
+        norm = np.log(np.exp(far - tops[1][:, None]) @ np.exp(near - tops[0][:, None]).T + 1e-30)
+        bias = self.weights["bias"]
+        return LogBilinearModel(near, far - bias, bias, norm + tops[1][:, None] + tops[0][None])
+
+
+def _start(outputs: np.ndarray, text: np.ndarray, end: int, shares: np.ndarray) -> Learner:
+    """Vectors learned from a few texts, gone through several times."""
+    learner = Learner(shares)
+    before = _contexts(outputs, text, end)
+    steps = EPOCHS * -(-len(outputs) // BATCH)
+    for step in range(steps):
+        batch = learner.rng.integers(0, len(outputs), BATCH)
+        learner.step(before[0, batch], before[1, batch], outputs[batch], 0.2 * (1 - step / steps) + 0.01)
+    return learner
+
 
-    near, far = weights["near"] @ weights["out"].T, weights["far"] @ weights["out"].T + weights["bias"]
-    # Sums over all outputs for every pair of context tokens, as one matrix product.
-    tops = near.max(axis=1), far.max(axis=1)
-    norm = np.log(np.exp(far - tops[1][:, None]) @ np.exp(near - tops[0][:, None]).T + 1e-30)
-    return LogBilinearModel(near, far - weights["bias"], weights["bias"], norm + tops[1][:, None] + tops[0][None])
+def _learn_from_all(texts: DataFrame, vocabulary: Vocabulary, learner: Learner, end: int) -> LogBilinearModel:
+    """Go on learning from every text: each task from its own, after which the tasks' weights are averaged.
 
+    A task counts by its tokens.  The averages are made in a fixed number of sums,
+    so the driver reads as many rows however many tasks there are.
+    """
 
-def score_texts(texts: DataFrame, learned: DataFrame, texts_learned: int = TEXTS_LEARNED) -> DataFrame:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine, tokens = copy.deepcopy(learner), 0
+        for whole in batches:
+            for batch in slices(whole):
+                hashes, classes, text = _tokens(texts_of(batch.column("text")))
+                outputs, _ = vocabulary.outputs_of(hashes, classes)
+                before = _contexts(outputs, text, end)
+                order = mine.rng.permutation(len(outputs))
+                for at in np.array_split(order, -(-len(order) // BATCH)):
+                    mine.step(before[0, at], before[1, at], outputs[at], RATE)
+                tokens += len(outputs)
+        if tokens:
+            task = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_pydict(
+                {"task": [task], "tokens": [float(tokens)], "weights": [(mine.packed().astype(float) * tokens).tobytes()]}
+            )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, total = 0.0, np.zeros(learner.packed().size)
+        for batch in batches:
+            for n, weights in zip(batch.column("tokens").to_pylist(), batch.column("weights")):
+                tokens += n
+                total += np.frombuffer(weights.as_buffer())
+        if tokens:
+            yield pa.RecordBatch.from_pydict({"tokens": [tokens], "weights": [total.tobytes()]})
+
+    learned = texts.select("text").mapInArrow(learn, "task bigint, tokens double, weights binary")
+    sums = learned.repartition(SUMS, "task").mapInArrow(add, "tokens double, weights binary").toPandas()
+    if len(sums):
+        learner.unpack(sum(np.frombuffer(w) for w in sums["weights"]) / sums["tokens"].sum())
+    return learner.model()
+
+
+def score_texts(texts: DataFrame, learned: DataFrame, texts_first: int = TEXTS_FIRST) -> DataFrame:
     """Score every text by a model of the texts in ``learned`` (both: doc_id, text).
 
     Returns doc_id; n_tokens, its words and its end; n_known, those that
@@ -224,10 +309,11 @@ def score_texts(texts: DataFrame, learned: DataFrame, texts_learned: int = TEXTS
                 parts = [outputs[a:b].astype(np.int16).tobytes() for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.string()), "outputs": pa.array(parts, pa.binary())})
 
-    sample = labelled_sample(learned, learned.select("doc_id", F.lit(1).alias("one")), "one", texts_learned)
+    sample = labelled_sample(learned, learned.select("doc_id", F.lit(1).alias("one")), "one", texts_first)
     rows = sample.mapInArrow(prepare, "doc_id string, outputs binary").toPandas().sort_values("doc_id")
     parts = [np.frombuffer(x, np.int16).astype(np.int64) for x in rows["outputs"]] or [np.array([end])]
-    model = _train(np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts]), end)
+    text = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+    model = _learn_from_all(learned, vocabulary, _start(np.concatenate(parts), text, end, vocabulary.shares()), end)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     log_all = np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1))

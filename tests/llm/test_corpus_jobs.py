@@ -138,7 +138,7 @@ def test_packing_places_every_token_once(docs, rows):
 
 def test_scores_rest_on_all_counts(docs, rows):
     known = docs.where("doc_id % 5 != 1")
-    found = neural_lm.score_texts(docs, known, texts_learned=100)
+    found = neural_lm.score_texts(docs, known, texts_first=100)
     assert found.count() == len(rows)
     tokens = lambda t: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + ["\n"]
     counts = Counter(w for r in rows if r[0] is not None and r[0] % 5 != 1 for w in tokens(r[1]))
