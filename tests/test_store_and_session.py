@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from lapse import jobs
 from lapse.operators import lifecycle as lc
+from lapse.schemas import EVENT_COLUMNS, utc
 from lapse.session import new_run_dir, size_shuffles
 from lapse.sources.store import TableStore
+from lapse.sources.tables import read_table
 
 
 def test_versions_and_idempotent_numbered_writes(spark):
@@ -59,3 +62,19 @@ def test_shuffle_sizing_only_raises(spark):
         assert size_shuffles(spark, 1 << 60) == 200_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_jobs_leave_tables_in_a_named_store_and_take_instant_and_month(spark, sf001):
+    folder = new_run_dir(spark, "shared")
+    january = jobs.Settings(month="2026-01", store_dir=folder)
+    jobs.lifecycle_events(spark, sf001, january)
+    store = TableStore(spark, folder)
+    fact = read_table(store, "curated", "lifecycle_events").select(*EVENT_COLUMNS)
+    wanted = fact.where("event_type = 'churn' AND date_format(event_at, 'yyyy-MM') = '2026-01'")
+    found = jobs.churn_in_month(spark, sf001, january)
+    assert found.count() > 0 and sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+
+    # Seen from an earlier instant, later open churns are not yet known.
+    jobs.full_refresh(spark, sf001, jobs.Settings(as_of=utc(2025, 1, 1), store_dir=folder))
+    assert store.versions("curated", "lifecycle_events") == [1, 2]
+    assert store.read("curated", "lifecycle_events").count() < fact.count()
