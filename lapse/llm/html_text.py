@@ -36,6 +36,8 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 UNSEEN = frozenset(
     "head title script style template noscript iframe noembed noframes object audio video canvas datalist svg math".split()
 )
+# What may stand in a head; any other start tag ends it.
+IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 # Blocks, with whether a blank line sets them apart.
 BLOCKS = dict.fromkeys(
     "address article aside body center details dialog dd div dt fieldset figcaption footer form header hgroup html legend "
@@ -157,6 +159,8 @@ class Page:
     def start(self, name: str, attributes: str) -> None:
         if len(self.open) > DEEPEST:
             self._close_to(DEEPEST)
+        if name not in IN_HEAD:
+            self._leave_head()
         if name in IMPLIED_ENDS:
             self._close_implied(*IMPLIED_ENDS[name])
         if name in BLOCKS and name != "option":
@@ -202,6 +206,10 @@ class Page:
             self.open.append(element)
             self.names[name] += 1
 
+    def _leave_head(self) -> None:
+        while self.open[-1].name == "head":
+            self._close_to(len(self.open) - 1)
+
     def _begin_item(self, element: Element) -> None:
         marker = "- "
         for above in reversed(self.open):
@@ -263,6 +271,8 @@ class Page:
                 flow.marker = ""
 
     def text(self, raw: str) -> None:
+        if not raw.isspace():
+            self._leave_head()
         element = self.open[-1]
         if element.gone or element.hidden:
             return

@@ -119,6 +119,8 @@ def test_windows_hold_all_items_and_are_nearly_full():
         ("<ul><li>a<li>b<ol><li>x<li>y</ol></ul>z", "- a\n- b\n  1. x\n  2. y\n\nz"),
         ("<table><tr><th>Name<th>Age<tr><td>Barbara<td>41</table>", "Name     Age\nBarbara  41"),
         ("<head><title>t</title></head>x<script>'</p>'</script><p hidden>h</p><div style='display:none'>i<p>j</div>y", "xy"),
+        ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"),
+        ("<head><meta charset=utf-8><noscript><img src=i>n</noscript>\n<style>s</style> text <b>on</b>", "text on"),
         ("<pre>a\n  b</pre>&lt;&amp", "a\n  b\n\n<&"),
         ("</td></p>1 < 2 <a href='>'>k</a><p unfinished", "1 < 2 k"),
         ("<div>" * 2000 + "deep", "deep"),
