@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html import unescape
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,25 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Their content is text up to their own end tag, whatever it looks like.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset(
-    "head title script style template noscript iframe noembed noframes object audio video canvas datalist svg math".split()
+    "head title script style template noscript iframe noembed noframes object audio video canvas datalist".split()
 )
+# Parts of drawings (SVG) and formulas (MathML) that don't show.
+UNSEEN_PARTS = {
+    "svg": frozenset("title desc defs metadata symbol clippath mask marker pattern style script".split()),
+    "math": frozenset(("annotation", "annotation-xml")),
+}
+# Parts whose content is HTML again.
+HTML_PARTS = {"svg": frozenset(("title", "desc", "foreignobject")), "math": frozenset("mi mo mn ms mtext".split())}
+HTML_WITHIN = HTML_PARTS["svg"] | HTML_PARTS["math"] | {"annotation-xml"}
+# Parts that begin a line and end it.
+LINE_PARTS = frozenset("text foreignobject mtr mlabeledtr".split())
+# These tags end a drawing or formula that was left open.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p "
+    "pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+# A slash before the end of a tag that isn't the end of an unquoted value.
+CLOSED = re.compile(r"""(?:^|[\s"'])[^\s"'=]*/$""")
 # What may stand in a head; any other start tag ends it.
 IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 # Blocks, with whether a blank line sets them apart.
@@ -128,6 +145,11 @@ class Element:
     rows: list[list[str]] | None = None
     numbers: int | None = None
     indented: bool = False
+    # Kind of the markup in it, "svg" or "math"; empty for HTML.
+    inside: str = ""
+    # Whether it is a drawing's label or in one: other text in drawings doesn't show.
+    label: bool = False
+    ends_line: bool = False
 
 
 def _table(rows: list[list[str]]) -> list[str]:
@@ -149,6 +171,10 @@ def _table(rows: list[list[str]]) -> list[str]:
     return lines
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
+
+
 class Page:
     """Builds the path of open elements and lays out what they show."""
 
@@ -156,23 +182,25 @@ class Page:
         self.open = [Element("", False, False, Flow())]
         self.names: Counter[str] = Counter()
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, attributes: str) -> bool:
+        """Open an element; true if all up to its end tag is text."""
         if len(self.open) > DEEPEST:
             self._close_to(DEEPEST)
         if name not in IN_HEAD:
             self._leave_head()
+        if name in ENDS_DRAWING or name == "font" and _values(attributes).keys() & {"color", "face", "size"}:
+            while self.open[-1].inside:
+                self._close_to(len(self.open) - 1)
+        if self.open[-1].inside:
+            self._start_part(name, attributes)
+            return False
         if name in IMPLIED_ENDS:
             self._close_implied(*IMPLIED_ENDS[name])
         if name in BLOCKS and name != "option":
             self._close_implied({"p"}, SCOPES)
         parent = self.open[-1]
         element = Element(name, parent.gone or name in UNSEEN, parent.hidden, parent.flow)
-        if attributes and ("hidden" in attributes.lower() or "none" in attributes.lower() or "visib" in attributes.lower()):
-            values = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
-            style = unescape(values.get("style", ""))
-            element.gone |= "hidden" in values or bool(NO_DISPLAY.search(style))
-            if found := VISIBILITY.search(style):
-                element.hidden = found[1].lower() in ("hidden", "collapse")
+        self._read_style(element, attributes)
         if parent.name == "details" and name != "summary" and parent.numbers != 1:
             element.gone = True
         if name == "details":
@@ -202,9 +230,60 @@ class Page:
             elif name in ("blockquote", "dd"):
                 flow.indents.append("    ")
                 element.indented = True
+        elif name in ("svg", "math"):
+            element.ends_line = name == "math" and _values(attributes).get("display") == "block"
+            if element.ends_line:
+                flow.end_line()
+        if name in ("svg", "math"):
+            element.inside = name
         if name not in VOID:
-            self.open.append(element)
-            self.names[name] += 1
+            self._open(element)
+            if element.inside and CLOSED.search(attributes):
+                self._close_to(len(self.open) - 1)
+        return name in RAW
+
+    def _open(self, element: Element) -> None:
+        self.open.append(element)
+        self.names[element.name] += 1
+
+    def _read_style(self, element: Element, attributes: str) -> None:
+        if attributes and ("hidden" in attributes.lower() or "none" in attributes.lower() or "visib" in attributes.lower()):
+            values = _values(attributes)
+            style = unescape(values.get("style", ""))
+            if element.inside or element.name == "svg":  # there, attributes can give a style's values
+                style = "".join(f"{k}:{values[k]};" for k in ("display", "visibility") if k in values and k not in style) + style
+            element.gone |= "hidden" in values or bool(NO_DISPLAY.search(style))
+            if found := VISIBILITY.search(style):
+                element.hidden = found[1].lower() in ("hidden", "collapse")
+
+    def _start_part(self, name: str, attributes: str) -> None:
+        """Open a part of a drawing or formula."""
+        parent = self.open[-1]
+        kind, flow = parent.inside, parent.flow
+        parent.numbers = (parent.numbers or 0) + 1
+        element = Element(name, parent.gone or name in UNSEEN_PARTS[kind], parent.hidden or name == "mphantom", flow, inside=kind)
+        element.label = parent.label or name == "text"
+        self._read_style(element, attributes)
+        # Of these, browsers show the first part only.
+        element.gone |= parent.name in ("switch", "maction") and parent.numbers > 1
+        if name in HTML_PARTS[kind] or name == "annotation-xml" and "html" in attributes.lower():
+            element.inside = ""
+        if not element.gone:
+            moved = _values(attributes).keys() & {"x", "y", "dy"} if name == "tspan" else set()
+            element.ends_line = name in LINE_PARTS
+            if element.ends_line or "x" in moved and len(moved) > 1:
+                flow.end_line()
+            elif name == "mtd" or "x" in moved:
+                flow.space = bool(flow.line)
+            elif parent.name == "mfrac" and parent.numbers == 2 and not element.hidden:
+                flow.add(" / ")
+        self._open(element)
+        if CLOSED.search(attributes):
+            self._close_to(len(self.open) - 1)
+
+    def takes_cdata(self) -> bool:
+        """Whether the open element is part of a drawing or formula, where <![CDATA[ begins text."""
+        return bool(self.open[-1].inside) or self.open[-1].name in HTML_WITHIN
 
     def _leave_head(self) -> None:
         while self.open[-1].name == "head":
@@ -234,7 +313,7 @@ class Page:
                 while k > 1 and self.open[k - 1].name in names:
                     k -= 1
                 return self._close_to(k)
-            if self.open[k].name in until:
+            if self.open[k].name in until or self.open[k].name in HTML_WITHIN:
                 return None
         return None
 
@@ -266,6 +345,8 @@ class Page:
                     flow.end_line()
             if element.name in BLOCKS:
                 flow.end_line(BLOCKS[element.name] and not (element.numbers is not None and self.names["li"]))
+            if element.ends_line:
+                flow.end_line()
             if element.indented:
                 flow.indents.pop()
                 flow.marker = ""
@@ -274,9 +355,9 @@ class Page:
         if not raw.isspace():
             self._leave_head()
         element = self.open[-1]
-        if element.gone or element.hidden:
+        if element.gone or element.hidden or element.inside == "svg" and not element.label:
             return
-        if element.name in ("table", "tr", "tbody", "thead", "tfoot") and not raw.strip():
+        if (element.inside == "math" or element.name in ("table", "tr", "tbody", "thead", "tfoot")) and not raw.strip():
             return
         raw = unescape(raw) if "&" in raw else raw
         if any(e.name in ("pre", "textarea", "xmp") for e in self.open[-4:]):
@@ -298,12 +379,16 @@ def visible_text(html: str) -> str:
         at = found.end()
         name = (found["name"] or found["name2"] or "").lower()
         if not name:
+            if html.startswith("<![CDATA[", found.start()) and page.takes_cdata():
+                end = html.find("]]>", found.start())
+                stop = len(html) if end < 0 else end
+                page.text(escape(html[found.start() + 9 : stop], quote=False))
+                at = min(stop + 3, len(html))
             continue
         if found["end"] or found["end2"]:
             page.end(name)
             continue
-        page.start(name, found["attributes"] or found["attributes2"] or "")
-        if name in RAW:
+        if page.start(name, found["attributes"] or found["attributes2"] or ""):
             end = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.IGNORECASE).search(html, at)
             stop = end.start() if end else len(html)
             if stop > at:

@@ -121,6 +121,20 @@ def test_windows_hold_all_items_and_are_nearly_full():
         ("<head><title>t</title></head>x<script>'</p>'</script><p hidden>h</p><div style='display:none'>i<p>j</div>y", "xy"),
         ("<html><head><title>T</title><h1>Hi</h1><p>text", "Hi\n\ntext"),
         ("<head><meta charset=utf-8><noscript><img src=i>n</noscript>\n<style>s</style> text <b>on</b>", "text on"),
+        (
+            "<p>so <math><mi>x</mi> <mo>=</mo> <mfrac><mn>1</mn><mn>2</mn></mfrac><mspace/></math> holds",
+            "so x=1 / 2 holds",
+        ),
+        ("<math><semantics><mi>y</mi><annotation>\\y</annotation></semantics></math>", "y"),
+        ("<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr><mtr><mtd><mn>2</mn></mtd></mtr></mtable></math>", "1 0\n2"),
+        ("<div>a <svg viewBox='0 0 9 9'/> b <svg><title/><path d='M0 0'/></svg>c</div>", "a b c"),
+        (
+            "<svg><title>t</title><desc>d</desc><defs><text>e</text></defs><g>f<text x=1>One</text><text><![CDATA[A & B]]></text></g></svg>x",
+            "One\nA & B\nx",
+        ),
+        ("<svg><text><tspan x=0 dy=9>up</tspan><tspan x=0 dy=9>down</tspan></text><text display='none'>n</text></svg>", "up\ndown"),
+        ("<p><svg><switch><foreignObject><div>label</div></foreignObject><text>other</text></switch></svg>", "label"),
+        ("<svg><defs><g><p>after", "after"),
         ("<pre>a\n  b</pre>&lt;&amp", "a\n  b\n\n<&"),
         ("</td></p>1 < 2 <a href='>'>k</a><p unfinished", "1 < 2 k"),
         ("<div>" * 2000 + "deep", "deep"),
