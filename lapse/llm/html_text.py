@@ -150,6 +150,8 @@ class Element:
     # Whether it is a drawing's label or in one: other text in drawings doesn't show.
     label: bool = False
     ends_line: bool = False
+    # Whether white space and line breaks in it stay.
+    kept: bool = False
 
 
 def _table(rows: list[list[str]]) -> list[str]:
@@ -200,6 +202,7 @@ class Page:
             self._close_implied({"p"}, SCOPES)
         parent = self.open[-1]
         element = Element(name, parent.gone or name in UNSEEN, parent.hidden, parent.flow)
+        element.kept = parent.kept or name in ("pre", "textarea", "xmp")
         self._read_style(element, attributes)
         if parent.name == "details" and name != "summary" and parent.numbers != 1:
             element.gone = True
@@ -263,6 +266,7 @@ class Page:
         parent.numbers = (parent.numbers or 0) + 1
         element = Element(name, parent.gone or name in UNSEEN_PARTS[kind], parent.hidden or name == "mphantom", flow, inside=kind)
         element.label = parent.label or name == "text"
+        element.kept = parent.kept
         self._read_style(element, attributes)
         # Of these, browsers show the first part only.
         element.gone |= parent.name in ("switch", "maction") and parent.numbers > 1
@@ -360,7 +364,7 @@ class Page:
         if (element.inside == "math" or element.name in ("table", "tr", "tbody", "thead", "tfoot")) and not raw.strip():
             return
         raw = unescape(raw) if "&" in raw else raw
-        if any(e.name in ("pre", "textarea", "xmp") for e in self.open[-4:]):
+        if element.kept:
             element.flow.add_kept(raw)
         else:
             element.flow.add(raw)

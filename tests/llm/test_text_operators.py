@@ -135,6 +135,7 @@ def test_windows_hold_all_items_and_are_nearly_full():
         ("<svg><text><tspan x=0 dy=9>up</tspan><tspan x=0 dy=9>down</tspan></text><text display='none'>n</text></svg>", "up\ndown"),
         ("<p><svg><switch><foreignObject><div>label</div></foreignObject><text>other</text></switch></svg>", "label"),
         ("<svg><defs><g><p>after", "after"),
+        ("<pre><code><b><i><u><s>a\n  b</s></u></i></b></code></pre>c  d", "a\n  b\n\nc d"),
         ("<pre>a\n  b</pre>&lt;&amp", "a\n  b\n\n<&"),
         ("</td></p>1 < 2 <a href='>'>k</a><p unfinished", "1 < 2 k"),
         ("<div>" * 2000 + "deep", "deep"),
