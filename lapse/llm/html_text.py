@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapse.llm.tables import read_table
 from lapse.llm.text_arrays import slices
+from lapse.llm.text_tables import Cell, table_lines
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -73,8 +74,8 @@ IMPLIED_ENDS = (
     | {"body": ({"head"}, set())}
 )
 SCOPES = frozenset(("table", "td", "th", "caption", "html"))
-# Cells are padded to the widest one of their column, but no further than this.
-WIDEST_PADDED = 40
+# The most columns and rows that browsers let a cell cover.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 # As in browsers, an element nested deeper than this ends those around it first.
 DEEPEST = 500
 
@@ -89,6 +90,9 @@ class Flow:
     blank: bool = False
     indents: list[str] = field(default_factory=list)
     marker: str = ""
+    # Lines with white space that was kept, by number, and whether the open one is such a line.
+    whole: set[int] = field(default_factory=set)
+    keeps: bool = False
 
     def add(self, text: str) -> None:
         """Add text whose white space only parts words."""
@@ -104,10 +108,12 @@ class Flow:
         first, *others = text.split("\n")
         if first:
             self._put(first)
+            self.keeps = True
         for line in others:
             self.end_line(keep=True)
             if line:
                 self._put(line)
+                self.keeps = True
 
     def _put(self, text: str) -> None:
         if not self.line:
@@ -123,6 +129,9 @@ class Flow:
 
     def end_line(self, blank: bool = False, keep: bool = False) -> None:
         """Break the line if anything is on it; ``blank`` sets the next one apart, ``keep`` breaks an empty one too."""
+        if self.keeps:
+            self.whole.add(len(self.lines))
+            self.keeps = False
         if self.line or keep:
             self.lines.append("".join(self.line).rstrip())
             self.line = []
@@ -133,6 +142,13 @@ class Flow:
         self.end_line()
         return "\n".join(self.lines).strip("\n")
 
+    def cell(self, columns: int, rows: int) -> Cell:
+        """The text as a table's cell."""
+        self.end_line()
+        filled = [k for k, line in enumerate(self.lines) if line] or [0]
+        first, last = filled[0], filled[-1]
+        return Cell(self.lines[first : last + 1], {k - first for k in self.whole}, columns, rows)
+
 
 @dataclass
 class Element:
@@ -142,7 +158,11 @@ class Element:
     gone: bool
     hidden: bool
     flow: Flow
-    rows: list[list[str]] | None = None
+    # A table's rows, and the first row of each of its groups.
+    rows: list[list[Cell]] | None = None
+    groups: set[int] = field(default_factory=set)
+    # Columns and rows that a cell covers.
+    covers: tuple[int, int] = (1, 1)
     numbers: int | None = None
     indented: bool = False
     # Kind of the markup in it, "svg" or "math"; empty for HTML.
@@ -154,23 +174,10 @@ class Element:
     kept: bool = False
 
 
-def _table(rows: list[list[str]]) -> list[str]:
-    """Lines of a table whose columns begin one below another."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        for k, cell in enumerate(row):
-            width = max(map(len, cell))
-            if k == len(widths):
-                widths.append(0)
-            if width <= WIDEST_PADDED:
-                widths[k] = max(widths[k], width)
-    lines = []
-    for row in cells:
-        for i in range(max(map(len, row), default=0)):
-            parts = [(cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(parts).rstrip())
-    return lines
+def _span(value: str | None, most: int) -> int:
+    """How many columns or rows a cell covers; 0 stands for all that follow."""
+    found = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(int(found[1]), most) if found else 1
 
 
 def _values(attributes: str) -> dict[str, str]:
@@ -219,8 +226,13 @@ class Page:
             if not table.rows:
                 table.rows.append([])
             element.flow = Flow()
+            if "span" in attributes.lower():
+                values = _values(attributes)
+                element.covers = _span(values.get("colspan"), MOST_COLUMNS) or 1, _span(values.get("rowspan"), MOST_ROWS) or MOST_ROWS
         elif name == "tr" and (table := self._table_open()):
             table.rows.append([])
+        elif name in ("thead", "tbody", "tfoot") and (table := self._table_open()):
+            table.groups.add(len(table.rows))
         elif name in BLOCKS:
             inner = self.names["li"] > 0 and name in ("ul", "ol", "menu")
             flow.end_line(BLOCKS[name] and not inner)
@@ -340,11 +352,11 @@ class Page:
                 continue
             flow = element.flow
             if element.name in CELLS and flow is not self.open[-1].flow:
-                self._table_open().rows[-1].append(flow.text())
+                self._table_open().rows[-1].append(flow.cell(*element.covers))
                 continue
             if element.rows is not None:
                 flow.end_line(True)
-                for line in _table([row for row in element.rows if row]):
+                for line in table_lines(element.rows, element.groups):
                     flow.add_kept(line)
                     flow.end_line()
             if element.name in BLOCKS:

@@ -136,6 +136,16 @@ def test_windows_hold_all_items_and_are_nearly_full():
         ("<p><svg><switch><foreignObject><div>label</div></foreignObject><text>other</text></switch></svg>", "label"),
         ("<svg><defs><g><p>after", "after"),
         ("<pre><code><b><i><u><s>a\n  b</s></u></i></b></code></pre>c  d", "a\n  b\n\nc d"),
+        (
+            "<table><tr><td>some words that together are wider than a column<td>x<tr><td>a<td>y</table>",
+            "some words that together are wider than   x\na column\na                                         y",
+        ),
+        (
+            "<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>tall<td>1<td>2<tr><td>3<td>4</table>",
+            "Both     C\ntall  1  2\n      3  4",
+        ),
+        (f"<table><tr><td>{'u' * 50}<td>x<tr><td>a<td>y</table>", f"{'u' * 50}\n{' ' * 42}x\na{' ' * 41}y"),
+        ("<table><tr><td rowspan=0>all<td>1<tbody><tr><td>2<td>3</table>", "all  1\n2    3"),
         ("<pre>a\n  b</pre>&lt;&amp", "a\n  b\n\n<&"),
         ("</td></p>1 < 2 <a href='>'>k</a><p unfinished", "1 < 2 k"),
         ("<div>" * 2000 + "deep", "deep"),
