@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
@@ -86,6 +86,18 @@ def fingerprint_texts(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     return texts.select("doc_id", "text").mapInArrow(hash_all, f"doc_id {kind}, fingerprint bigint")
 
 
+def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint that ``fingerprint_texts`` gives a text, as a column expression."""
+
+    @F.arrow_udf("bigint")
+    def hash_column(column: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_pydict({"text": column})
+        found = [fingerprints(texts_of(part.column("text")), shingle_words).view(np.int64) for part in slices(batch)]
+        return pa.array(np.concatenate(found) if found else [], pa.int64())
+
+    return hash_column(text)
+
+
 def _forest(values: np.ndarray, budget: np.uint64) -> list[tuple[int, int]]:
     """Edges that join all values linked within one bucket, one edge fewer than values in each group.
 
@@ -183,6 +195,35 @@ def link_fingerprints(distinct: DataFrame, largest_bucket: int = LARGEST_BUCKET)
     return _link_buckets(small).union(_link_buckets(fine))
 
 
+def _rooted(hashed: DataFrame) -> DataFrame:
+    """Every fingerprint once, with its smallest doc_id (``first``) and the fingerprint that stands for its group (``root``)."""
+    firsts = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    roots = connected_components(link_fingerprints(firsts.select("fingerprint")))
+    return firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
+def one_of_each_group(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each group of near-duplicates, with all columns: that with the smallest doc_id.
+
+    Groups rest on the texts alone, so unlike texts that share a doc_id all stay.
+    A row with a null id stays only if no row of its group has an id; of several
+    rows with the same id in a group, any one stays.
+    """
+    hashed = fingerprint_texts(texts, shingle_words).checkpoint()
+    by_id = F.struct(F.col("first").isNull(), F.col("first").alias("id"), F.col("fingerprint").alias("print"))
+    kept = _rooted(hashed).groupBy("root").agg(F.min(by_id).alias("kept")).select("kept.id", "kept.print").checkpoint()
+    shared = hashed.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).count().where("count > 1").checkpoint()
+    # An id that only one row has tells which row to keep; the texts of all others are looked at again.
+    sole = kept.join(shared, "id", "left_anti").select(F.col("id").alias("doc_id"))
+    others = texts.join(shared.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").unionByName(texts.where("doc_id IS NULL"))
+    others = others.select(F.struct("*").alias("row"), fingerprint(F.col("text"), shingle_words).alias("print"), F.col("doc_id").alias("id"))
+    same = (others["print"] == kept["print"]) & others["id"].eqNullSafe(kept["id"])
+    others = others.join(kept, same, "left_semi").dropDuplicates(["print", "id"]).select("row.*")
+    return texts.join(sole, "doc_id", "left_semi").unionByName(others).select(texts.columns)
+
+
 def near_duplicates(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The near-duplicate group of every text: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -193,11 +234,7 @@ def near_duplicates(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     with a null id belongs to its group but never names it.
     """
     hashed = fingerprint_texts(texts, shingle_words).checkpoint()
-    firsts = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(link_fingerprints(firsts.select("fingerprint")))
-    rooted = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _rooted(hashed)
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(names, "root").select("fingerprint", "component_id")
     return hashed.join(groups, "fingerprint").select(

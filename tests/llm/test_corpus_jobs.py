@@ -199,4 +199,14 @@ def test_pipeline_stages_drop_what_they_should(spark, docs, labels, tmp_path):
     assert civil.columns == docs.columns and civil.where("doc_id = 1").count() == 1
     distinct = corpus_pipeline.keep_distinct(spark, docs, str(tmp_path))
     ids = [r.doc_id for r in distinct.select("doc_id").collect()]
-    assert distinct.columns == docs.columns and ids.count(7) == 1 and ids.count(None) == 1 and 305 not in ids
+    assert distinct.columns == docs.columns and ids.count(7) == 1 and ids.count(None) == 0 and 305 not in ids
+
+
+def test_only_near_duplicates_go_whatever_their_ids(spark):
+    prepare(spark)
+    rng = random.Random(9)
+    a, b, c, d = (text(rng, "aa", 80) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, c), (None, d), (3, d), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_distinct(spark, docs, "").collect())
+    assert found == Counter([(1, a), (1, b), (None, c), (3, d)])
