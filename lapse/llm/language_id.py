@@ -146,19 +146,23 @@ def fit_language_model(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
     if not languages:
         return LanguageModel([], tables)
     sizes = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
+    # Columns are named by number: two languages' names may differ in case alone.
+    places = [str(k) for k in range(len(languages))]
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
     frequent = (
-        counts.groupBy("kind", "hash")
-        .pivot("lang", languages)
+        counts.withColumn("place", place.cast("string"))
+        .groupBy("kind", "hash")
+        .pivot("place", places)
         .agg(F.sum("n"))
         .fillna(0)
-        .where(sum(F.col(f"`{name}`") for name in languages) >= F.greatest(sizes[F.col("kind")], F.lit(2)))
+        .where(sum(F.col(f"`{k}`") for k in places) >= F.greatest(sizes[F.col("kind")], F.lit(2)))
         .toPandas()
     )
     for kind, rows in frequent.groupby("kind"):
         keys = rows["hash"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         total = totals[totals["kind"] == kind].set_index("lang")["total"].reindex(languages).fillna(0).to_numpy()
-        seen = rows[languages].to_numpy(float)[order]
+        seen = rows[places].to_numpy(float)[order]
         tables[int(kind)] = keys[order], np.log((seen + 0.1) / (total + 0.1 * (len(rows) + 1)))
     return LanguageModel(languages, tables)
 
