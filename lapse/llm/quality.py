@@ -26,6 +26,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 # Labelled texts learned from: at most so many good and so many bad ones.
 TEXTS_PER_LABEL = 3000
+# Lines of one text that stand together in a training sequence, before lines of a text of the other kind.
+RUN = 8
 STEPS = 150
 BOILERPLATE, CONTENT = 0, 1
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -196,9 +198,24 @@ def _log_sum(a: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(a - top).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
-def _train(lines: Lines, good: np.ndarray) -> LineModel:
+def mixed_sequences(lines: Lines, good: np.ndarray, run: int = RUN) -> tuple[Lines, np.ndarray]:
+    """The lines of good and bad texts dealt in turns into common sequences, and each line's label.
+
+    Each good text shares a sequence with a bad one, ``run`` lines of one before
+    ``run`` of the other, so that both labels follow each other as on a page
+    whose content stands between menus.  Texts without a partner stay alone.
+    """
+    partner = np.zeros(len(good), int)
+    for side in (good, ~good):
+        partner[side] = np.arange(side.sum())
+    firsts = np.searchsorted(lines.text, lines.text)
+    turn = (np.arange(len(lines.text)) - firsts) // run
+    order = np.lexsort([good[lines.text], turn, partner[lines.text]])
+    return Lines(lines.features[order], lines.words[order], partner[lines.text][order]), good[lines.text][order].astype(int)
+
+
+def _train(lines: Lines, truth: np.ndarray) -> LineModel:
     """Maximise the likelihood of the lines' labels by gradient steps, with forward-backward sums."""
-    truth = good[lines.text].astype(int)
     steps = _steps(lines.text)
     parameters = np.zeros(lines.features.shape[1] + 4)
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -233,7 +250,7 @@ def fit_line_model(texts: DataFrame, labels: DataFrame, per_label: int = TEXTS_P
 
     ``labels`` has doc_id and quality.  The lines of a good text count as
     content, those of a bad one as boilerplate; what both kinds of texts hold
-    thus pulls either way.  The share of content that a text needs is then set
+    thus pulls either way, and :func:`mixed_sequences` shows the model how labels change.  The share of content that a text needs is then set
     to make the fewest errors on the same texts, leaning towards keeping them.
     If one of the labels is missing, all lines count as content.
     """
@@ -265,7 +282,7 @@ def fit_line_model(texts: DataFrame, labels: DataFrame, per_label: int = TEXTS_P
         np.concatenate(words),
         np.repeat(np.arange(len(words)), [len(w) for w in words]),
     )
-    model = _train(lines, good)
+    model = _train(*mixed_sequences(lines, good))
     shares = model.content_share(lines, len(words))
     grid = np.arange(0.05, 0.96, 0.05)
     lost = [5 * (shares[good] < x).mean() + (shares[~good] >= x).mean() for x in grid]
