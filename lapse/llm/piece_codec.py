@@ -132,8 +132,9 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as 32-bit integers; an empty text has none."""
         cuts = [WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
+        for memory in (self._known, self._apart):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         new = sorted(set().union(*cuts).difference(self._known)) if cuts else []
         self._known.update(zip(new, self.segment(new)))
         return [b"".join(map(self._known.__getitem__, words)) for words in cuts]
