@@ -210,3 +210,33 @@ def test_only_near_duplicates_go_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_distinct(spark, docs, "").collect())
     assert found == Counter([(1, a), (1, b), (None, c), (3, d)])
+
+
+def test_languages_may_have_any_names(docs):
+    names = F.create_map(F.lit("aa"), F.lit("en"), F.lit("bb"), F.lit("EN"))
+    named = docs.withColumn("lang", F.when(F.col("doc_id") == 6, "kind").otherwise(names[F.col("lang")]))
+    found = by_id(language_id.identify_languages(docs, language_id.fit_language_model(named)))
+    assert found[10].lang_pred == "en" and found[11].lang_pred == "EN"
+
+
+def test_a_page_of_content_and_menus_gets_both_labels(spark):
+    prepare(spark)
+    rng = random.Random(3)
+    menu = lambda: "\n".join(f"{rng.choice(['HOME', 'LOGIN', 'SHARE'])} | {rng.randrange(99)} >>" for _ in range(12))
+    rows = [(k, text(rng, "aa", 150) if k % 2 else "\n".join(menu() for _ in range(3))) for k in range(200)]
+    docs = spark.createDataFrame([*rows, (200, menu() + "\n" + text(rng, "aa", 150) + "\n" + menu())], "doc_id long, text string")
+    known = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, quality int")
+    page = by_id(quality.judge_quality(docs, quality.fit_line_model(docs, known)))[200]
+    # 150 of the page's words are content; each menu line has four.
+    assert page.kept and math.isclose(page.content_share, 150 / page.n_words)
+
+
+def test_pipeline_packs_what_the_other_stages_keep(spark, docs, labels, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    kept = set(pieces.doc_id)
+    assert {1, 7} <= kept and not kept & {0, 5, 300, 301, 302, 303, 304, 305}
+    begun = pieces[pieces.start == 0]
+    assert begun.doc_id.is_unique and pieces.length.sum() == begun.doc_tokens.sum()
+    assert pieces.groupby("sequence_id").length.sum().max() <= 4096
