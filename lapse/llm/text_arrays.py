@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in slices of about this many bytes, so that the arrays
 # made for a slice stay small; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 ASCII_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 # Every ASCII byte that is no letter; bytes above 127 belong to letters.
@@ -33,14 +33,20 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, for exponents below ``n``."""
-    if len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES * 2)
-        for key, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[key] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+    """Powers of the base and of its inverse, for exponents below ``n``.
+
+    Tables for slices of the usual size are kept; those for longer texts are made anew.
+    """
+    if len(_powers["up"]) >= n:
+        return _powers["up"], _powers["down"]
+    made = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        steps[0] = 1
+        made.append(np.multiply.accumulate(steps))
+    if n <= SLICE_BYTES + 1:
+        _powers["up"], _powers["down"] = made
+    return made[0], made[1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 from lapse.llm.text_arrays import SpanHasher, Spans, Texts, find_words
 
 # Distinct words whose ids a worker remembers at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
