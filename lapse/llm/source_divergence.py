@@ -1,8 +1,8 @@
 """How the sources of a language differ in their words, in exact integer arithmetic.
 
 Texts are factorized into chunks between white space.  Chunks are counted for
-each document, each distinct chunk is cut into terms once, and its terms are
-joined back to the counts.  Any two sources are then compared over all terms
+each document and summed for each source, each distinct chunk is cut into terms
+once, and its terms are joined back to the counts.  Any two sources are then compared over all terms
 that their language keeps, and each source's own words are those it uses more
 than its language does.
 """
@@ -19,13 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.llm.tables import read_table
+from lapse.llm.text_arrays import SpanHasher, Spans, Texts, find_words, mix, slices, texts_of
+from lapse.llm.word_ids import ragged
 from lapse.session import new_run_dir
 
-WHITE_SPACE = r"[\x09-\x0D\x20]+"
 # Letters A-Z and all characters beyond ASCII.
 TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
+# Counts that a task holds before it merges them and passes them on.
+HELD = 1_000_000
+# Size of the table that tells which chunks to look for in documents.
+FILTER_BITS = 1 << 22
 # Shares are counted in billionths.
 UNIT = 1_000_000_000
 # Terms that one task compares between all sources of a language, on average.
@@ -34,31 +39,141 @@ TERMS_PER_BLOCK = 1024
 PAIR, OWN_TERM = "pair", "term"
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """Documents and occurrences of each term in each group: lang, source, term, documents, n.
+def _distinct(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first place of each distinct combination of keys, which one each place has, and how often it occurs."""
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        mixed = mix((mixed ^ key.astype(np.uint64)) * np.uint64(0xA24BAED4963EE407))
+    _, first, which, many = np.unique(mixed, return_index=True, return_inverse=True, return_counts=True)
+    return first, which, many
 
-    ``texts`` has text, lang and source without nulls; every row is a document.
+
+def _strings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """These byte ranges as an Arrow column of strings."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    data = texts.data[ragged(starts, ends - starts)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _document_chunks(batch: pa.RecordBatch) -> tuple[Texts, Spans, np.ndarray, np.ndarray]:
+    """The texts of a batch, the distinct chunks of each one, their hashes, and how often each occurs in its text."""
+    texts = texts_of(batch.column("text"))
+    words = find_words(texts)
+    hashes = SpanHasher(texts)(words.starts, words.ends)
+    first, _, many = _distinct(hashes, words.text)
+    return texts, Spans(words.starts[first], words.ends[first], words.text[first]), hashes[first], many
+
+
+def count_chunks(texts: DataFrame) -> DataFrame:
+    """Documents and occurrences of each chunk in each group: lang, source, chunk, hash, documents, n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple, int] = {}
+        held: list[tuple] = []
+        for whole in batches:
+            for batch in slices(whole):
+                read, chunks, hashes, many = _document_chunks(batch)
+                names = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+                group = np.array([groups.setdefault(name, len(groups)) for name in names])[chunks.text]
+                first, which, documents = _distinct(hashes, group)
+                n = np.bincount(which, weights=many, minlength=len(first))
+                held.append((hashes[first], group[first], documents, n, _strings(read, chunks.starts[first], chunks.ends[first])))
+                if sum(len(part[0]) for part in held) > HELD:
+                    yield merged(groups, held)
+                    groups, held = {}, []
+        if held:
+            yield merged(groups, held)
+
+    def merged(groups: dict[tuple, int], held: list[tuple]) -> pa.RecordBatch:
+        hashes, group, documents, n = (np.concatenate(part) for part in list(zip(*held))[:4])
+        first, which, _ = _distinct(hashes, group)
+        langs, sources = (pa.array(names, pa.string()) for names in zip(*groups))
+        place = pa.array(group[first])
+        columns = {
+            "lang": langs.take(place),
+            "source": sources.take(place),
+            "chunk": pa.concat_arrays([part[4] for part in held]).take(pa.array(first)),
+            "hash": pa.array(hashes[first].view(np.int64)),
+        }
+        for name, values in (("documents", documents), ("n", n)):
+            columns[name] = pa.array(np.bincount(which, weights=values, minlength=len(first)).astype(np.int64))
+        return pa.RecordBatch.from_pydict(columns)
+
+    schema = "lang string, source string, chunk string, hash long, documents long, n long"
+    return (
+        texts.select("text", "lang", "source")
+        .mapInArrow(count, schema)
+        .groupBy("lang", "source", "chunk", "hash")
+        .agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+    )
+
+
+def _documents_with(texts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The documents that hold each of ``chunks`` (lang, chunk, hash, ...): its columns and doc, a number.
+
+    A table of bits, of the same size for any number of chunks, tells which
+    ones may be meant before any row leaves its task.
     """
+    wanted = np.zeros(FILTER_BITS, bool)
+    bits = chunks.select(F.pmod("hash", F.lit(FILTER_BITS)).alias("bit")).distinct().toPandas()["bit"]
+    wanted[bits.to_numpy(np.int64)] = True
+    packed = np.packbits(wanted)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
+        for whole in batches:
+            for batch in slices(whole):
+                read, found, hashes, _ = _document_chunks(batch)
+                near = np.flatnonzero(wanted[hashes.view(np.int64) % FILTER_BITS])
+                rows = pa.array(found.text[near])
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc": batch.column("doc").take(rows),
+                        "lang": batch.column("lang").take(rows),
+                        "chunk": _strings(read, found.starts[near], found.ends[near]),
+                    }
+                )
+
     # A row's number stays the same when its part of the table is read again.
-    chunks = (
-        texts.select("lang", "source", F.monotonically_increasing_id().alias("doc"), F.explode(F.split("text", WHITE_SPACE)).alias("chunk"))
-        .where("chunk != ''")
-        .groupBy("lang", "source", "doc", "chunk")
-        .agg(F.count("*").alias("n"))
-    )
-    spark = texts.sparkSession
-    folder = new_run_dir(spark, "chunks")
-    chunks.write.parquet(folder)
-    chunks = spark.read.parquet(folder)
+    numbered = texts.select("text", "lang", F.monotonically_increasing_id().alias("doc"))
+    return numbered.mapInArrow(find, "doc long, lang string, chunk string").join(chunks, ["lang", "chunk"])
+
+
+def term_counts(texts: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Occurrences in each group of the terms that ``least_documents`` of a language's documents hold.
+
+    Returns lang, source, term and n.  ``texts`` has text, lang and source
+    without nulls; every row is a document.  If one of a term's chunks stands in
+    enough documents, so does the term; if all its chunks together don't, neither
+    does the term.  Only for terms between the two are documents told apart.
+    """
+    folder = new_run_dir(texts.sparkSession, "chunks")
+    count_chunks(texts).write.parquet(folder)
+    chunks = texts.sparkSession.read.parquet(folder)
     lowered = F.translate("chunk", ascii_uppercase, ascii_lowercase)
     terms = chunks.select("chunk").distinct().select("chunk", F.regexp_extract_all(lowered, F.lit(TERM)).alias("terms"))
+    terms = terms.where(F.size("terms") > 0).checkpoint()
+    of_language = chunks.groupBy("lang", "chunk", "hash").agg(F.sum("documents").alias("documents"))
+    of_language = of_language.join(terms, "chunk").select("*", F.explode(F.array_distinct("terms")).alias("term")).drop("terms")
+    bounds = of_language.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
+    bounds = bounds.where(F.col("most") >= least_documents).checkpoint()
+    unsure = of_language.join(bounds.where(F.col("least") < least_documents), ["lang", "term"])
+    unsure = unsure.select("lang", "chunk", "hash", "term").checkpoint()
+    told_apart = (
+        _documents_with(texts, unsure)
+        .select("lang", "term", "doc")
+        .distinct()
+        .groupBy("lang", "term")
+        .count()
+        .where(F.col("count") >= least_documents)
+    )
+    kept = bounds.where(F.col("least") >= least_documents).select("lang", "term").union(told_apart.select("lang", "term"))
     return (
-        chunks.join(terms.where(F.size("terms") > 0), "chunk")
-        .select("lang", "source", "doc", F.explode("terms").alias("term"), "n")
-        .groupBy("lang", "source", "doc", "term")
-        .agg(F.sum("n").alias("n"))
+        chunks.join(terms, "chunk")
+        .select("lang", "source", F.explode("terms").alias("term"), "n")
         .groupBy("lang", "source", "term")
-        .agg(F.count("*").alias("documents"), F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"))
+        .join(kept, ["lang", "term"])
     )
 
 
@@ -127,11 +242,10 @@ def audit_sources(texts: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_
     pair of sources, so sources should be few beside documents.
     """
     texts = texts.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = term_counts(texts).checkpoint()
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
-    kept = kept.where(F.col("documents") >= least_documents).drop("documents").checkpoint()
+    counts = term_counts(texts, least_documents).checkpoint()
+    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    counts = counts.join(kept, ["lang", "term"]).drop("documents")
+    counts = counts.join(kept, ["lang", "term"])
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (
         texts.select("lang", "source")

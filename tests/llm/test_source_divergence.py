@@ -49,7 +49,9 @@ def test_audit_equals_a_plain_computation(spark):
         for _ in range(12):
             chosen = rng.choices(words, weights=[rng.random() ** 3 for _ in words], k=rng.randrange(40))
             rows.append((" \t\n".join(chosen), lang, source))
-    rows += [(None, "en", "empty"), ("", "fr", "few"), ("once", "fr", "few too"), ("the " * 50_000, "en", "web"), rows[0], rows[0]]
+    # Terms that reach ten documents, or just fail to, only over several chunks.
+    rows += [(f"{a}rare{b}", "en", "web") for a in "([" for b in ").,!?"] + [(f"{a}seldom, {a}seldom.", "en", "web") for a in "([<{-+*/="]
+    rows += [(None, "en", "empty"), ("", "fr", "few"), ("often " * 30, "fr", "few too"), ("the " * 50_000, "en", "web"), rows[0], rows[0]]
     texts = spark.createDataFrame([(*r, 1, "x") for r in rows], "text string, lang string, source string, n int, term string").repartition(5)
     found = [tuple(r) for r in audit_sources(texts).collect()]
     want = plain_audit(rows, 10)
