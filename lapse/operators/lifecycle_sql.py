@@ -216,11 +216,11 @@ MERGED_BOOKINGS_CTES = (
 merged_bookings AS (
   SELECT t.booking_id, t.lesson_id, t.start_at, t.finish_at,
          CASE WHEN u.matched THEN u.status ELSE t.status END AS status
-  FROM staged_bookings t LEFT JOIN (SELECT *, true AS matched FROM staged_updates) u
+  FROM staged_bookings t LEFT JOIN (SELECT DISTINCT *, true AS matched FROM staged_updates) u
     ON t.booking_id IS NOT DISTINCT FROM u.booking_id AND t.lesson_id IS NOT DISTINCT FROM u.lesson_id
    AND t.start_at IS NOT DISTINCT FROM u.start_at AND t.finish_at IS NOT DISTINCT FROM u.finish_at
   UNION ALL
-  SELECT u.* FROM staged_updates u WHERE NOT EXISTS (
+  SELECT DISTINCT u.* FROM staged_updates u WHERE NOT EXISTS (
     SELECT 1 FROM staged_bookings t
     WHERE t.booking_id IS NOT DISTINCT FROM u.booking_id AND t.lesson_id IS NOT DISTINCT FROM u.lesson_id
       AND t.start_at IS NOT DISTINCT FROM u.start_at AND t.finish_at IS NOT DISTINCT FROM u.finish_at)

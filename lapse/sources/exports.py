@@ -59,19 +59,22 @@ def text_schema(name: str) -> StructType:
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load one CSV export as a raw table, every column kept as text.
 
-    The header must name the expected columns in the expected order (checked
-    by Spark against the declared schema, so a reordered or renamed header
-    fails); a line with the wrong number of fields fails the job.  An empty
-    cell or the exact text NULL becomes null; every other value is kept as
-    written, outer white space included.  Nothing is typed, filtered or
-    deduplicated.  Splittable: one file is read by many tasks.
+    The header must name the expected columns in the expected order and letter
+    case; a line with the wrong number of fields fails the job.  An empty cell or
+    the exact text NULL becomes null; every other value is kept as written, outer
+    white space and quoted line breaks included.  Nothing is typed, filtered or
+    deduplicated.  As a quoted cell may go over several lines, each file is read
+    by one task; large exports should come as several files.
     """
+    header = spark.read.option("header", True).csv(path).columns
+    if header != _columns_for(name):
+        raise ValueError(f"{path} has the columns {header}, expected {_columns_for(name)}")
     df = (
         spark.read.schema(text_schema(name))
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')

@@ -35,8 +35,3 @@ def preview(df: DataFrame, n: int, order_by: list[str | Column]) -> DataFrame:
     """
     order = [F.asc_nulls_first(c) if isinstance(c, str) else c for c in order_by]
     return df.orderBy(*order).limit(n)
-
-
-def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small table from literal rows and a DDL schema."""
-    return spark.createDataFrame(rows, schema)

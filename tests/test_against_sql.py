@@ -135,14 +135,11 @@ def test_cyclic_subject_tree_fails_ancestors(spark):
         jobs.subject_ancestors(spark, os.path.join(data_root(), "odd")).collect()
 
 
-def test_ambiguous_delivery_fails_upsert(spark):
-    # The odd copy's delivery repeats merge keys, so the merge must refuse it.
+def test_a_delivery_with_repeated_rows_is_merged_once(spark):
+    # The odd copy's delivery repeats whole rows.
     folder = os.path.join(data_root(), "odd")
     assert jobs.upsert_conflict_check(spark, folder).count() > 0
-    from lapse.operators.upsert import AmbiguousMergeError
-
-    with pytest.raises(AmbiguousMergeError):
-        jobs.keyed_upsert(spark, folder)
+    assert_same(jobs.keyed_upsert(spark, folder), folder, STATEMENTS["keyed_upsert"])
 
 
 def test_preview_returns_the_first_sort_keys(spark):

@@ -176,9 +176,8 @@ def test_input_order_does_not_matter(spark, tables):
 
 def test_starter_table_checks(spark):
     from lapse.operators import quality as qa
-    from lapse.sources.tables import literal_table
 
-    starter = literal_table(spark, [(1,), (None,)], "id bigint")
+    starter = spark.createDataFrame([(1,), (None,)], "id bigint")
     nulls = {r.column_name: r.failures for r in qa.check_not_null(starter).collect()}
     assert nulls == {"id": 1}
     assert qa.check_unique(starter, ["id"]).count() == 0

@@ -90,6 +90,15 @@ def test_csv_round_trip_keeps_text(spark):
     ]
 
 
+def test_csv_keeps_line_breaks_and_needs_exact_names(spark):
+    folder = tempfile.mkdtemp(prefix="lapse-csv-")
+    path = write_csv(folder, "kept.csv", 'lesson_id,relationship_id,subject_id\n1,"two\nlines",3\n4,5,6\n')
+    assert {tuple(r) for r in read_csv_export(spark, path, "lessons").collect()} == {("1", "two\nlines", "3"), ("4", "5", "6")}
+    path = write_csv(folder, "case.csv", "LESSON_ID,relationship_ID,subject_id\n1,2,3\n")
+    with pytest.raises(ValueError, match="LESSON_ID"):
+        read_csv_export(spark, path, "lessons")
+
+
 def test_csv_header_in_another_order_fails(spark):
     folder = tempfile.mkdtemp(prefix="lapse-csv-")
     path = write_csv(folder, "lessons.csv", "relationship_id,lesson_id,subject_id\n1,2,3\n")
@@ -127,7 +136,12 @@ def test_repeated_merge_changes_nothing(spark):
 def test_ambiguous_merge_fails(spark):
     s = subjects(spark)
     with pytest.raises(AmbiguousMergeError):
-        merge(s, s.unionByName(s), ["subject_id"])
+        merge(s, s.unionByName(s.withColumn("subject_name", F.lit("other"))), ["subject_id"])
+
+
+def test_repeated_source_rows_count_once(spark):
+    s = subjects(spark)
+    assert merge(s.where("subject_id < 4"), s.unionByName(s), ["subject_id"]).count() == s.count()
 
 
 def test_merge_updates_status_and_keeps_repeats(spark):
