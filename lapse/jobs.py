@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 from lapse.functions.timeutil import utc_month
 from lapse.operators import analytics as an
 from lapse.operators import briefing as br
+from lapse.operators import change_points as cp
 from lapse.operators import history as hi
 from lapse.operators import lifecycle as lc
 from lapse.operators import model as ml
+from lapse.operators import presence as pr
 from lapse.operators import quality as qa
+from lapse.operators import rhythm as rh
 from lapse.operators import staging as st
 from lapse.operators import subjects as sj
 from lapse.operators import summaries as sm
+from lapse.operators import timetable as tt
 from lapse.operators.upsert import conflicting_keys, merge
 from lapse.plans import incremental
 from lapse.plans.refresh import Refresh, RefreshParams, RefreshStopped
@@ -46,6 +50,7 @@ from lapse.session import cut_lineage, input_bytes, new_run_dir, prepare, size_s
 from lapse.sources import tables
 from lapse.sources.exports import read_export
 from lapse.sources.store import TableStore
+from lapse.streaming import alerts
 from lapse.streaming import bookings as streams
 
 AS_OF = utc(2026, 7, 1)
@@ -78,6 +83,8 @@ STANDARD = Settings()
 PARAMS = STANDARD.refresh
 # The month after the usual report month, as known when it ended.
 BRIEFED = Settings(as_of=utc(2026, 4, 1), month="2026-03")
+# An earlier instant whose outcomes are known by the reference instant.
+SCORED = Settings(earlier=utc(2026, 4, 1))
 
 
 class Inputs:
@@ -546,6 +553,20 @@ def churn_risk_model_quality(spark: SparkSession, exports_dir: str, settings: Se
     return ml.model_quality(outcomes)
 
 
+def active_probability(spark: SparkSession, exports_dir: str, settings: Settings = SCORED) -> DataFrame:
+    """The chance that each student takes another lesson within 90 days, at two instants, stored.
+
+    The scores of the earlier instant are compared with what happened since; the
+    result is stored as ``active_probability_quality``.
+    """
+    inp = Inputs(spark, exports_dir, settings)
+    store = inp.store("active_probability")
+    scores = [rh.active_probability(inp.completed, at, inp.as_of) for at in (settings.earlier, inp.as_of)]
+    stored = store.write(scores[0].unionByName(scores[1]), "curated", "active_probability")
+    store.write(rh.ranking_quality(stored), "curated", "active_probability_quality")
+    return stored
+
+
 # -- student histories -------------------------------------------------------------
 
 
@@ -569,6 +590,29 @@ def tutor_expected_churn(spark: SparkSession, exports_dir: str, settings: Settin
     return hi.tutor_expected_churn(completed, spells, settings.as_of)
 
 
+def churn_change_points(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Each subject's stretches of months with one churn level, told apart from monthly noise."""
+    completed = Inputs(spark, exports_dir, settings).completed
+    spells = hi.activity_spells(completed, settings.as_of)
+    return cp.churn_change_points(cp.monthly_losses(completed, spells, settings.as_of))
+
+
+def students_in_any_period(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Students in the 30 days before and from each day on, answered from stored daily summaries."""
+    inp = Inputs(spark, exports_dir, settings)
+    store = inp.run_store("students_in_any_period")
+    pr.add_days(store, inp.completed, batch=0)
+    summaries = pr.stored_summaries(store)
+    until = (settings.as_of - dt.timedelta(days=30)).date()
+    return pr.compare_periods(summaries, pr.neighbouring_periods(summaries, until, 30))
+
+
+def double_booked_tutors(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Sessions that overlap another one of the same tutor, and with how many they do."""
+    inp = Inputs(spark, exports_dir, settings)
+    return tt.double_booked(tt.taught_sessions(inp.bookings, inp.lessons, inp.relationships))
+
+
 def restated_months(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Which monthly figures change when the later delivery arrives, and by how much."""
     inp = Inputs(spark, exports_dir, settings)
@@ -602,20 +646,10 @@ def view_query(spark: SparkSession, exports_dir: str, settings: Settings = STAND
 
 
 def full_refresh(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
-    """Replace the stored event fact with a recomputation; return it read back.
-
-    A store without the fact first gets it as it stood at the earlier instant, with
-    open churns and missing months out of date; none of those rows remain afterwards.
-    """
+    """Replace the stored event fact with a recomputation; return it read back."""
     inp = Inputs(spark, exports_dir, settings)
-    store = inp.store("full_refresh")
-    facts = [inp.events]
-    if not store.exists("curated", "lifecycle_events"):
-        timeline = lc.finish_timeline(lc.lessons_until(inp.completed, settings.earlier))
-        facts.insert(0, lc.lifecycle_events(timeline, settings.earlier))
-    for events in facts:
-        dated = events.withColumn("event_month", utc_month("event_at"))
-        stored = store.write(dated, "curated", "lifecycle_events", partition_by=["event_month"])
+    dated = inp.events.withColumn("event_month", utc_month("event_at"))
+    stored = inp.store("full_refresh").write(dated, "curated", "lifecycle_events", partition_by=["event_month"])
     return stored.select(*EVENT_COLUMNS)
 
 
@@ -761,3 +795,19 @@ def stream_daily_completions(spark: SparkSession, exports_dir: str, settings: Se
     )
     q.awaitTermination()
     return streams.daily_completions(store)
+
+
+def stream_churn_alerts(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """One alert for each 30 days without a lesson, after the bookings and again after the later delivery."""
+    inp = Inputs(spark, exports_dir, settings)
+    store = inp.run_store("stream_churn_alerts")
+    deliveries = [(("bookings",), settings.as_of), (("bookings", "booking_updates"), settings.next_as_of)]
+    for files, clock in deliveries:
+        # All files of a delivery make up one batch; those taken before are known to the checkpoint.
+        source = streams.booking_stream(
+            spark, _export_path(exports_dir, *files), inp.raw("bookings").schema, files_per_batch=2**31 - 1
+        )
+        alerts.maintain_churn_alerts(
+            source, store, inp.lessons, inp.relationships, clock, f"{store.root}/_checkpoints/alerts"
+        ).awaitTermination()
+    return alerts.churn_alerts(store)

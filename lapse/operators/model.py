@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.timeutil import instant, whole_days
@@ -127,6 +127,16 @@ def scored_outcomes(
     )
 
 
+def area_under_curve(rows: DataFrame, score: str, outcome: str) -> Column:
+    """The area under the ROC curve of a score, as a literal; null unless both outcomes occur.  Tied scores count half."""
+    labelled = rows.select(F.col(score).cast("double").alias("score"), F.col(outcome).cast("double").alias("label"))
+    if labelled.select("label").distinct().count() < 2:
+        return F.lit(None).cast("double")
+    # Without bins every distinct score is a point of the curve.
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    return F.lit(area.evaluate(labelled))
+
+
 def model_quality(outcomes: DataFrame) -> DataFrame:
     """One row: area under the ROC curve and accuracy over :func:`scored_outcomes`.
 
@@ -134,28 +144,14 @@ def model_quality(outcomes: DataFrame) -> DataFrame:
     Both areas are null unless some students churned and some stayed; tied
     scores count half.  Accuracy is null without students.
     """
-    counts = outcomes.agg(
+    return outcomes.agg(
         F.count(F.lit(1)).alias("n_students"),
         F.count_if("churned").alias("n_churned"),
         F.avg((F.col("predicted_churn") == F.col("churned")).cast("double")).alias("accuracy"),
-    )
-    row = counts.first()
-    both = 0 < row["n_churned"] < row["n_students"]
-
-    def auc(score_column: str):
-        if not both:
-            return F.lit(None).cast("double")
-        scored = outcomes.select(
-            F.col(score_column).cast("double").alias("score"), F.col("churned").cast("double").alias("label")
-        )
-        # Without bins every distinct score is a point of the curve.
-        area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
-        return F.lit(area.evaluate(scored))
-
-    return counts.select(
+    ).select(
         "n_students",
         "n_churned",
-        auc("churn_probability").alias("auc"),
+        area_under_curve(outcomes, "churn_probability", "churned").alias("auc"),
         "accuracy",
-        auc("days_since_last").alias("baseline_auc"),
+        area_under_curve(outcomes, "days_since_last", "churned").alias("baseline_auc"),
     )
