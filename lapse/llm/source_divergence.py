@@ -65,7 +65,10 @@ def _document_chunks(batch: pa.RecordBatch) -> tuple[Texts, Spans, np.ndarray, n
 
 
 def count_chunks(texts: DataFrame) -> DataFrame:
-    """Documents and occurrences of each chunk in each group: lang, source, chunk, hash, documents, n."""
+    """Each language's chunks that hold terms: chunk, terms, lang, documents, and its occurrences in each source.
+
+    Every distinct chunk is cut into terms once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple, int] = {}
@@ -87,36 +90,54 @@ def count_chunks(texts: DataFrame) -> DataFrame:
     def merged(groups: dict[tuple, int], held: list[tuple]) -> pa.RecordBatch:
         hashes, group, documents, n = (np.concatenate(part) for part in list(zip(*held))[:4])
         first, which, _ = _distinct(hashes, group)
+        # Rows of one chunk side by side take less room on their way.
+        order = np.argsort(hashes[first], kind="stable")
         langs, sources = (pa.array(names, pa.string()) for names in zip(*groups))
-        place = pa.array(group[first])
+        place = pa.array(group[first[order]])
         columns = {
             "lang": langs.take(place),
             "source": sources.take(place),
-            "chunk": pa.concat_arrays([part[4] for part in held]).take(pa.array(first)),
-            "hash": pa.array(hashes[first].view(np.int64)),
+            "chunk": pa.concat_arrays([part[4] for part in held]).take(pa.array(first[order])),
         }
         for name, values in (("documents", documents), ("n", n)):
-            columns[name] = pa.array(np.bincount(which, weights=values, minlength=len(first)).astype(np.int64))
+            columns[name] = pa.array(np.bincount(which, weights=values, minlength=len(first))[order].astype(np.int64))
         return pa.RecordBatch.from_pydict(columns)
 
-    schema = "lang string, source string, chunk string, hash long, documents long, n long"
+    counts = texts.select("text", "lang", "source").mapInArrow(
+        count, "lang string, source string, chunk string, documents long, n long"
+    )
+    # Tasks have merged their counts, so one exchange brings all rows of a chunk together; the groups
+    # below rest on it and hold a row for each source.
+    lowered = F.translate("chunk", ascii_uppercase, ascii_lowercase)
     return (
-        texts.select("text", "lang", "source")
-        .mapInArrow(count, schema)
-        .groupBy("lang", "source", "chunk", "hash")
+        counts.repartition("chunk")
+        .groupBy("lang", "source", "chunk")
         .agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+        .groupBy("lang", "chunk")
+        .agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("sources"))
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("lang", "documents", "sources")).alias("langs"))
+        .select("chunk", F.regexp_extract_all(lowered, F.lit(TERM)).alias("terms"), "langs")
+        .where(F.size("terms") > 0)
+        .select("chunk", "terms", F.inline("langs"))
     )
 
 
 def _documents_with(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The documents that hold each of ``chunks`` (lang, chunk, hash, ...): its columns and doc, a number.
+    """The documents that hold each of ``chunks`` (lang, chunk, ...): its columns and doc, a number.
 
     A table of bits, of the same size for any number of chunks, tells which
     ones may be meant before any row leaves its task.
     """
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = texts_of(batch.column("chunk"))
+            hashes = SpanHasher(texts)(texts.offsets[:-1], texts.offsets[1:])
+            yield pa.RecordBatch.from_pydict({"bit": pa.array(np.unique(hashes % np.uint64(FILTER_BITS)).astype(np.int64))})
+
     wanted = np.zeros(FILTER_BITS, bool)
-    bits = chunks.select(F.pmod("hash", F.lit(FILTER_BITS)).alias("bit")).distinct().toPandas()["bit"]
-    wanted[bits.to_numpy(np.int64)] = True
+    wanted[chunks.select("chunk").mapInArrow(bits, "bit long").distinct().toPandas()["bit"].to_numpy(np.int64)] = True
     packed = np.packbits(wanted)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +145,7 @@ def _documents_with(texts: DataFrame, chunks: DataFrame) -> DataFrame:
         for whole in batches:
             for batch in slices(whole):
                 read, found, hashes, _ = _document_chunks(batch)
-                near = np.flatnonzero(wanted[hashes.view(np.int64) % FILTER_BITS])
+                near = np.flatnonzero(wanted[hashes % np.uint64(FILTER_BITS)])
                 rows = pa.array(found.text[near])
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -150,15 +171,11 @@ def term_counts(texts: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Dat
     folder = new_run_dir(texts.sparkSession, "chunks")
     count_chunks(texts).write.parquet(folder)
     chunks = texts.sparkSession.read.parquet(folder)
-    lowered = F.translate("chunk", ascii_uppercase, ascii_lowercase)
-    terms = chunks.select("chunk").distinct().select("chunk", F.regexp_extract_all(lowered, F.lit(TERM)).alias("terms"))
-    terms = terms.where(F.size("terms") > 0).checkpoint()
-    of_language = chunks.groupBy("lang", "chunk", "hash").agg(F.sum("documents").alias("documents"))
-    of_language = of_language.join(terms, "chunk").select("*", F.explode(F.array_distinct("terms")).alias("term")).drop("terms")
-    bounds = of_language.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
+    of_term = chunks.select("lang", "chunk", "documents", F.explode(F.array_distinct("terms")).alias("term"))
+    bounds = of_term.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
     bounds = bounds.where(F.col("most") >= least_documents).checkpoint()
-    unsure = of_language.join(bounds.where(F.col("least") < least_documents), ["lang", "term"])
-    unsure = unsure.select("lang", "chunk", "hash", "term").checkpoint()
+    unsure = of_term.where(F.col("documents") < least_documents)
+    unsure = unsure.join(bounds.where(F.col("least") < least_documents), ["lang", "term"]).select("lang", "chunk", "term").checkpoint()
     told_apart = (
         _documents_with(texts, unsure)
         .select("lang", "term", "doc")
@@ -169,11 +186,11 @@ def term_counts(texts: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Dat
     )
     kept = bounds.where(F.col("least") >= least_documents).select("lang", "term").union(told_apart.select("lang", "term"))
     return (
-        chunks.join(terms, "chunk")
-        .select("lang", "source", F.explode("terms").alias("term"), "n")
+        chunks.select("lang", F.explode("terms").alias("term"), "sources")
+        .join(kept, ["lang", "term"])
+        .select("lang", "term", F.inline("sources"))
         .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("n"))
-        .join(kept, ["lang", "term"])
     )
 
 
