@@ -28,6 +28,7 @@ from lapse.operators import lifecycle as lc
 from lapse.operators import model as ml
 from lapse.operators import presence as pr
 from lapse.operators import quality as qa
+from lapse.operators import returns as rt
 from lapse.operators import rhythm as rh
 from lapse.operators import staging as st
 from lapse.operators import subjects as sj
@@ -597,6 +598,19 @@ def churn_change_points(spark: SparkSession, exports_dir: str, settings: Setting
     return cp.churn_change_points(cp.monthly_losses(completed, spells, settings.as_of))
 
 
+def tutor_return_flow(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Which tutors win back students who had left another tutor, weighing whom they win them from."""
+    completed = Inputs(spark, exports_dir, settings).completed
+    return rt.tutor_return_flow(rt.tutor_moves(hi.activity_spells(completed, settings.as_of)))
+
+
+def subject_paths_before_churn(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Which orders of subjects students go through before they churn, and how often they come back."""
+    completed = Inputs(spark, exports_dir, settings).completed
+    spells = hi.activity_spells(completed, settings.as_of)
+    return rt.frequent_paths(rt.subject_paths(completed, spells, settings.as_of))
+
+
 def students_in_any_period(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Students in the 30 days before and from each day on, answered from stored daily summaries."""
     inp = Inputs(spark, exports_dir, settings)
