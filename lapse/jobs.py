@@ -28,6 +28,7 @@ from lapse.operators import lifecycle as lc
 from lapse.operators import model as ml
 from lapse.operators import presence as pr
 from lapse.operators import quality as qa
+from lapse.operators import replacements as rp
 from lapse.operators import returns as rt
 from lapse.operators import rhythm as rh
 from lapse.operators import staging as st
@@ -627,6 +628,11 @@ def double_booked_tutors(spark: SparkSession, exports_dir: str, settings: Settin
     return tt.double_booked(tt.taught_sessions(inp.bookings, inp.lessons, inp.relationships))
 
 
+def replacement_bookings(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Each cancelled or missed session with the one that made up for it within a week."""
+    return rp.replacement_bookings(rp.settled_sessions(Inputs(spark, exports_dir, settings).bookings))
+
+
 def restated_months(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Which monthly figures change when the later delivery arrives, and by how much."""
     inp = Inputs(spark, exports_dir, settings)
