@@ -23,6 +23,7 @@ from lapse.functions.timeutil import utc_month
 from lapse.operators import analytics as an
 from lapse.operators import briefing as br
 from lapse.operators import change_points as cp
+from lapse.operators import forecast as fc
 from lapse.operators import history as hi
 from lapse.operators import lifecycle as lc
 from lapse.operators import model as ml
@@ -35,6 +36,7 @@ from lapse.operators import staging as st
 from lapse.operators import subjects as sj
 from lapse.operators import summaries as sm
 from lapse.operators import timetable as tt
+from lapse.operators import tutor_switch as ts
 from lapse.operators.upsert import conflicting_keys, merge
 from lapse.plans import incremental
 from lapse.plans.refresh import Refresh, RefreshParams, RefreshStopped
@@ -266,11 +268,14 @@ def tenure_events(spark: SparkSession, exports_dir: str, settings: Settings = ST
     return _persist(inp, inp.tenure, "tenure_events")
 
 
+def point_in_time_events(completed: DataFrame, at: dt.datetime) -> DataFrame:
+    """The event fact as it stood at an instant."""
+    return lc.lifecycle_events(lc.finish_timeline(lc.lessons_until(completed, at)), at)
+
+
 def point_in_time_lifecycle(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Events as they stood at an earlier instant, from lessons finished by then."""
-    inp = Inputs(spark, exports_dir, settings)
-    tl = lc.finish_timeline(lc.lessons_until(inp.completed, settings.earlier))
-    return lc.lifecycle_events(tl, settings.earlier)
+    return point_in_time_events(Inputs(spark, exports_dir, settings).completed, settings.earlier)
 
 
 def churn_attribution_previous_lesson(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -569,6 +574,35 @@ def active_probability(spark: SparkSession, exports_dir: str, settings: Settings
     return stored
 
 
+def churn_forecast_monthly(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Each subject's expected churns in the six months from two instants, stored.
+
+    The earlier forecast is held against the months that have passed since; its
+    error, beside that of repeating last year, is stored as ``churn_forecast_error``.
+    """
+    inp = Inputs(spark, exports_dir, settings)
+    store = inp.store("churn_forecast_monthly")
+    before = fc.monthly_churns(point_in_time_events(inp.completed, settings.earlier), settings.earlier)
+    now = cut_lineage(fc.monthly_churns(point_in_time_events(inp.completed, inp.as_of), inp.as_of))
+    forecasts = fc.churn_forecast(before, settings.earlier).unionByName(fc.churn_forecast(now, inp.as_of))
+    stored = store.write(fc.with_actual(forecasts, now, inp.as_of), "curated", "churn_forecast_monthly")
+    store.write(fc.forecast_error(stored), "curated", "churn_forecast_error")
+    return stored.drop("last_year")
+
+
+def tutor_switch_effect(spark: SparkSession, exports_dir: str, settings: Settings = SCORED) -> DataFrame:
+    """Students who got a new tutor beside similar ones who didn't, by quarter, stored.
+
+    The shares churned on both sides are stored as ``tutor_switch_summary``.
+    """
+    inp = Inputs(spark, exports_dir, settings)
+    store = inp.store("tutor_switch_effect")
+    pairs = ts.matched_students(ts.quarter_students(inp.completed, settings.earlier))
+    stored = store.write(pairs, "curated", "tutor_switch_effect")
+    store.write(ts.switch_effect(stored), "curated", "tutor_switch_summary")
+    return stored.select("quarter", "student_id", "churned", "matched_student_id", "matched_churned")
+
+
 # -- student histories -------------------------------------------------------------
 
 

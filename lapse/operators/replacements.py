@@ -1,16 +1,18 @@
 """Lost sessions and the sessions that made up for them.
 
 Lost sessions of a lesson choose in time order, each taking the earliest held
-session still free within its time limit.  As all have the same limit, what they
-take moves only forward: one counter over the lesson's held sessions says what
-is gone.  The counter is led over the minutes at which the lesson has sessions,
-which the calendar bounds, not over the sessions themselves; a join on the
-counted places then finds each pair.
+session still free within its time limit.  As all have the same limit, this is a
+queue: whoever has waited longest takes the next session held.  The queue is led
+over counts, one row for each minute at which the lesson has sessions, so that
+the calendar bounds its length; joins on the places within a minute then find
+the sessions themselves.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,22 +39,32 @@ def settled_sessions(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _takings(days: int):
-    def takings(minutes: pd.DataFrame) -> pd.DataFrame:
-        """For each minute of one lesson: held sessions before it, the place of the last one gone, and how many its lost ones take."""
-        minutes = minutes.sort_values("at", ignore_index=True)
-        at, lost = minutes["at"].to_numpy(), minutes["n_lost"].to_numpy()
-        held = np.concatenate([[0], minutes["n_held"].cumsum().to_numpy()])
-        in_reach = held[np.searchsorted(at, at + days * DAY_MICROS, "left")]
-        gone, taken = held[1:].copy(), np.zeros(len(at), "int64")
-        last = 0
-        for k in np.flatnonzero(lost):
-            gone[k] = max(last, held[k + 1])
-            taken[k] = min(lost[k], in_reach[k] - gone[k])
-            last = gone[k] + taken[k]
-        return pd.DataFrame({"lesson_id": minutes["lesson_id"], "at": at, "before": held[:-1], "gone": gone, "taken": taken})
+def _pairings(days: int):
+    """Pairs lost with held sessions along rows sorted by lesson and minute."""
+    limit = days * DAY_MICROS
+
+    def pairings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lesson, waiting = None, deque()
+        for batch in batches:
+            found = []
+            for own, at, held, lost in batch.itertuples(index=False, name=None):
+                if own != lesson:
+                    lesson, waiting = own, deque()
+                while waiting and at - waiting[0][0] >= limit:
+                    waiting.popleft()
+                used = 0
+                while waiting and used < held:
+                    lost_at, gone, count = waiting.popleft()
+                    n = min(count - gone, held - used)
+                    found.append((lesson, lost_at, gone, at, used, n))
+                    used += n
+                    if gone + n < count:
+                        waiting.appendleft((lost_at, gone + n, count))
+                if lost:
+                    waiting.append((at, 0, lost))
+            yield pd.DataFrame(found, columns=["lesson_id", "at", "gone", "held_at", "used", "n"])
 
-    return takings
+    return pairings
 
 
 def replacement_bookings(sessions: DataFrame, days: int = REPLACE_DAYS) -> DataFrame:
@@ -70,18 +82,27 @@ def replacement_bookings(sessions: DataFrame, days: int = REPLACE_DAYS) -> DataF
     minutes = sessions.groupBy("lesson_id", "at").agg(
         F.count_if("held").alias("n_held"), F.count_if(~F.col("held")).alias("n_lost")
     )
-    takings = minutes.groupBy("lesson_id").applyInPandas(
-        _takings(days), "lesson_id long, at long, before long, gone long, taken long"
+    step = F.explode(F.sequence(F.lit(1), "n")).alias("step")
+    pairs = (
+        minutes.repartition("lesson_id")
+        .sortWithinPartitions("lesson_id", "at")
+        .mapInPandas(_pairings(days), "lesson_id long, at long, gone long, held_at long, used long, n long")
+        .select("*", step)
+        .select(
+            "lesson_id", "at", (F.col("gone") + F.col("step")).alias("turn"),
+            "held_at", (F.col("used") + F.col("step")).alias("held_turn"),
+        )
     )
-    placed = cut_lineage(sessions.join(takings, ["lesson_id", "at"]))
-    lost = placed.where("NOT held")
-    held = placed.where("held").select(
+    held = sessions.where("held").select(
         "lesson_id",
-        (F.col("before") + F.col("turn")).alias("place"),
+        F.col("at").alias("held_at"),
+        F.col("turn").alias("held_turn"),
         F.col("booking_id").alias("replacement_booking_id"),
         F.col("start_at").alias("replacement_start_at"),
     )
-    columns = ["lesson_id", "booking_id", "start_at", "replacement_booking_id", "replacement_start_at"]
-    replaced = lost.where("turn <= taken").withColumn("place", F.col("gone") + F.col("turn")).join(held, ["lesson_id", "place"])
-    for_good = lost.where("turn > taken").select(*columns[:3])
-    return replaced.select(*columns).unionByName(for_good, allowMissingColumns=True)
+    replaced = pairs.join(held, ["lesson_id", "held_at", "held_turn"]).drop("held_at", "held_turn")
+    return (
+        sessions.where("NOT held")
+        .join(replaced, ["lesson_id", "at", "turn"], "left")
+        .select("lesson_id", "booking_id", "start_at", "replacement_booking_id", "replacement_start_at")
+    )
