@@ -33,10 +33,13 @@ TEXTS_PER_STEP = 64
 LEAST_STEPS = 500
 # Labelled texts learned from: at most so many toxic and so many other ones.
 TEXTS_PER_LABEL = 4000
-# Every CALIBRATED-th of them sets the thresholds instead of the weights.
+# One in CALIBRATED of all labelled texts sets the thresholds instead of the weights.
 CALIBRATED = 5
 # A language needs so many texts of either label among them for its own threshold.
 LEAST_CALIBRATED = 10
+# Logits are counted in steps this wide, up to so many steps on either side of zero.
+STEP = 0.125
+STEPS = 400
 
 
 def word_buckets(words: Spans, hasher: SpanHasher) -> np.ndarray:
@@ -148,15 +151,50 @@ def _train(buckets: list[np.ndarray], toxic: np.ndarray, languages: LanguageMode
     return model
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the widest range of thresholds with the fewest errors."""
-    order = np.argsort(logits)
-    logits, toxic = logits[order], toxic[order]
-    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum((1 - toxic)[::-1])[::-1], [0]])
-    edges = np.concatenate([[logits[0] - 2], logits, [logits[-1] + 2]])
-    widths = np.where(errors == errors.min(), np.diff(edges), -1)
-    k = int(widths.argmax())
-    return float(edges[k] + edges[k + 1]) / 2
+def _threshold(counts: np.ndarray) -> float:
+    """The middle of the widest range of thresholds with the fewest errors.
+
+    ``counts`` holds the texts with label 0 and those with label 1 at each step of logits.
+    """
+    errors = np.append(0, np.cumsum(counts[1])) + np.append(np.cumsum(counts[0][::-1])[::-1], 0)
+    best = np.flatnonzero(errors == errors.min())
+    ranges = np.split(best, np.flatnonzero(np.diff(best) > 1) + 1)
+    widest = max(ranges, key=len)
+    return (float(widest[0] + widest[-1]) / 2 - STEPS) * STEP
+
+
+def _calibrate(model: ToxicityModel, texts: DataFrame, labels: DataFrame) -> bool:
+    """Set the model's thresholds from all these labelled texts; False if one of the labels is missing.
+
+    Spark counts the texts by language, label and step of the logit, so what
+    comes back is bounded however many texts there are.
+    """
+    languages = max(1, len(model.languages.languages))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                read, words, hasher = letter_words(batch.column("text"))
+                logits = model.logits(word_buckets(words, hasher), words.text, len(read))
+                language = np.zeros(len(read), np.int32)
+                if model.languages.languages:
+                    language = model.languages.text_scores(read, words, hasher).argmax(axis=1).astype(np.int32)
+                steps = np.clip(np.floor(logits / STEP) + STEPS, 0, 2 * STEPS - 1).astype(np.int32)
+                columns = [pa.array(language), batch.column("toxic"), pa.array(steps)]
+                yield pa.RecordBatch.from_arrays(columns, ["language", "toxic", "step"])
+
+    labelled = labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")).dropna()
+    rows = texts.select("doc_id", "text").dropna().join(labelled, "doc_id").select("text", "toxic")
+    found = rows.mapInArrow(place, "language int, toxic int, step int").groupBy("language", "toxic", "step").count()
+    counts = np.zeros((languages, 2, 2 * STEPS), np.int64)
+    for language, toxic, step, n in found.collect():
+        counts[language, toxic, step] = n
+    together = counts.sum(axis=0)
+    if not together.any(axis=1).all():
+        return False
+    enough = counts.sum(axis=2).min(axis=1) >= LEAST_CALIBRATED
+    model.thresholds = np.array([_threshold(own if e else together) for own, e in zip(counts, enough)])
+    return True
 
 
 def fit_toxicity_model(
@@ -164,11 +202,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from up to ``per_label`` texts with label 1 and as many with label 0.
 
-    ``labels`` has doc_id and toxic.  Four fifths of the texts fit the weights;
-    the rest set the threshold of each language that has enough texts with both
-    labels there.  Other languages take the threshold of all languages
-    together.  If one of the labels is missing, every text scores low alike.
+    ``labels`` has doc_id and toxic.  That sample, which fits the weights, is
+    drawn from four fifths of the labelled texts.  All texts of the last fifth
+    set the threshold of each language that has enough with both labels there.
+    Other languages take the threshold of all languages together.  If one of
+    the labels is missing, every text scores low alike.
     """
+    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATED)) == 0
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -176,18 +216,16 @@ def fit_toxicity_model(
                 read, words, hasher = letter_words(batch.column("text"))
                 buckets = word_buckets(words, hasher)
                 cuts = np.searchsorted(words.text, np.arange(len(read) + 1))
-                language = languages.text_scores(read, words, hasher).argmax(axis=1) if languages.languages else np.zeros(len(read))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column("doc_id").cast(pa.string()),
                         "toxic": batch.column("label").cast(pa.int32()),
-                        "language": pa.array(language.astype(np.int32)),
                         "buckets": pa.array([buckets[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                     }
                 )
 
-    sample = labelled_sample(texts, labels, "toxic", per_label)
-    rows = sample.mapInArrow(prepare, "doc_id string, toxic int, language int, buckets binary").toPandas()
+    sample = labelled_sample(texts, labels.where(~calibrates), "toxic", per_label)
+    rows = sample.mapInArrow(prepare, "doc_id string, toxic int, buckets binary").toPandas()
     rows = rows.sort_values("doc_id").reset_index(drop=True)
     toxic = (rows["toxic"] == 1).to_numpy(np.float32)
     if len(set(toxic)) < 2:
@@ -199,17 +237,10 @@ def fit_toxicity_model(
             LanguageModel([], {}),
         )
     buckets = [np.frombuffer(b, np.int32).reshape(-1, 2) for b in rows["buckets"]]
-    held = np.arange(len(rows)) % CALIBRATED == CALIBRATED - 1
-    model = _train([b for b, h in zip(buckets, held) if not h], toxic[~held], languages)
-    logits = np.concatenate([model.logits(b, np.zeros(len(b), int), 1) for b in buckets]).astype(float)
-    if len(set(toxic[held])) < 2:
-        held[:] = True
-    overall = _threshold(logits[held], toxic[held])
-    model.thresholds = np.full(max(1, len(languages.languages)), overall)
-    for k in range(len(languages.languages)):
-        mine = held & (rows["language"] == k).to_numpy()
-        if min(toxic[mine].sum(), (1 - toxic[mine]).sum()) >= LEAST_CALIBRATED:
-            model.thresholds[k] = _threshold(logits[mine], toxic[mine])
+    model = _train(buckets, toxic, languages)
+    # Where the last fifth lacks a label, the few texts learned from have to do.
+    if not _calibrate(model, texts, labels.where(calibrates)):
+        _calibrate(model, texts, labels)
     return model
 
 

@@ -17,7 +17,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from lapse.llm import packing, piece_codec, quality, simhash, token_counts, word_ids
+from lapse.llm import packing, piece_codec, quality, simhash, token_counts, toxicity, word_ids
 from lapse.llm.html_text import visible_text
 from lapse.llm.text_arrays import texts_of
 from lapse.llm.tokenizer_files import tokenizer_file
@@ -161,3 +161,18 @@ def test_pieces_of_a_document_are_cut_without_gaps():
         assert [a for a, _ in pieces] == [0, *np.cumsum([n for _, n in pieces])[:-1]]
         assert sum(n for _, n in pieces) == total and all(0 < n <= 4096 for _, n in pieces)
     assert zlib.crc32(np.array([2], "<u4").tobytes()) == zlib.crc32(b"\x02\0\0\0")
+
+
+def test_thresholds_have_the_fewest_errors():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        counts = np.zeros((2, 2 * toxicity.STEPS), np.int64)
+        steps = rng.integers(380, 420, (2, 30)) + [[0], [rng.integers(0, 40)]]
+        for label in (0, 1):
+            np.add.at(counts[label], steps[label], 1)
+        cut = toxicity._threshold(counts) / toxicity.STEP + toxicity.STEPS
+
+        def errors(at: float) -> int:
+            return int((steps[0] >= at).sum() + (steps[1] < at).sum())
+
+        assert errors(cut) == min(errors(k) for k in range(2 * toxicity.STEPS + 1))
