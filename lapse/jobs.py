@@ -809,19 +809,18 @@ def changed_student_refresh(spark: SparkSession, exports_dir: str, settings: Set
 # -- streaming -------------------------------------------------------------------
 
 
-def _export_path(exports_dir: str, *names: str) -> str:
+def _booking_stream(inp: Inputs, *names: str) -> DataFrame:
+    """The rows of the named exports as a stream; all files that have arrived make up one batch."""
     # A glob, so the file stream source lists the exports as files of a folder.
-    base = exports_dir.rstrip("/")
-    return f"{base}/{{{','.join(names)}}}.parquet"
+    path = f"{inp.dir.rstrip('/')}/{{{','.join(names)}}}.parquet"
+    return streams.booking_stream(inp.spark, path, inp.raw("bookings").schema, streams.WHOLE_DELIVERY)
 
 
 def stream_booking_ingest(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Stream bookings and then the later delivery into staging, exactly once."""
     inp = Inputs(spark, exports_dir, settings)
     run = new_run_dir(spark, "stream_booking_ingest")
-    source = streams.booking_stream(
-        spark, _export_path(exports_dir, "bookings", "booking_updates"), inp.raw("bookings").schema
-    )
+    source = _booking_stream(inp, "bookings", "booking_updates")
     q = streams.ingest_bookings(source, f"{run}/staging/bookings", f"{run}/_checkpoints/ingest")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/staging/bookings")
@@ -831,7 +830,7 @@ def stream_lifecycle_events(spark: SparkSession, exports_dir: str, settings: Set
     """Keep the event fact current from the booking stream; the stored fact at the end."""
     inp = Inputs(spark, exports_dir, settings)
     store = inp.run_store("stream_lifecycle_events")
-    source = streams.booking_stream(spark, _export_path(exports_dir, "bookings"), inp.raw("bookings").schema)
+    source = _booking_stream(inp, "bookings")
     q = streams.maintain_lifecycle_events(
         source, store, inp.lessons, inp.relationships, settings.as_of, f"{store.root}/_checkpoints/events", inp.buckets
     )
@@ -843,7 +842,7 @@ def stream_daily_completions(spark: SparkSession, exports_dir: str, settings: Se
     """Per-day completed lessons and active students, kept current from the stream."""
     inp = Inputs(spark, exports_dir, settings)
     store = inp.run_store("stream_daily_completions")
-    source = streams.booking_stream(spark, _export_path(exports_dir, "bookings"), inp.raw("bookings").schema)
+    source = _booking_stream(inp, "bookings")
     q = streams.maintain_daily_completions(
         source, store, inp.lessons, inp.relationships, f"{store.root}/_checkpoints/daily"
     )
@@ -857,10 +856,8 @@ def stream_churn_alerts(spark: SparkSession, exports_dir: str, settings: Setting
     store = inp.run_store("stream_churn_alerts")
     deliveries = [(("bookings",), settings.as_of), (("bookings", "booking_updates"), settings.next_as_of)]
     for files, clock in deliveries:
-        # All files of a delivery make up one batch; those taken before are known to the checkpoint.
-        source = streams.booking_stream(
-            spark, _export_path(exports_dir, *files), inp.raw("bookings").schema, files_per_batch=2**31 - 1
-        )
+        # Files taken before are known to the checkpoint.
+        source = _booking_stream(inp, *files)
         alerts.maintain_churn_alerts(
             source, store, inp.lessons, inp.relationships, clock, f"{store.root}/_checkpoints/alerts"
         ).awaitTermination()

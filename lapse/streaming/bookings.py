@@ -35,11 +35,18 @@ from lapse.sources.store import TableStore
 
 FACT = "lifecycle_events"
 
+# As ``files_per_batch``: every file that has arrived goes into one batch.
+WHOLE_DELIVERY = 2**31 - 1
+
 
 def booking_stream(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1
 ) -> DataFrame:
-    """Raw booking rows from Parquet files landing under ``source`` (a folder or glob)."""
+    """Raw booking rows from Parquet files landing under ``source`` (a folder or glob).
+
+    Tables kept current from the stream do some work again for each batch, so a
+    backlog of many files is best taken as one, with :data:`WHOLE_DELIVERY`.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -97,19 +104,24 @@ def maintain_lifecycle_events(
     schema = _completed_schema(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = cut_lineage(lc.completed_lessons(stage_bookings(batch), lessons, relationships))
+        done = lc.completed_lessons(stage_bookings(batch), lessons, relationships)
         store.append(
             done.select("*", student_bucket(buckets)), "staging", "stream_completed", batch_id, partition_by=BUCKET
         )
-        students = done.select("student_id").distinct()
-        touched = buckets_of(students, buckets)
-        history = store.read_batches(
-            "staging", "stream_completed", schema, upto=batch_id, partition_by=BUCKET, values=touched
-        )
-        completed = for_students(history, students, keep=True)
-        fresh = lc.lifecycle_events(lc.finish_timeline(completed), as_of, inactive_days)
-        before = store.read_groups("curated", FACT, BUCKET, EVENT_TYPES, touched, upto=batch_id - 1)
-        events = fresh.unionByName(for_students(before, students, keep=False))
+
+        def stored(since: int, values: list[int] | None = None) -> DataFrame:
+            return store.read_batches("staging", "stream_completed", schema, batch_id, BUCKET, values, since)
+
+        arrived = stored(batch_id)
+        touched = buckets_of(arrived, buckets)
+        if batch_id == 0:  # all lessons so far are those of this batch's students
+            events = lc.lifecycle_events(lc.finish_timeline(arrived), as_of, inactive_days)
+        else:
+            students = arrived.select("student_id").distinct()
+            completed = for_students(stored(0, touched), students, keep=True)
+            fresh = lc.lifecycle_events(lc.finish_timeline(completed), as_of, inactive_days)
+            before = store.read_groups("curated", FACT, BUCKET, EVENT_TYPES, touched, upto=batch_id - 1)
+            events = fresh.unionByName(for_students(before, students, keep=False))
         store.replace_groups(events.select("*", student_bucket(buckets)), "curated", FACT, BUCKET, touched, batch_id)
 
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -185,3 +186,20 @@ def test_event_plan_has_no_python_or_pairwise_steps(sf01_inputs):
     plan = sf01_inputs.events._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_many_files_that_have_arrived_make_up_one_batch(spark):
+    """The number of batches must not grow with the number of files: each one works on stored state again."""
+    folder = tempfile.mkdtemp(prefix="lapse-files-")
+    for name, table in fx.raw_tables(spark).items():
+        table.repartition(5).write.parquet(f"{folder}/{name}.parquet")
+    fx.raw_tables(spark)["bookings"].limit(0).write.parquet(f"{folder}/booking_updates.parquet")
+    shared = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+
+    def batches() -> set[str]:
+        return set(glob.glob(f"{shared}/lapse/stream_*/_checkpoints/*/commits/[0-9]*"))
+
+    for job in (jobs.stream_daily_completions,):
+        before = batches()
+        assert job(spark, folder).count()
+        assert len(batches() - before) == 1
