@@ -166,8 +166,9 @@ class TableStore:
         upto: int | None = None,
         partition_by: str | None = None,
         values: list | None = None,
+        since: int = 0,
     ) -> DataFrame:
-        """All committed batches (up to ``upto``) of an append-only table.
+        """All committed batches (from ``since`` up to ``upto``) of an append-only table.
 
         For a table appended with ``partition_by``, name it here; ``values``
         then limits the read to those partition folders.  The partition column
@@ -175,7 +176,7 @@ class TableStore:
         """
         base = self.table_dir(layer, name)
         committed = self._committed(base, "b")
-        dirs = [f"{base}/{d}" for b, d in sorted(committed.items()) if upto is None or b <= upto]
+        dirs = [f"{base}/{d}" for b, d in sorted(committed.items()) if b >= since and (upto is None or b <= upto)]
         if partition_by:
             # Read the partition folders as leaves: several batch folders are
             # several roots, which partition discovery would refuse.
