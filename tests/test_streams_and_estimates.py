@@ -199,7 +199,7 @@ def test_many_files_that_have_arrived_make_up_one_batch(spark):
     def batches() -> set[str]:
         return set(glob.glob(f"{shared}/lapse/stream_*/_checkpoints/*/commits/[0-9]*"))
 
-    for job in (jobs.stream_lifecycle_events, jobs.stream_daily_completions):
+    for job in (jobs.stream_booking_ingest, jobs.stream_lifecycle_events, jobs.stream_daily_completions):
         before = batches()
         assert job(spark, folder).count()
         assert len(batches() - before) == 1
