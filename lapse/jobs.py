@@ -58,6 +58,8 @@ from lapse.streaming import alerts
 from lapse.streaming import bookings as streams
 
 AS_OF = utc(2026, 7, 1)
+# Joined lessons take about so many times the bytes of the exported bookings while they are sorted.
+UNPACKED = 16
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ class Inputs:
         self.as_of = settings.as_of
         self._cache: dict[str, DataFrame] = {}
         booking_bytes = input_bytes(self.spark, f"{exports_dir.rstrip('/')}/bookings.parquet")
-        size_shuffles(self.spark, booking_bytes)
+        size_shuffles(self.spark, booking_bytes * UNPACKED)
         self.buckets = student_buckets(booking_bytes)
 
     def _get(self, key, make):
@@ -220,15 +222,9 @@ def completed_lessons(spark: SparkSession, exports_dir: str, settings: Settings
 
 
 def lesson_gaps(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
-    """Gaps between completed lessons, computed from the stored completed table.
-
-    Reading the stored table back gives every row a stored position (file
-    and row index), which tells repeated rows apart even when a task is
-    retried.
-    """
+    """Gaps between completed lessons, computed from the stored completed table."""
     inp = Inputs(spark, exports_dir, settings)
-    gaps = lc.lesson_gaps(lc.with_stored_position(inp.completed), row_id=lc.ROW_ID)
-    return _persist(inp, gaps, "lesson_gaps")
+    return _persist(inp, lc.lesson_gaps(inp.completed), "lesson_gaps")
 
 
 def reactivation_events(spark: SparkSession, exports_dir: str, settings: Settings = STANDARD) -> DataFrame:
@@ -556,7 +552,10 @@ def churn_risk_model_quality(spark: SparkSession, exports_dir: str, settings: Se
     """How well the risk scores of 30 days before the reference instant foretold the churns since."""
     inp = Inputs(spark, exports_dir, settings)
     scored_at = inp.as_of - dt.timedelta(days=INACTIVE_DAYS)
-    outcomes = _persist(inp, ml.scored_outcomes(inp.completed, inp.events, scored_at), "churn_risk_outcomes")
+    # A churn after that instant follows a lesson of the 30 days before it, or a later one.
+    recent = lc.lessons_after(inp.completed, scored_at - dt.timedelta(days=INACTIVE_DAYS))
+    events = lc.lifecycle_events(lc.finish_timeline(recent), inp.as_of)
+    outcomes = _persist(inp, ml.scored_outcomes(inp.completed, events, scored_at), "churn_risk_outcomes")
     return ml.model_quality(outcomes)
 
 

@@ -9,14 +9,12 @@ before the reference instant has an *open* churn.
 Scale design.  The naive plan is one window partitioned by student.  One
 student (a school account) can own a large share of all lessons, and a window
 puts a whole partition-by group into one task, so that plan does not scale.
-Instead the lessons are first reduced to a *finish timeline*: one row per
-(student, finish instant), built by an aggregation whose partial, map-side
-step absorbs hot students and repeated rows.  The previous instant is then
-found in two levels: within a (student, UTC day) group, whose size is bounded
-by the instants in a day, and across a student's days, whose count is bounded
-by the calendar span.  Neither level grows with the number of bookings.
-Events come straight from the timeline; only the row-level gap table joins
-back to the lessons, and adaptive execution splits a hot key in that join.
+Instead the lessons are dealt out by student and *block* of four weeks, so a
+student's history is spread over many tasks.  Each block finds its previous
+instants by itself; only the first one needs the end of the student's block
+before, which comes from a small table with one row per student and block.
+The lessons are shuffled once.  Events come from the *finish timeline*, which
+has one row per (student, finish instant).
 """
 
 from __future__ import annotations
@@ -72,14 +70,47 @@ def completed_lessons(bookings: DataFrame, lessons: DataFrame, relationships: Da
     return b.join(lr, "lesson_id", "inner").select(*COMPLETED_COLUMNS)
 
 
-def _tail(row_id: str | None) -> Column:
-    cols = [F.col(c) for c in LESSON_ORDER_TAIL]
-    if row_id:
-        cols.append(F.col(row_id).alias(ROW_ID))
-    return F.struct(*cols)
+BLOCK_DAYS = 28
+BLOCK = ["_student", "_unknown", "_block"]
 
 
-def finish_timeline(completed: DataFrame, row_id: str | None = None) -> DataFrame:
+def _dealt_by_block(completed: DataFrame) -> DataFrame:
+    """The lessons dealt out by student and block, with the :data:`BLOCK` columns instead of ``student_id``.
+
+    These are never null, so joins on them compare null students as equal
+    without another shuffle; :func:`_student` gives the student back.
+    """
+    return completed.select(
+        *[c for c in completed.columns if c != "student_id"],
+        F.coalesce("student_id", F.lit(0)).alias("_student"),
+        F.col("student_id").isNull().alias("_unknown"),
+        F.floor(utc_day_number("lesson_finished_at") / BLOCK_DAYS).cast("int").alias("_block"),
+    ).repartition(*BLOCK)
+
+
+def _student() -> Column:
+    return F.when(~F.col("_unknown"), F.col("_student")).alias("student_id")
+
+
+def _blocks(dealt: DataFrame) -> DataFrame:
+    """One row per student and block: the finish before the block, and the student's figures over all blocks."""
+    ends = dealt.groupBy(*BLOCK).agg(
+        F.min("lesson_finished_at").alias("block_first"),
+        F.max("lesson_finished_at").alias("block_last"),
+        F.count(F.lit(1)).alias("block_rows"),
+    )
+    by_block = Window.partitionBy("_student", "_unknown").orderBy("_block")
+    whole = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ends.select(
+        *BLOCK,
+        F.lag("block_last").over(by_block).alias("finish_before"),
+        F.min("block_first").over(whole).alias("student_first_finish"),
+        F.max("block_last").over(whole).alias("student_last_finish"),
+        F.sum("block_rows").over(whole).alias("student_lessons"),
+    )
+
+
+def finish_timeline(completed: DataFrame) -> DataFrame:
     """One row per (student_id, lesson_finished_at) of completed lessons.
 
     Columns:
@@ -94,54 +125,26 @@ def finish_timeline(completed: DataFrame, row_id: str | None = None) -> DataFram
 
     Lesson order is finish, then lesson_id, booking_id, start,
     relationship_id, tutor_id, subject_id, ascending with nulls first; null
-    students form one group.  ``row_id``, if given, names a column that tells
-    repeated rows apart; it is carried in ``first``.
-
-    Plan: the per-instant aggregation runs once (its struct minimum and
-    maximum need a sort-based aggregate); the per-day summary is a separate
-    numeric hash aggregate over the same lessons; the previous instant comes
-    from a window within each (student, day) and, for a day's first instant,
-    from a window over the student's days.
+    students form one group.
     """
-    day = utc_day_number("lesson_finished_at").alias("day")
-    tail = _tail(row_id)
-    a = completed.groupBy("student_id", "lesson_finished_at").agg(
-        F.min(tail).alias("first"), F.max(tail).alias("last"), F.count(F.lit(1)).alias("rows_here")
-    )
-    in_day = Window.partitionBy("student_id", "day").orderBy("lesson_finished_at")
-    a = a.select("*", day).withColumn("prev_in_day", F.lag("lesson_finished_at").over(in_day))
-
-    days = completed.groupBy("student_id", day).agg(
-        F.max("lesson_finished_at").alias("day_last"),
-        F.min("lesson_finished_at").alias("day_first"),
-        F.count(F.lit(1)).alias("day_rows"),
+    dealt = _dealt_by_block(completed)
+    tail = F.struct(*LESSON_ORDER_TAIL)
+    in_block = Window.partitionBy(*BLOCK).orderBy("lesson_finished_at")
+    instants = (
+        dealt.groupBy(*BLOCK, "lesson_finished_at")
+        .agg(F.min(tail).alias("first"), F.max(tail).alias("last"), F.count(F.lit(1)).alias("rows_here"))
+        .withColumn("prev_in_block", F.lag("lesson_finished_at").over(in_block))
     )
-    by_day = Window.partitionBy("student_id").orderBy("day")
-    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = days.select(
-        "student_id",
-        "day",
-        F.lag("day_last").over(by_day).alias("prev_day_last"),
-        F.min("day_first").over(whole).alias("student_first_finish"),
-        F.max("day_last").over(whole).alias("student_last_finish"),
-        F.sum("day_rows").over(whole).alias("student_lessons"),
-    )
-    t, d = a.alias("t"), days.alias("d")
-    joined = t.join(
-        d,
-        F.col("t.student_id").eqNullSafe(F.col("d.student_id")) & (F.col("t.day") == F.col("d.day")),
-        "inner",
-    )
-    return joined.select(
-        F.col("t.student_id").alias("student_id"),
-        F.col("t.lesson_finished_at").alias("lesson_finished_at"),
-        F.col("t.first").alias("first"),
-        F.col("t.last").alias("last"),
-        F.coalesce(F.col("t.prev_in_day"), F.col("d.prev_day_last")).alias("prev_finish"),
-        F.col("d.student_first_finish").alias("student_first_finish"),
-        (F.col("t.lesson_finished_at") == F.col("d.student_last_finish")).alias("is_latest"),
-        F.col("t.rows_here").alias("rows_here"),
-        F.col("d.student_lessons").alias("student_lessons"),
+    return instants.join(_blocks(dealt), BLOCK, "inner").select(
+        _student(),
+        "lesson_finished_at",
+        "first",
+        "last",
+        F.coalesce("prev_in_block", "finish_before").alias("prev_finish"),
+        "student_first_finish",
+        (F.col("lesson_finished_at") == F.col("student_last_finish")).alias("is_latest"),
+        "rows_here",
+        "student_lessons",
     )
 
 
@@ -156,45 +159,23 @@ def with_stored_position(stored: DataFrame, name: str = ROW_ID) -> DataFrame:
     return stored.select("*", position.alias(name))
 
 
-def lesson_gaps(
-    completed: DataFrame, row_id: str | None = None, timeline: DataFrame | None = None
-) -> DataFrame:
+def lesson_gaps(completed: DataFrame) -> DataFrame:
     """Each completed lesson with the student's previous finish and whole days since.
 
     Both are null on a student's first lesson; a repeated row's later copies
-    follow an equal finish, so they get 0 days.  ``row_id`` names a column
-    that is unique per row and stable when a task is retried (for a stored
-    table, see :func:`with_stored_position`); without one, an id is assigned
-    from the scan order here.  ``timeline`` is the finish timeline with that
-    ``row_id``, if there is one already.
+    follow an equal finish, so they get 0 days.
     """
-    rows = completed
-    if row_id is None:
-        row_id = ROW_ID
-        rows = rows.withColumn(row_id, F.monotonically_increasing_id())
-    if timeline is None:
-        timeline = finish_timeline(rows, row_id)
-    tl = timeline.select(
-        "student_id",
-        "lesson_finished_at",
-        F.col(f"first.{ROW_ID}").alias("_first_row"),
-        F.col("prev_finish").alias("_prev_finish"),
-    )
-    r, t = rows.alias("r"), tl.alias("t")
-    j = r.join(
-        t,
-        F.col("r.student_id").eqNullSafe(F.col("t.student_id"))
-        & (F.col("r.lesson_finished_at") == F.col("t.lesson_finished_at")),
-        "inner",
-    )
-    prev = F.when(F.col(f"r.{row_id}") == F.col("t._first_row"), F.col("t._prev_finish")).otherwise(
-        F.col("r.lesson_finished_at")
-    )
-    kept = [F.col(f"r.{c}").alias(c) for c in GAP_COLUMNS[:-2]]
-    out = j.select(*kept, prev.alias("previous_lesson_finished_at"))
-    return out.withColumn(
-        "days_since_previous_completed_lesson",
-        whole_days("previous_lesson_finished_at", "lesson_finished_at"),
+    dealt = _dealt_by_block(completed.select(*GAP_COLUMNS[:-2]))
+    in_order = Window.partitionBy(*BLOCK).orderBy("lesson_finished_at", *LESSON_ORDER_TAIL)
+    rows = dealt.withColumn("prev_in_block", F.lag("lesson_finished_at").over(in_order))
+    previous = F.coalesce("prev_in_block", "finish_before")
+    return (
+        rows.join(_blocks(dealt), BLOCK, "inner")
+        .select(_student(), *GAP_COLUMNS[1:-2], previous.alias("previous_lesson_finished_at"))
+        .withColumn(
+            "days_since_previous_completed_lesson",
+            whole_days("previous_lesson_finished_at", "lesson_finished_at"),
+        )
     )
 
 
@@ -384,3 +365,8 @@ def previous_lesson_churns(timeline: DataFrame, inactive_days: int = INACTIVE_DA
 def lessons_until(completed: DataFrame, at: dt.datetime | str) -> DataFrame:
     """Completed lessons finished at or before an instant (a point-in-time view)."""
     return completed.where(F.col("lesson_finished_at") <= instant(at))
+
+
+def lessons_after(completed: DataFrame, at: dt.datetime | str) -> DataFrame:
+    """Completed lessons finished after an instant."""
+    return completed.where(F.col("lesson_finished_at") > instant(at))

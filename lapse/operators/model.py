@@ -61,7 +61,9 @@ def training_set(
     """Students active at ``as_of - horizon``, labelled 1 if they churn before ``as_of``."""
     cutoff = as_of - dt.timedelta(days=horizon_days)
     x = features_at(completed, cutoff, inactive_days)
-    timeline = lc.finish_timeline(lc.lessons_until(completed, as_of))
+    # A churn after the cutoff follows a lesson of the ``inactive_days`` before it, or a later one.
+    recent = lc.lessons_after(completed, cutoff - dt.timedelta(days=inactive_days))
+    timeline = lc.finish_timeline(lc.lessons_until(recent, as_of))
     return with_outcome(x, lc.lifecycle_events(timeline, as_of, inactive_days), cutoff, as_of)
 
 

@@ -25,7 +25,6 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,6 @@ from lapse.operators import summaries as sm
 from lapse.operators.briefing import closing_report
 from lapse.operators.upsert import merge
 from lapse.schemas import BOOKING_KEY, CHURN, EVENT_KEY, INACTIVE_DAYS, NEW_STUDENT_DAYS, REACTIVATION
-from lapse.session import cut_lineage
 from lapse.sources.exports import read_csv_export
 from lapse.sources.store import TableStore
 
@@ -183,18 +181,11 @@ class Refresh:
         )
 
         completed = s("curated", "completed_lessons", lambda: lc.completed_lessons(bookings, lessons, rels))
-        placed = lc.with_stored_position(completed)
-
-        @cache
-        def timeline() -> DataFrame:
-            """The finish timeline: computed once, if any table that needs it is still to be made."""
-            return cut_lineage(lc.finish_timeline(placed, lc.ROW_ID))
-
-        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(placed, lc.ROW_ID, timeline()))
+        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(completed))
         events = s(
             "curated",
             "lifecycle_events",
-            lambda: lc.lifecycle_events(timeline(), p.as_of, p.inactive_days),
+            lambda: lc.lifecycle_events(lc.finish_timeline(completed), p.as_of, p.inactive_days),
             CURATED_KEYS["lifecycle_events"],
         )
         firsts = lc.student_first_finishes(completed)

@@ -136,7 +136,7 @@ class TableStore:
             # merges small ones, so files stay near the advisory size instead
             # of one per task and folder.
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{base}/v{version:08d}-{uuid.uuid4().hex[:8]}")
@@ -153,7 +153,7 @@ class TableStore:
         base = self.table_dir(layer, name)
         if batch in self._committed(base, "b"):
             return
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{base}/b{batch:08d}-{uuid.uuid4().hex[:8]}")
