@@ -56,6 +56,18 @@ def text_schema(name: str) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in _columns_for(name)])
 
 
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether splitting the CSV text at its line ends could change what is read.
+
+    If a quoted cell goes over several lines, the one it starts on has an odd
+    number of quotes.  Lone carriage returns and lines of white space are read
+    differently in splits, too.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    odd = (quotes % 2 == 1) | F.col("value").rlike(r"\r[^\n]|^[\x00-\x20]+$")
+    return not spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load one CSV export as a raw table, every column kept as text.
 
@@ -63,8 +75,9 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     case; a line with the wrong number of fields fails the job.  An empty cell or
     the exact text NULL becomes null; every other value is kept as written, outer
     white space and quoted line breaks included.  Nothing is typed, filtered or
-    deduplicated.  As a quoted cell may go over several lines, each file is read
-    by one task; large exports should come as several files.
+    deduplicated.  Files are read in parallel splits, unless a quoted cell goes
+    over several lines: then each file is read by one task, so such exports
+    should come as several files.
     """
     header = spark.read.option("header", True).csv(path).columns
     if header != _columns_for(name):
@@ -74,7 +87,7 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", _needs_whole_files(spark, path))
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')

@@ -99,6 +99,27 @@ def test_csv_keeps_line_breaks_and_needs_exact_names(spark):
         read_csv_export(spark, path, "lessons")
 
 
+def test_csv_file_without_line_breaks_in_cells_is_read_in_splits(spark):
+    folder = tempfile.mkdtemp(prefix="lapse-csv-")
+    lines = [f'{i},"{i}, ""{i}""",3' for i in range(2000)]
+    path = write_csv(folder, "long.csv", "lesson_id,relationship_id,subject_id\n" + "\n".join(lines) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8k")
+    try:
+        read = read_csv_export(spark, path, "lessons")
+        assert read.rdd.getNumPartitions() > 1
+        assert {tuple(r) for r in read.collect()} == {(str(i), f'{i}, "{i}"', "3") for i in range(2000)}
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_csv_line_of_white_space_fails(spark):
+    path = write_csv(tempfile.mkdtemp(prefix="lapse-csv-"), "blank.csv", "lesson_id,relationship_id,subject_id\n1,2,3\n  \n")
+    with pytest.raises(Exception):
+        read_csv_export(spark, path, "lessons").collect()
+
+
 def test_csv_header_in_another_order_fails(spark):
     folder = tempfile.mkdtemp(prefix="lapse-csv-")
     path = write_csv(folder, "lessons.csv", "relationship_id,lesson_id,subject_id\n1,2,3\n")
