@@ -71,22 +71,21 @@ def student_features(
     the zero gaps are counted from row totals, without revisiting rows.
     """
     at = instant(as_of)
-    rows = (
+    taught = (
         completed.where(F.col("student_id").isNotNull())
+        .select("student_id", "tutor_id", "subject_id")
+        .distinct()
         .groupBy("student_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_lessons"),
-            F.count_distinct("tutor_id").alias("n_tutors"),
-            F.count_distinct("subject_id").alias("n_subjects"),
-            F.min("lesson_finished_at").alias("first_finished_at"),
-            F.max("lesson_finished_at").alias("last_finished_at"),
-        )
+        .agg(F.count_distinct("tutor_id").alias("n_tutors"), F.count_distinct("subject_id").alias("n_subjects"))
     )
     gap = whole_days("prev_finish", "lesson_finished_at")
     steps = (
         timeline.where(F.col("student_id").isNotNull())
         .groupBy("student_id")
         .agg(
+            F.max("student_lessons").alias("n_lessons"),
+            F.min("lesson_finished_at").alias("first_finished_at"),
+            F.max("lesson_finished_at").alias("last_finished_at"),
             F.count(F.lit(1)).alias("n_instants"),
             F.sum(gap).alias("gap_sum"),
             F.max(gap).alias("gap_max"),
@@ -105,7 +104,7 @@ def student_features(
     # greatest() skips nulls: a zero gap counts only when one exists.
     max_gap = F.when(n_gaps > 0, F.greatest(F.col("gap_max"), F.when(zero_gaps > 0, F.lit(0))))
     return (
-        rows.join(steps, "student_id", "inner")
+        taught.join(steps, "student_id", "inner")
         .join(counts, "student_id", "left")
         .select(
             "student_id",
