@@ -303,6 +303,36 @@ def lifecycle_events(
     return _events(timeline, ALL_KINDS, as_of, inactive_days).select(*cols)
 
 
+def events_of_gaps(gaps: DataFrame, as_of: dt.datetime | str, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """The event fact from :func:`lesson_gaps`, equal to :func:`lifecycle_events` of the timeline.
+
+    A gap of ``inactive_days`` stands on the lesson that ends it, so only each
+    student's latest lesson has to be looked for.
+    """
+    tail = LESSON_ORDER_TAIL
+    none = F.lit(None).cast("timestamp")
+    after_gap = gaps.where(F.col("days_since_previous_completed_lesson") >= inactive_days).select(
+        "student_id",
+        "lesson_finished_at",
+        F.struct(*tail).alias("first"),
+        F.struct(*tail).alias("last"),
+        F.col("previous_lesson_finished_at").alias("prev_finish"),
+        none.alias("student_first_finish"),
+        F.lit(False).alias("is_latest"),
+    )
+    latest = gaps.groupBy("student_id").agg(F.max(F.struct("lesson_finished_at", *tail)).alias("last"))
+    at_end = latest.select(
+        "student_id",
+        F.col("last.lesson_finished_at").alias("lesson_finished_at"),
+        F.struct(*[F.col(f"last.{c}").alias(c) for c in tail]).alias("first"),
+        F.struct(*[F.col(f"last.{c}").alias(c) for c in tail]).alias("last"),
+        none.alias("prev_finish"),
+        none.alias("student_first_finish"),
+        F.lit(True).alias("is_latest"),
+    )
+    return lifecycle_events(after_gap.unionByName(at_end), as_of, inactive_days)
+
+
 def student_first_finishes(completed: DataFrame) -> DataFrame:
     """Each non-null student's earliest completed finish."""
     return (

@@ -181,14 +181,15 @@ class Refresh:
         )
 
         completed = s("curated", "completed_lessons", lambda: lc.completed_lessons(bookings, lessons, rels))
-        s("curated", "lesson_gaps", lambda: lc.lesson_gaps(completed))
+        gaps = s("curated", "lesson_gaps", lambda: lc.lesson_gaps(completed))
         events = s(
             "curated",
             "lifecycle_events",
-            lambda: lc.lifecycle_events(lc.finish_timeline(completed), p.as_of, p.inactive_days),
+            lambda: lc.events_of_gaps(gaps, p.as_of, p.inactive_days),
             CURATED_KEYS["lifecycle_events"],
         )
-        firsts = lc.student_first_finishes(completed)
+        # A student's first lesson is the one without a lesson before it.
+        firsts = lc.student_first_finishes(gaps.where(F.col("previous_lesson_finished_at").isNull()))
         tenure = s(
             "curated",
             "tenure_events",
