@@ -220,3 +220,10 @@ def test_distributed_numbering_equals_one_window(spark):
 
 def rows_of(df):
     return sorted((tuple(r) for r in df.select("g", "id", "event_count", "event_rank").collect()), key=repr)
+
+
+def test_events_of_gaps_equal_those_of_the_timeline(tables):
+    completed = tables["completed"]
+    got = lc.events_of_gaps(lc.lesson_gaps(completed), fx.AS_OF)
+    want = lc.lifecycle_events(lc.finish_timeline(completed), fx.AS_OF)
+    assert want.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
