@@ -24,6 +24,8 @@ DAY_FIRST_FORMAT = "d/M/yyyy H:m VV"
 UTC_SUFFIX = " UTC"
 # The format alone would take more digits than these.
 DAY_FIRST_DIGITS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
+# Text with every number padded is read by its positions, many times faster than by the format.
+DAY_FIRST_PADDED = r"^\d\d/\d\d/\d{4} ([01]\d|2[0-3]):[0-5]\d\z"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 # The literal text that stands for a missing value in the exports.
@@ -50,9 +52,14 @@ def try_parse_day_first(text: Column | str) -> Column:
     Null input and the text NULL give null too; use :func:`day_first_is_bad`
     to tell a missing value from an unparseable one.
     """
-    t = _trimmed(_as_col(text))
+    given = _as_col(text)
+    t = _trimmed(given)
+    year, month, day = F.substring(given, 7, 4), F.substring(given, 4, 2), F.substring(given, 1, 2)
+    date = F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+    hour, minute = F.substring(given, 12, 2).try_cast("long"), F.substring(given, 15, 2).try_cast("long")
+    padded = F.timestamp_seconds(F.unix_date(date).cast("long") * F.lit(86_400) + hour * F.lit(3_600) + minute * F.lit(60))
     parsed = F.try_to_timestamp(F.concat(t, F.lit(UTC_SUFFIX)), F.lit(DAY_FIRST_FORMAT))
-    return F.when(t.rlike(DAY_FIRST_DIGITS), parsed)
+    return F.when(given.rlike(DAY_FIRST_PADDED), padded).when(t.rlike(DAY_FIRST_DIGITS), parsed)
 
 
 def day_first_is_bad(text: Column | str) -> Column:
@@ -68,16 +75,9 @@ def parse_day_first(text: Column | str, what: str = "timestamp") -> Column:
     never writes a partial result.
     """
     t = _as_col(text)
-    parsed = try_parse_day_first(t)
-    return (
-        F.when(is_null_text(t), F.lit(None).cast("timestamp"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(
-            F.raise_error(F.concat(F.lit(f"unparseable {what} text: '"), t, F.lit("'"))).cast(
-                "timestamp"
-            )
-        )
-    )
+    bad = F.raise_error(F.concat(F.lit(f"unparseable {what} text: '"), t, F.lit("'"))).cast("timestamp")
+    # Named once, so each text is parsed once.
+    return F.coalesce(try_parse_day_first(t), F.when(~is_null_text(t), bad))
 
 
 def micros(ts: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lapse import jobs
-from lapse.functions.timeutil import day_first_is_bad, try_parse_day_first
+from lapse.functions.timeutil import DAY_FIRST_FORMAT, day_first_is_bad, parse_day_first, try_parse_day_first
 from lapse.operators import quality, subjects
 from lapse.operators.summaries import numbered
 
@@ -68,6 +68,15 @@ def test_times_need_their_digits_and_lose_outer_white_space(spark):
     ]
 
 
+def test_padded_times_are_read_as_the_format_reads_them_and_once(spark):
+    texts = ["29/02/2024 00:00", "29/02/2023 00:00", "01/13/2023 10:00", "00/01/2023 10:00", "01/01/2023 24:00", "01/01/2023 23:60"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    leap_day = int(dt.datetime(2024, 2, 29, tzinfo=dt.timezone.utc).timestamp())
+    assert [r[0] for r in rows.select(F.unix_seconds(try_parse_day_first("t"))).collect()] == [leap_day] + [None] * 5
+    once, strict = [rows.select(c)._jdf.queryExecution().optimizedPlan().toString() for c in (try_parse_day_first("t"), parse_day_first("t"))]
+    assert strict.count(DAY_FIRST_FORMAT) == once.count(DAY_FIRST_FORMAT) > 0
+
+
 def test_monthly_balance_closes_with_the_students_active_then(spark, sf001):
     balance = jobs.student_movement_monthly(spark, sf001).orderBy("event_month").collect()
     lessons = jobs.completed_lessons(spark, sf001).where("student_id IS NOT NULL").select("student_id", "lesson_finished_at").toPandas()
