@@ -9,12 +9,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lapse import jobs
 from lapse.operators import lifecycle as lc
 from lapse.operators import staging as st
 from lapse.operators import summaries as sm
 from lapse.operators.upsert import AmbiguousMergeError, merge
 from lapse.plans.refresh import Refresh, RefreshParams
-from lapse.schemas import SUBJECT_KEY
+from lapse.schemas import EVENT_COLUMNS, SUBJECT_KEY
 from lapse.session import new_run_dir
 from lapse.sources.exports import read_csv_export
 from lapse.sources.store import TableStore
@@ -263,3 +264,11 @@ def test_refresh_reports_month(spark):
         "reactivation_feb2026": 2,
     }
     assert len(r.reports["daily_volumes"]) == 5
+
+
+def test_stale_events_come_from_the_lessons_that_the_merge_stored(spark, sf001, monkeypatch):
+    joins = []
+    join = lc.completed_lessons
+    monkeypatch.setattr(lc, "completed_lessons", lambda *tables: joins.append(tables) or join(*tables))
+    assert jobs.stale_merge_events(spark, sf001).columns == EVENT_COLUMNS
+    assert len(joins) == 2  # the first refresh and the merge
