@@ -93,6 +93,20 @@ def test_word_ids_equal_the_library(texts):
     assert [ids[b - n : b].tolist() for b, n in zip(ends, many)] == expected
 
 
+def test_words_met_again_are_encoded_once_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(word_ids, "REMEMBERED", 300)
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = word_ids.WordEncoder(file.read())
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda *given: (learned.append(len(given[-1])), learn(*given)))
+    common = [f"common{k}" for k in range(100)]
+    for part in range(10):
+        words = common + [f"rare{part}x{k}" for k in range(90)] + ["a\0b"] * (part == 5)
+        ids, _ = encoder.encode(texts_of(pa.array([" ".join(words)])))
+        assert ids.tolist() == encoder.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    assert sum(learned) == 100 + 10 * 90 + 1
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(texts):
     path = tokenizer_file("piece_bpe_32k.model")
     model = piece_codec.PieceModel.load(path)
