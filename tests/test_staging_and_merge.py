@@ -166,6 +166,22 @@ def test_repeated_source_rows_count_once(spark):
     assert merge(s.where("subject_id < 4"), s.unionByName(s), ["subject_id"]).count() == s.count()
 
 
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_merge_reads_the_target_once(spark, tmp_path, null_safe):
+    schema = "k long, j string, v string"
+    rows = [(1, "a", "old"), (1, "a", "old"), (2, "a", "old"), (None, "a", "old"), (3, None, None)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "target"))
+    source = [(1, "a", None), (4, "a", "new"), (4, "a", "new"), (None, "a", "new"), (3, None, "new")]
+    merged = merge(
+        spark.read.parquet(str(tmp_path / "target")), spark.createDataFrame(source, schema), ["k", "j"], null_safe
+    )
+    kept = [(2, "a", "old"), (1, "a", None), (1, "a", None), (4, "a", "new"), (None, "a", "new"), (3, None, "new")]
+    if not null_safe:
+        kept += [(None, "a", "old"), (3, None, None)]
+    assert sorted(map(repr, map(tuple, merged.collect()))) == sorted(map(repr, kept))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_merge_updates_status_and_keeps_repeats(spark):
     ddl = "id bigint, v string"
     target = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "n")], ddl)
