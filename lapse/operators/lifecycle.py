@@ -9,7 +9,7 @@ before the reference instant has an *open* churn.
 Scale design.  The naive plan is one window partitioned by student.  One
 student (a school account) can own a large share of all lessons, and a window
 puts a whole partition-by group into one task, so that plan does not scale.
-Instead the lessons are dealt out by student and *block* of four weeks, so a
+Instead the lessons are dealt out by student and *block* of sixteen weeks, so a
 student's history is spread over many tasks.  Each block finds its previous
 instants by itself; only the first one needs the end of the student's block
 before, which comes from a small table with one row per student and block.
@@ -70,12 +70,13 @@ def completed_lessons(bookings: DataFrame, lessons: DataFrame, relationships: Da
     return b.join(lr, "lesson_id", "inner").select(*COMPLETED_COLUMNS)
 
 
-BLOCK_DAYS = 28
+# Longer blocks make the table of blocks smaller, and a task's share of a very busy student larger.
+BLOCK_DAYS = 112
 BLOCK = ["_student", "_unknown", "_block"]
 
 
-def _dealt_by_block(completed: DataFrame) -> DataFrame:
-    """The lessons dealt out by student and block, with the :data:`BLOCK` columns instead of ``student_id``.
+def _with_block(completed: DataFrame) -> DataFrame:
+    """The lessons with the :data:`BLOCK` columns instead of ``student_id``.
 
     These are never null, so joins on them compare null students as equal
     without another shuffle; :func:`_student` gives the student back.
@@ -85,16 +86,19 @@ def _dealt_by_block(completed: DataFrame) -> DataFrame:
         F.coalesce("student_id", F.lit(0)).alias("_student"),
         F.col("student_id").isNull().alias("_unknown"),
         F.floor(utc_day_number("lesson_finished_at") / BLOCK_DAYS).cast("int").alias("_block"),
-    ).repartition(*BLOCK)
+    )
 
 
 def _student() -> Column:
     return F.when(~F.col("_unknown"), F.col("_student")).alias("student_id")
 
 
-def _blocks(dealt: DataFrame) -> DataFrame:
-    """One row per student and block: the finish before the block, and the student's figures over all blocks."""
-    ends = dealt.groupBy(*BLOCK).agg(
+def _blocks(rows: DataFrame) -> DataFrame:
+    """One row per student and block: the finish before the block, and the student's figures over all blocks.
+
+    ``rows`` are not dealt out yet, so that each task sums up its lessons before they are shuffled.
+    """
+    ends = rows.groupBy(*BLOCK).agg(
         F.min("lesson_finished_at").alias("block_first"),
         F.max("lesson_finished_at").alias("block_last"),
         F.count(F.lit(1)).alias("block_rows"),
@@ -127,15 +131,16 @@ def finish_timeline(completed: DataFrame) -> DataFrame:
     relationship_id, tutor_id, subject_id, ascending with nulls first; null
     students form one group.
     """
-    dealt = _dealt_by_block(completed)
+    rows = _with_block(completed)
     tail = F.struct(*LESSON_ORDER_TAIL)
     in_block = Window.partitionBy(*BLOCK).orderBy("lesson_finished_at")
     instants = (
-        dealt.groupBy(*BLOCK, "lesson_finished_at")
+        rows.repartition(*BLOCK)
+        .groupBy(*BLOCK, "lesson_finished_at")
         .agg(F.min(tail).alias("first"), F.max(tail).alias("last"), F.count(F.lit(1)).alias("rows_here"))
         .withColumn("prev_in_block", F.lag("lesson_finished_at").over(in_block))
     )
-    return instants.join(_blocks(dealt), BLOCK, "inner").select(
+    return instants.join(_blocks(rows), BLOCK, "inner").select(
         _student(),
         "lesson_finished_at",
         "first",
@@ -165,12 +170,12 @@ def lesson_gaps(completed: DataFrame) -> DataFrame:
     Both are null on a student's first lesson; a repeated row's later copies
     follow an equal finish, so they get 0 days.
     """
-    dealt = _dealt_by_block(completed.select(*GAP_COLUMNS[:-2]))
+    rows = _with_block(completed.select(*GAP_COLUMNS[:-2]))
     in_order = Window.partitionBy(*BLOCK).orderBy("lesson_finished_at", *LESSON_ORDER_TAIL)
-    rows = dealt.withColumn("prev_in_block", F.lag("lesson_finished_at").over(in_order))
+    in_blocks = rows.repartition(*BLOCK).withColumn("prev_in_block", F.lag("lesson_finished_at").over(in_order))
     previous = F.coalesce("prev_in_block", "finish_before")
     return (
-        rows.join(_blocks(dealt), BLOCK, "inner")
+        in_blocks.join(_blocks(rows), BLOCK, "inner")
         .select(_student(), *GAP_COLUMNS[1:-2], previous.alias("previous_lesson_finished_at"))
         .withColumn(
             "days_since_previous_completed_lesson",

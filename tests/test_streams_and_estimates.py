@@ -188,6 +188,13 @@ def test_event_plan_has_no_python_or_pairwise_steps(sf01_inputs):
         assert bad not in plan
 
 
+def test_lessons_are_shuffled_whole_only_once(sf01_inputs):
+    """The table of blocks is summed up before its rows are shuffled."""
+    for found in (lc.finish_timeline(sf01_inputs.completed), lc.lesson_gaps(sf01_inputs.completed)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("REPARTITION_BY_COL") == 1
+
+
 def test_many_files_that_have_arrived_make_up_one_batch(spark):
     """The number of batches must not grow with the number of files: each one works on stored state again."""
     folder = tempfile.mkdtemp(prefix="lapse-files-")
