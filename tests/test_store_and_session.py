@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapse import jobs
 from lapse.operators import lifecycle as lc
 from lapse.schemas import EVENT_COLUMNS, utc
-from lapse.session import new_run_dir, size_shuffles
+from lapse.session import new_run_dir, prepare, size_shuffles
 from lapse.sources.store import TableStore
 from lapse.sources.tables import read_table
 
@@ -64,6 +65,20 @@ def test_shuffle_sizing_only_raises(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_a_hot_lesson_is_joined_by_several_tasks(spark):
+    """Nine tenths of the rows, some 80 MB once shuffled, belong to one lesson."""
+    prepare(spark)
+    bookings = spark.range(6_000_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("lesson_id"),
+        F.xxhash64("id").alias("booking_id"),
+        F.xxhash64("id", F.lit(1)).alias("other"),
+    )
+    lessons = spark.range(1_000).withColumnRenamed("id", "lesson_id")
+    largest = bookings.join(lessons.hint("merge"), "lesson_id").agg(F.max("booking_id"), F.max("other"))
+    largest.collect()
+    assert "skew=true" in largest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jobs_leave_tables_in_a_named_store_and_take_instant_and_month(spark, sf001):
     folder = new_run_dir(spark, "shared")
     january = jobs.Settings(month="2026-01", store_dir=folder)
